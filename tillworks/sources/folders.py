@@ -56,9 +56,10 @@ class LooseFolder(DropFolder):
         return self._load("binaryFile", schema, endings, {}).drop("path", "modificationTime", "length")
 
     def delimited_lines(self, ending: str, separator: str, columns: Sequence[str]) -> DataFrame:
-        # With column pruning, the parser would not notice surplus fields.
-        options = {**_csv_options(separator), "header": "true", "columnPruning": "false"}
-        return self._load("csv", _line_schema(columns), [ending], options)
+        lines = self._load("csv", _line_schema(columns), [ending], {**_csv_options(separator), "header": "true"})
+        # The generator keeps fields from being pruned; the parser would then not notice surplus ones.
+        fields = F.inline(F.array(F.struct(*columns, IRREGULAR_LINE)))
+        return lines.select("file_path", "modified_at", fields)
 
     def _load(
         self, file_format: str, schema: StructType | str, endings: Sequence[str], options: Mapping[str, str]
