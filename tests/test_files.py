@@ -24,7 +24,8 @@ def deliver(spark, tmp_path, request):
     def folder_of(files):
         if request.param == "packed":
             rows = [(path, datetime.fromtimestamp(n, UTC), content) for n, (path, content) in enumerate(files.items())]
-            return PackedFolder(spark, small_table(spark, rows, "file_path string, modified_at timestamp, content binary"))
+            table = small_table(spark, rows, "file_path string, modified_at timestamp, content binary")
+            return PackedFolder(spark, table)
         root = tmp_path / "drop földer"
         for n, (path, content) in enumerate(files.items()):
             (root / path).parent.mkdir(parents=True, exist_ok=True)
@@ -78,8 +79,9 @@ def test_the_same_records_give_the_same_lines_in_every_format(deliver, output):
 
 
 def test_delimited_lines_are_kept_as_sent(deliver, output):
-    lines = ["﻿any,header", '1,"a,""b""", 2 ,"",', "", "  ", "#2,x", "1,2,3,4,5,", "1,2,3,4,5,6", ",,,,", '"7","cu']
-    files = {"a.csv": "\r\n".join(lines).encode(), "empty.csv": b"", "bare.csv": b"h", "cut.csv": "h\n8,€".encode()[:-1]}
+    lines = ["\ufeffheader", '1,"a,""b""", 2 ,"",', "", "  ", "#2,x", "1,2,3,4,5,", "1,2,3,4,5,6", ",,,,", '"7","cu']
+    files = {"a.csv": "\r\n".join(lines).encode(), "empty.csv": b"", "bare.csv": b"h"}
+    files["cut.csv"] = "h\n8,€".encode()[:-1]
     release = jobs.extract_text(deliver(files), output, ["csv"])
     expected = [("1", 'a,"b"', " 2 "), ("#2", "x", None), (None, None, None), ("7", "cu", None), ("8", "�", None)]
     assert_rows(release["records"].select(*ORDER_LINE.columns), [(*fields, None, None) for fields in expected])
@@ -138,7 +140,8 @@ def test_workbook_cells_keep_their_columns(deliver, output):
 
 
 def test_totals_on_a_bound_are_in_range(deliver, output):
-    sent = [(1, 1, "499.99", 1, 0), (2, 1, 500, 1, 0), (3, 2, 625, 2, "0.2"), (4, 3, "1250.01", 1, "0.2"), (2, 4, None, 1, 0)]
+    sent = [(1, 1, "499.99", 1, 0), (2, 1, 500, 1, 0), (3, 2, 625, 2, "0.2")]
+    sent += [(4, 3, "1250.01", 1, "0.2"), (2, 4, None, 1, 0)]
     folder = deliver({"a.csv": as_delimited(sent)})
     assert_rows(jobs.find_orders_within_range(folder, output, 500, 1000)["orders"], [(2, 500), (3, 1000)])
     assert_rows(jobs.find_top_products(folder, output, 2)["products"].drop("total"), [(1, 3), (2, 2)])
@@ -154,7 +157,8 @@ def test_the_newest_file_replaces_an_order_and_merging_again_changes_nothing(spa
     expected = [(1, 20, "a_new.csv")] * 2 + [(2, 0, None)] * 2 + [(None, 0, None), (3, 10, "z_old.csv")]
     assert_rows(merged.select("order_id", "product_id", "file_path"), expected)
     assert release.report == {"orders_added": 1, "orders_replaced": 1}
-    assert_rows(release["rejected"].drop("record"), [("z_old.csv", "no OrderID"), ("a_new.csv", "ProductID is no bigint")])
+    reasons = [("z_old.csv", "no OrderID"), ("a_new.csv", "ProductID is no bigint")]
+    assert_rows(release["rejected"].drop("record"), reasons)
 
     again = jobs.merge_order_files(MemoryWarehouse(spark, {"sales_transactions": merged}), folder, output)
     assert_rows(again["sales_transactions"], merged)

@@ -56,7 +56,8 @@ def test_date_pieces_stay_unchecked_text(evaluate):
 @pytest.mark.parametrize(
     ("data_type", "fitting", "misfits"),
     [
-        (LongType(), {" 7 ": 7, "+100": 100, "7.00": 7, "7.": 7, ".0": 0, str(-(2**63)): -(2**63)}, [str(2**63), "7.5"]),
+        (LongType(), {" 7 ": 7, "+100": 100, "7.00": 7, "7.": 7, ".0": 0}, ["7.5"]),
+        (LongType(), {str(-(2**63)): -(2**63)}, [str(2**63)]),
         (IntegerType(), {"-3": -3, "000000000000012": 12}, ["2147483648", "2 pcs", ".5"]),
         (DecimalType(4, 2), {"0.150": Decimal("0.15"), ".5": Decimal("0.5"), "10": 10, "5.": 5}, ["100", "0.125"]),
     ],

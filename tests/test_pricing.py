@@ -12,7 +12,7 @@ from tests.support import AS_IF_LARGE, MemoryWarehouse, assert_rows, business_ta
 from tillworks.operators import encoding, splitting
 from tillworks.operators.regression import LinearModel, fit_linear_models
 from tillworks.operators.scaling import measure_moments
-from tillworks.plans.pricing import features, jobs, queries
+from tillworks.plans.pricing import features, jobs, models, queries
 from tillworks.plans.pricing.features import ALL_FEATURES, LABELS
 from tillworks.session import small_table
 from tillworks.sources.warehouse import ParquetWarehouse
@@ -88,7 +88,7 @@ def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
 
 
 def test_a_planted_relation_is_recovered(planted):
-    (model,) = jobs.fit_price_models(planted, [ALL_FEATURES]).values()
+    model = models.fit_price_model(planted)
     assert model.training_rows == 54
     assert model.intercept == pytest.approx(5)
     assert model.coefficients == pytest.approx({"gender": 3, "age": 2, "payment_method": 7})
@@ -101,12 +101,13 @@ def test_collinear_and_constant_features_still_fit(spark):
 
 
 def test_a_saved_model_scores_without_its_data(spark, planted, tmp_path, output):
-    (model,) = jobs.fit_price_models(planted, [ALL_FEATURES]).values()
+    model = models.fit_price_model(planted)
     model.save(spark, str(tmp_path / "model"))
     assert LinearModel.load(spark, str(tmp_path / "model")) == model
 
     rows = [("Male", 61, "Debit Card"), (None, 61, "Voucher"), ("Male", None, "Cash")]
-    warehouse = MemoryWarehouse(spark, {"new": small_table(spark, rows, "gender string, age int, payment_method string")})
+    shoppers = small_table(spark, rows, "gender string, age int, payment_method string")
+    warehouse = MemoryWarehouse(spark, {"new": shoppers})
     scored = jobs.score_table(warehouse, output, str(tmp_path / "model"), "new")["scored"]
     assert_rows(scored, [(*row, price) for row, price in zip(rows, [144.0, 127.0, None], strict=True)])
     with pytest.raises(PySparkException, match="unknown gender"):
@@ -128,8 +129,9 @@ def test_training_publishes_every_step(spark, planted, tmp_path, output):
 @pytest.mark.parametrize(("day", "sizes"), [("1/1/2024", (0, 54)), ("31/12/2023", (54, 0))])
 def test_errors_are_null_without_training_or_test_rows(planted, day, sizes):
     split = features.split_by_year(planted.withColumn("invoice_date", F.lit(day)), 2024)
-    models = jobs.fit_price_models(split.where("split = 'train'"), [ALL_FEATURES])
-    assert_rows(jobs.assess(split, models), [("gender_age_payment", *sizes, None, None, None, None)])
+    fitted = models.fit_price_models(split.where("split = 'train'"), [ALL_FEATURES])
+    assessed = models.assess(split.where("split = 'test'"), fitted)
+    assert_rows(assessed, [("gender_age_payment", *sizes, None, None, None, None)])
 
 
 def test_nothing_is_standardized_without_training_rows(planted):
@@ -147,7 +149,7 @@ def test_trained_models_equal_least_squares_on_the_same_split(spark, data_dir):
         errors = test.price - design_matrix(test, inputs) @ weights
         mse = float((errors**2).mean())
         metrics = [float(errors.abs().mean()), mse, math.sqrt(mse), 1 - mse / float(test.price.var(ddof=0))]
-        expected.append((features.model_name(inputs), len(train), len(test), *[*weights.tolist(), None][:4], *metrics))
+        expected.append((models.model_name(inputs), len(train), len(test), *[*weights.tolist(), None][:4], *metrics))
     np.testing.assert_allclose(rows.predicted_price, design_matrix(rows, ALL_FEATURES) @ weights)
     assert_rows(queries.train_price_model(spark, data_dir), expected)
 

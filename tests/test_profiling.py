@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import AS_IF_LARGE, assert_rows, connect_duckdb, settings
 from tillworks.operators import distributions, profiling
+from tillworks.operators.correlation import correlations
 from tillworks.plans.purchases import queries, sql
 from tillworks.session import small_table
 
@@ -58,7 +59,7 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
     frame["b"] += frame.a + 1e6
     frame.loc[::3, "a"] = frame.loc[::4, "c"] = np.nan
     frame["constant_beside_a"] = np.where(frame.a.isna(), 5.0, 0.1)
-    matrix = profiling.correlations(spark.createDataFrame(frame).repartition(3)).toPandas()
+    matrix = correlations(spark.createDataFrame(frame).repartition(3)).toPandas()
     found = matrix.pivot(index="col_a", columns="col_b").reindex(frame.columns)
     np.testing.assert_allclose(found["corr"][frame.columns].astype(float), frame.corr(), atol=1e-9)
     np.testing.assert_array_equal(found["n"][frame.columns], frame.notna().T.astype(int) @ frame.notna())
@@ -113,7 +114,8 @@ def test_estimated_percentiles_of_nothing_are_null(spark):
 
 
 def test_estimated_customer_counts_are_close(spark, data_dir):
-    statement = f"SELECT dimension, value, count(*), count(DISTINCT customer_id) FROM {sql.DIMENSION_VALUES} GROUP BY ALL"
+    counts = "dimension, value, count(*), count(DISTINCT customer_id)"
+    statement = f"SELECT {counts} FROM {sql.DIMENSION_VALUES} GROUP BY ALL"
     exact = sorted(connect_duckdb(data_dir).sql(statement).fetchall())
     expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact]
     assert sorted(map(tuple, queries.approx_distinct_customers(spark, data_dir).collect())) == expected

@@ -99,7 +99,7 @@ def test_rare_values_of_one_feature_are_found_among_many_points(spark):
 def test_the_fit_does_not_depend_on_the_partitioning(spark):
     points = plane(spark, np.random.default_rng(1).uniform(size=(3000, 2)).tolist())
     (first,) = fit_kmeans(points, [(["x", "y"], 7)])
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
         (second,) = fit_kmeans(points.repartition(5), [(["x", "y"], 7)])
     np.testing.assert_allclose(first.means, second.means)
 
@@ -197,7 +197,9 @@ def test_summaries_round_half_to_even(spark):
 def test_shopper_segments(spark, data_dir):
     shoppers = queries.shopper_segments(spark, data_dir)
     purchases = pd.read_parquet(f"{data_dir}/purchasehistory.parquet").astype({"price": float})
-    expected = purchases.groupby("customer_id").agg(n=("price", "size"), kinds=("category", "nunique"), price=("price", "mean"))
+    expected = purchases.groupby("customer_id").agg(
+        n=("price", "size"), kinds=("category", "nunique"), price=("price", "mean")
+    )
     expected["ratio"] = (expected.n / expected.kinds).replace(np.inf, 0)
     assert_rows(shoppers.drop("cluster"), expected.fillna(0).itertuples())
     assert_good_clustering(shoppers.toPandas(), behaviour.SHOPPER_FEATURES, 4)

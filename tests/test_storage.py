@@ -37,7 +37,8 @@ def test_a_job_may_read_the_release_that_it_replaces(spark, output):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_format_gives_back_what_was_written(spark, output, file_format):
     texts = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "back\\slash", "Đa 🎓"]
-    table = small_table(spark, [(n % 2, text, n / 3) for n, text in enumerate(texts)], "part int, text string, x double")
+    rows = [(n % 2, text, n / 3) for n, text in enumerate(texts)]
+    table = small_table(spark, rows, "part int, text string, x double")
     release = publish(output, {"full": table, "empty": table.limit(0)}, {"full": "part", "empty": "part"}, file_format)
     assert_rows(release["full"], table)
     assert (release["empty"].dtypes, release["empty"].count()) == (table.dtypes, 0)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tests.deliveries import as_delimited
 from tests.support import assert_rows
 from tillworks.operators.grouping import dimension_counts
-from tillworks.plans.pricing.features import ALL_FEATURES
-from tillworks.plans.pricing.jobs import fit_price_models
+from tillworks.plans.pricing.models import fit_price_model
 from tillworks.plans.purchases.reports import DIMENSIONS, invalid_dates, report
 from tillworks.plans.rentals.activity import RentalTables, customer_features
 from tillworks.plans.segments.demographics import is_complete, profiles
@@ -79,7 +78,7 @@ def test_purchase_counts(stream_through, warehouse):
 
 def test_price_scoring(spark, stream_through, warehouse, tmp_path):
     purchases = warehouse.table("purchasehistory")
-    (model,) = fit_price_models(purchases, [ALL_FEATURES]).values()
+    model = fit_price_model(purchases)
     model.save(spark, str(tmp_path / "model"))
     result = stream_through("purchasehistory", sales.score_purchases, model_path=str(tmp_path / "model"))
     assert_rows(result.read("scored"), purchases.withColumn("predicted_price", model.prediction()))
@@ -87,7 +86,8 @@ def test_price_scoring(spark, stream_through, warehouse, tmp_path):
 
 def test_top_products(stream_through, warehouse):
     result = stream_through("sales_transactions", sales.track_top_products)
-    assert_rows(result.read("products"), orders.best_products(orders.product_totals(warehouse.table("sales_transactions")), 3))
+    totals = orders.product_totals(warehouse.table("sales_transactions"))
+    assert_rows(result.read("products"), orders.best_products(totals, 3))
 
 
 def test_orders_enter_and_leave_the_range(stream_through, warehouse):

@@ -83,14 +83,16 @@ def test_a_tangled_log_is_applied_as_if_one_by_one(spark, output, seed, students
 
 
 def test_the_stored_log_is_applied_as_if_one_by_one(spark, data_dir):
-    students, changes = (pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("student", "student_changes"))
+    students = pq.read_table(f"{data_dir}/student.parquet").to_pylist()
+    changes = pq.read_table(f"{data_dir}/student_changes.parquet").to_pylist()
     expected, _ = one_by_one([tuple(row.values()) for row in students], changes)
     assert_rows(queries.apply_student_changes(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("students", [STUDENTS, []], ids=["students", "no students"])
 @pytest.mark.parametrize(
-    "job", [jobs.apply_change_log, jobs.insert_students, jobs.update_students, jobs.rename_students, jobs.delete_students]
+    "job",
+    [jobs.apply_change_log, jobs.insert_students, jobs.update_students, jobs.rename_students, jobs.delete_students]
 )
 def test_an_empty_log_changes_nothing(spark, output, job, students):
     release = job(register(spark, [], students), output)
@@ -155,7 +157,8 @@ def test_the_newest_picture_in_a_folder_becomes_the_avatar(spark, tmp_path, outp
 
 def test_unusable_pictures_fall_back_to_the_default(spark):
     stored = ["/9j/\r\n4A==", None, "\n", "!!", "Qk0", "aGk="]
-    decoded = attachments.decode_pictures(small_table(spark, enumerate(stored), "id int, avatar string"), "avatar", b"?")
-    fallbacks = ["missing", "missing", "corrupt", "corrupt", "not_image"]
-    expected = [(0, "ok", "jpeg", b"\xff\xd8\xff\xe0"), *((n, status, None, b"?") for n, status in enumerate(fallbacks, 1))]
-    assert_rows(decoded, expected)
+    avatars = small_table(spark, enumerate(stored), "id int, avatar string")
+    statuses = ["missing", "missing", "corrupt", "corrupt", "not_image"]
+    fallbacks = [(n, status, None, b"?") for n, status in enumerate(statuses, 1)]
+    decoded = attachments.decode_pictures(avatars, "avatar", b"?")
+    assert_rows(decoded, [(0, "ok", "jpeg", b"\xff\xd8\xff\xe0"), *fallbacks])

@@ -10,6 +10,9 @@ from tillworks.functions.columns import ColumnOrName, as_column
 # Day and month may be padded or not. The calendar has no year 0.
 DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
+# The first 28 days exist in every month, so most dates are known to be real without being parsed.
+_DAY_OF_ANY_MONTH = r"^(?:0?[1-9]|1[0-9]|2[0-8])/(?:0?[1-9]|1[0-2])/(?!0000)[0-9]{4}\z"
+
 
 def date_pieces(text: ColumnOrName) -> dict[str, Column]:
     """The ``day``, ``month`` and ``year`` pieces of the text, unchecked; null where one is lacking."""
@@ -30,3 +33,18 @@ def parse_date(text: ColumnOrName, strict: bool = False) -> Column:
         return day
     complaint = F.raise_error(F.concat(F.lit("not a day/month/year date: "), text))
     return F.when(text.isNotNull() & day.isNull(), complaint).otherwise(day)
+
+
+def is_date(text: ColumnOrName) -> Column:
+    """Whether ``parse_date`` would find a day, at a fraction of its cost; never null."""
+    text = as_column(text)
+    return text.isNotNull() & (text.rlike(_DAY_OF_ANY_MONTH) | parse_date(text).isNotNull())
+
+
+def year_and_month(valid_text: ColumnOrName) -> dict[str, Column]:
+    """The ``year`` and ``month`` numbers of text that has passed ``is_date``."""
+    up_to_month = F.substring_index(valid_text, "/", 2)
+    return {
+        "year": F.substring_index(valid_text, "/", -1).try_cast("int"),
+        "month": F.substring_index(up_to_month, "/", -1).try_cast("int"),
+    }

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.profiling import finite_values
+from tillworks.operators.profiling import value_counts, with_mean
 from tillworks.session import small_table
 from tillworks.sources.scratch import checkpointed
 
@@ -32,12 +32,13 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 32) -> DataFram
     """
     if bins < 1:
         raise ValueError("a histogram needs at least one bin")
-    counted = _value_counts(df, columns)
+    counted = checkpointed(value_counts(df, columns))
     ranges = (
         counted.groupBy("column_name")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.sum("times").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .selectExpr(
             "column_name",
+            "n",
             "if(low = high, low - 0.5D, low) AS start",
             "if(low = high, high + 0.5D, high) AS stop",
             f"(stop - start) / {bins:d} AS width",
@@ -51,12 +52,10 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 32) -> DataFram
         .selectExpr(*ranges.columns, f"least({corrected}, {bins - 1}) AS bin", "times")
     )
     empty = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin", "0L AS times")
-    sizes = counted.groupBy("column_name").agg(F.sum("times").alias("n"))
     return (
         filled.unionByName(empty)
         .groupBy(*ranges.columns, "bin")
         .agg(F.sum("times").alias("count"))
-        .join(F.broadcast(sizes), "column_name")
         .selectExpr(
             "column_name",
             "bin",
@@ -79,7 +78,7 @@ def density_curve(
     """
     if points < 2:
         raise ValueError("a curve needs at least two points")
-    counted = _value_counts(df, columns)
+    counted = checkpointed(value_counts(df, columns))
     grids = _grids(counted, points)
     masses = counted.join(F.broadcast(grids), "column_name")
     if cells_per_bandwidth:
@@ -110,16 +109,10 @@ def density_curve(
     )
 
 
-def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = finite_values(df, columns)
-    return checkpointed(values.groupBy("column_name", "value").agg(F.count("*").alias("times")))
-
-
 def _grids(counted: DataFrame, points: int) -> DataFrame:
     """Each column's number of values ``n``, its ``bandwidth``, and the ``start`` and ``step`` of its grid."""
-    means = counted.groupBy("column_name").agg(F.expr("sum(value * times) / sum(times)").alias("mean"))
     grids = (
-        counted.join(F.broadcast(means), "column_name")
+        with_mean(counted)
         .groupBy("column_name")
         .agg(
             F.sum("times").alias("n"),

@@ -7,6 +7,7 @@ join here spreads such keys itself.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,21 @@ from pyspark.sql import functions as F
 HOT_KEYS = 200
 MIN_HOT_ROWS = 1_000
 
+# The tasks' sketches are merged in this many groups, so that no task receives them all.
+SKETCH_GROUPS = 64
+
 _SALT = "_salt"
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the most frequent keys, from a frequent-items sketch over one scan of the keys."""
-    hashed = df.select(F.xxhash64(*keys).alias("key"))
-    rows, frequent = hashed.selectExpr("count(*)", f"approx_top_k(key, {HOT_KEYS})").collect()[0]
-    return [key for key, count in frequent if count > max(rows / HOT_KEYS, MIN_HOT_ROWS)]
+    hashed = df.select(F.xxhash64(*keys).alias("key"), (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
+    sketches = hashed.groupBy("group").agg(F.count("*"), F.expr(f"approx_top_k(key, {HOT_KEYS})"))
+    rows, counts = 0, Counter()
+    for _, group_rows, frequent in sketches.collect():
+        rows += group_rows
+        counts.update(dict(frequent))
+    return sorted(key for key, count in counts.items() if count > max(rows / HOT_KEYS, MIN_HOT_ROWS))
 
 
 def lookup_join(

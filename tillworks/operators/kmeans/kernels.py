@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from tillworks.session import ship_with_tasks
+
 TOTALS_SCHEMA = "run bigint, cluster bigint, totals array<double>"
 SAMPLE_SCHEMA = "run bigint, priority double, place array<double>"
 
@@ -31,6 +33,7 @@ def nearest(coordinates: Sequence[np.ndarray], centroids: np.ndarray) -> tuple[n
     return labels, distances
 
 
+@ship_with_tasks
 def cluster_totals(steps: Sequence[Step], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Assign the points in every clustering, and emit one row of totals per cluster that got any."""
     totals = [np.zeros((len(centroids), SUMS + len(features))) for features, centroids, _ in steps]
@@ -52,6 +55,7 @@ def cluster_totals(steps: Sequence[Step], batches: Iterable[pa.RecordBatch]) ->
         yield pa.RecordBatch.from_pylist(rows)
 
 
+@ship_with_tasks
 def far_points(
     chosen: Sequence[tuple[Sequence[str], np.ndarray]], count: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -15,9 +15,9 @@ from tillworks.functions.columns import quoted
 from tillworks.functions.numbers import all_finite
 from tillworks.operators.kmeans import kernels
 from tillworks.operators.ranking import top_rows_per_group
-from tillworks.session import ship_with_tasks
 
-ship_with_tasks(kernels.nearest)
+# The partial results of up to this many tasks are collected as they are; more are merged by Spark first.
+MAX_UNMERGED_TASKS = 32
 
 
 class Points:
@@ -28,15 +28,18 @@ class Points:
         self._axes = axes
         self._seed = seed
         self._samples = count()
+        self._many_tasks = weighted.rdd.getNumPartitions() > MAX_UNMERGED_TASKS
 
     def cluster_totals(self, steps: Sequence[kernels.Step]) -> list[np.ndarray]:
         """For each step, an array with a row of totals per cluster."""
         steps = [(self._named(features), now, before) for features, now, before in steps]
         totals = [np.zeros((len(now), kernels.SUMS + len(axes))) for axes, now, _ in steps]
-        sums = ", ".join(f"sum(get(totals, {slot}))" for slot in range(max(t.shape[1] for t in totals)))
         partials = self._weighted.mapInArrow(partial(kernels.cluster_totals, steps), kernels.TOTALS_SCHEMA)
-        for run, cluster, row in partials.groupBy("run", "cluster").agg(F.expr(f"array({sums})")).collect():
-            totals[run][cluster] = row[: totals[run].shape[1]]
+        if self._many_tasks:
+            sums = (F.sum(F.get("totals", slot)) for slot in range(kernels.SUMS + len(self._axes)))
+            partials = partials.groupBy("run", "cluster").agg(F.array(*sums))
+        for run, cluster, row in partials.collect():
+            totals[run][cluster] += row[: totals[run].shape[1]]
         return totals
 
     def sample_far(self, chosen: Sequence[tuple[Sequence[str], np.ndarray]], size: int) -> list[np.ndarray]:
@@ -47,11 +50,13 @@ class Points:
         drawn = self._weighted.withColumn("draw", exponential).mapInArrow(
             partial(kernels.far_points, named, size), kernels.SAMPLE_SCHEMA
         )
-        samples: list[set] = [set() for _ in chosen]
-        for row in top_rows_per_group(drawn, ["run"], ["priority"], size).collect():
-            samples[row.run].add(tuple(row.place))
+        if self._many_tasks:
+            drawn = top_rows_per_group(drawn, ["run"], ["priority"], size)
+        samples: list[list] = [[] for _ in chosen]
+        for row in sorted(drawn.collect()):
+            samples[row.run].append(row.place)
         return [
-            np.array(sorted(sample)).reshape(-1, len(features))
+            np.unique(np.reshape(sample[:size], (-1, len(features))), axis=0)
             for sample, (features, _) in zip(samples, chosen, strict=True)
         ]
 

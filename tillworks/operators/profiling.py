@@ -1,4 +1,4 @@
-"""Summary statistics, quantiles and correlations of a table's columns.
+"""Summary statistics and quantiles of a table's columns.
 
 Every column is described over its own finite values: null, NaN and the infinities count as missing.
 """
@@ -6,14 +6,13 @@ Every column is described over its own finite values: null, NaN and the infiniti
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillworks.functions.columns import quoted
-from tillworks.functions.numbers import finite_or_null, is_finite
+from tillworks.functions.numbers import is_finite
 from tillworks.operators.ranking import with_running_total
 from tillworks.session import small_table
 
@@ -31,6 +30,18 @@ def finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return doubles.unpivot([], None, "column_name", "value").where(is_finite("value"))
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many ``times`` each finite ``value`` occurs under each ``column_name``."""
+    return finite_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("times"))
+
+
+def with_mean(counted: DataFrame) -> DataFrame:
+    """Add its column's ``mean`` to each row of ``value_counts``."""
+    # Rounding must not move the mean of a constant column off its value.
+    mean = F.expr("least(greatest(sum(value * times) / sum(times), min(value)), max(value))")
+    return counted.join(F.broadcast(counted.groupBy("column_name").agg(mean.alias("mean"))), "column_name")
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the table's ``total_rows``."""
     return df.agg(F.count("*").alias("total_rows"))
@@ -60,11 +71,9 @@ def describe(
     and the counts accumulated across tasks, which places every value in the column's order.
     """
     columns = columns or numeric_columns(df)
-    counted = finite_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("times"))
-    placed = with_running_total(counted, ["value"], "times", "reached", ["column_name"], total="n")
-    means = placed.groupBy("column_name").agg(F.expr("sum(value * times) / sum(times)").alias("mean"))
+    counted = value_counts(df, columns)
     summary = (
-        placed.join(F.broadcast(means), "column_name")
+        with_mean(with_running_total(counted, ["value"], "times", "reached", ["column_name"], total="n"))
         .groupBy("column_name")
         .agg(
             F.sum("times").alias("count"),
@@ -95,34 +104,6 @@ def approx_percentiles(
     return _for_every_column(summary, columns).fillna(0, "n").select("column_name", F.inline(F.array(*rows)))
 
 
-def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pearson's ``corr`` for every ordered pair of numeric columns, over the ``n`` rows that have both.
-
-    It is null where either column is constant in those rows.
-    """
-    columns = columns or numeric_columns(df)
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    doubles = df.select(
-        *(finite_or_null(F.col(quoted(name)).cast("double")).alias(f"x{i}") for i, name in enumerate(columns))
-    )
-    stacked = ", ".join(f"{number}, x{a}, x{b}" for number, (a, b) in enumerate(pairs))
-    # Comparing the extremes finds a constant column exactly; its computed deviation may be tiny, not 0.
-    pearson = "if(min(a) < max(a) AND min(b) < max(b), covar_pop(a, b) / stddev_pop(a) / stddev_pop(b), NULL)"
-    measured = (
-        doubles.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"), F.expr(pearson).alias("corr"))
-    )
-    cells = {
-        (number, columns[row], columns[column])
-        for number, pair in enumerate(pairs)
-        for row, column in (pair, reversed(pair))
-    }
-    matrix = small_table(df.sparkSession, sorted(cells), "pair int, col_a string, col_b string")
-    return matrix.join(F.broadcast(measured), "pair", "left").drop("pair").fillna(0, "n")
-
-
 def _percentile(percent: int) -> Column:
     """Interpolate between the two values around the 0-based place ``percent / 100 * (n - 1)``."""
     hundredths = f"(n - 1) * {percent:d}"

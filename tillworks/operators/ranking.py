@@ -71,8 +71,9 @@ def with_running_total(
     added = {name: F.col(_BEFORE) + F.sum(amount).over(so_far)}
     if total:
         added[total] = F.col(_TOTAL)
-    summed = _with_offsets(blocks, within, amount).withColumns(added)
-    return summed.drop(_BLOCK, _ROW, _FIRST_ROW, _BEFORE, _TOTAL)
+    # Left to hash the block numbers, the window would put several blocks into one task.
+    spread = _with_offsets(blocks, within, amount).repartitionById(max(blocks.rdd.getNumPartitions(), 1), _BLOCK)
+    return spread.withColumns(added).drop(_BLOCK, _ROW, _FIRST_ROW, _BEFORE, _TOTAL)
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:

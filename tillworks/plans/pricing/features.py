@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import date_pieces, parse_date
+from tillworks.functions.dates import date_pieces, is_date, year_and_month
 from tillworks.operators.encoding import code_among, encode
 from tillworks.operators.scaling import measure_moments
+from tillworks.operators.splitting import train_test_split
 from tillworks.plans.purchases.reports import DIMENSIONS
 
 # The category values that the models know, in the order of their codes.
@@ -19,11 +20,6 @@ SHOPPER_FEATURES = ("gender", "age")
 ALL_FEATURES = ("gender", "age", "payment_method")
 
 
-def model_name(features: Sequence[str]) -> str:
-    """A model is named for its features, as in ``gender_age_payment``."""
-    return "_".join(feature.removesuffix("_method") for feature in features)
-
-
 def is_usable() -> Column:
     """Whether a purchase has an age, a price, and a gender and payment method that the models know."""
     usable = F.isnotnull("age") & F.isnotnull("price")
@@ -34,11 +30,17 @@ def is_usable() -> Column:
 
 def split_by_year(purchases: DataFrame, first_test_year: int) -> DataFrame:
     """The usable, validly dated purchases with a ``split``: ``test`` from that year on, ``train`` before."""
-    year = F.year(parse_date("invoice_date"))
-    dated = purchases.where(is_usable() & year.isNotNull())
+    year = year_and_month("invoice_date")["year"]
+    dated = purchases.where(is_usable() & is_date("invoice_date"))
     return dated.withColumn("split", F.when(year >= first_test_year, "test").otherwise("train"))
 
 
+def split_at_random(purchases: DataFrame, features: Iterable[str], test_share: float, seed: int) -> DataFrame:
+    """The usable purchases with a random ``split``, reduced to invoice number, model inputs and price."""
+    columns = dict.fromkeys(["invoice_no", *ALL_FEATURES, *features, "price"])
+    return train_test_split(purchases.where(is_usable()).select(*columns), test_share, seed)
+
+
 def standardized(split: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the features of all rows by their codes, centred and scaled as the training rows require."""
     coded = split.withColumns({name: code_among(name, LABELS[name]) for name in features if name in LABELS})

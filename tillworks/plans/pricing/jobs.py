@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import product
+from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillworks.operators.browsing import stack
+from tillworks.operators.correlation import correlations
 from tillworks.operators.encoding import learn_codes
-from tillworks.operators.profiling import correlations
-from tillworks.operators.regression import LinearModel, error_metrics, fit_linear_models
-from tillworks.operators.splitting import train_test_split
-from tillworks.plans.pricing.features import (
-    ALL_FEATURES,
-    LABELS,
-    SHOPPER_FEATURES,
-    feature_table,
-    is_usable,
-    model_name,
-)
+from tillworks.operators.regression import LinearModel
+from tillworks.plans.pricing.features import ALL_FEATURES, SHOPPER_FEATURES, feature_table, is_usable, split_at_random
+from tillworks.plans.pricing.models import assess, example_predictions, fit_price_models, with_predictions
 from tillworks.plans.purchases.reports import DIMENSIONS
-from tillworks.session import small_table
 from tillworks.sources.releases import Release, publish
 from tillworks.sources.warehouse import Warehouse
 
-EXAMPLE_AGE = 61
-
 
 def learn_purchase_codes(warehouse: Warehouse, output: str, table: str = "purchasehistory") -> Release:
     """Publish the ``codes`` of the category columns, with which other tables can be encoded alike."""
@@ -59,12 +45,12 @@ def train_price_models(
     prediction, some ``examples`` to judge them by, and the ``unusable`` purchases.
     """
     purchases = warehouse.table(table, like="purchasehistory")
-    split = random_split(purchases, [name for features in feature_sets for name in features], test_share, seed)
+    split = split_at_random(purchases, chain(*feature_sets), test_share, seed)
     models = fit_price_models(split.where("split = 'train'"), feature_sets)
-    predictions = {f"predicted_{name}": model.prediction() for name, model in models.items()}
+    test = split.where("split = 'test'").drop("split")
     tables = {
-        "models": assess(split, models, with_coefficients=True),
-        "test_rows": split.where("split = 'test'").drop("split").withColumns(predictions),
+        "models": assess(test, models, with_coefficients=True),
+        "test_rows": with_predictions(test, models),
         "examples": example_predictions(warehouse.spark, models),
         "unusable": purchases.where(~is_usable()),
     }
@@ -83,48 +69,3 @@ def score_table(
     """
     model = LinearModel.load(warehouse.spark, model_path)
     return publish(output, {"scored": warehouse.read(table).withColumn("predicted_price", model.prediction(strict))})
-
-
-def random_split(purchases: DataFrame, features: Sequence[str], test_share: float, seed: int) -> DataFrame:
-    """Split the usable purchases, keeping only the invoice number, the price and the model inputs."""
-    columns = dict.fromkeys(["invoice_no", *ALL_FEATURES, *features, "price"])
-    return train_test_split(purchases.where(is_usable()).select(*columns), test_share, seed)
-
-
-def fit_price_models(training: DataFrame, feature_sets: Sequence[Sequence[str]]) -> dict[str, LinearModel]:
-    """Fit the price of the usable training rows on each feature set; the models come back by name."""
-    models = fit_linear_models(training.where(is_usable()), feature_sets, "price", LABELS)
-    return {model_name(model.features): model for model in models}
-
-
-def assess(split: DataFrame, models: Mapping[str, LinearModel], with_coefficients: bool = False) -> DataFrame:
-    """One row per model with the sizes of both splits and its errors on the test rows, from one pass."""
-    features = dict.fromkeys(feature for model in models.values() for feature in model.features)
-    rows = []
-    for name, model in models.items():
-        fitted = {"intercept": model.intercept, **{f"coef_{model_name([f])}": model.coefficients.get(f) for f in features}}
-        errors = error_metrics("price", f"_{name}")
-        fields = {
-            "model": F.lit(name),
-            "n_train": F.lit(model.training_rows).cast("long"),
-            "n_test": F.count("*"),
-            **{key: F.lit(value).cast("double") for key, value in fitted.items() if with_coefficients},
-            **{key: errors[key] for key in ("mae", "mse", "rmse", "r2")},
-        }
-        rows.append(F.struct(*(value.alias(key) for key, value in fields.items())))
-    predictions = {f"_{name}": model.prediction() for name, model in models.items()}
-    tested = split.where("split = 'test'").withColumns(predictions)
-    return tested.agg(F.array(*rows).alias("models")).select(F.inline("models"))
-
-
-def example_predictions(spark: SparkSession, models: Mapping[str, LinearModel], age: int = EXAMPLE_AGE) -> DataFrame:
-    """What each model predicts at one age for every gender and payment method, as a check on its plausibility."""
-    shoppers = small_table(
-        spark, product(LABELS["gender"], [age], LABELS["payment_method"]), "gender string, age int, payment_method string"
-    )
-    examples = {}
-    for name, model in models.items():
-        # Inputs that the model ignores are blanked, and those that the examples lack leave it no prediction.
-        blanks = dict.fromkeys(set(model.features) ^ set(ALL_FEATURES), F.lit(None).cast("string"))
-        examples[name] = shoppers.withColumns(blanks).select(*ALL_FEATURES, model.prediction().alias("predicted_price"))
-    return stack(examples, "model").distinct()

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.operators import splitting
 from tillworks.operators.browsing import decimals_as_doubles
 from tillworks.operators.encoding import learn_codes
-from tillworks.operators.grouping import with_keys
-from tillworks.operators.regression import LinearModel, error_metrics
-from tillworks.plans.pricing import features, jobs
+from tillworks.plans.pricing import features, jobs, models
 from tillworks.plans.pricing.features import ALL_FEATURES, SHOPPER_FEATURES
 from tillworks.plans.purchases.reports import DIMENSIONS
 from tillworks.sources.scratch import scratch_path
@@ -62,28 +57,28 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both price models' errors on purchases made after those that they were trained on."""
     split = features.split_by_year(_purchases(spark, data_dir), FIRST_TEST_YEAR)
-    models = jobs.fit_price_models(split.where("split = 'train'"), [SHOPPER_FEATURES, ALL_FEATURES])
-    return jobs.assess(split, models)
+    fitted = models.fit_price_models(split.where("split = 'train'"), [SHOPPER_FEATURES, ALL_FEATURES])
+    return models.assess(split.where("split = 'test'"), fitted)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real and the predicted price of every usable purchase, with the held-out ones marked."""
-    split = jobs.random_split(_purchases(spark, data_dir), ALL_FEATURES, TEST_SHARE, SEED)
-    model = _fit(split.where("split = 'train'"), ALL_FEATURES)
+    split = features.split_at_random(_purchases(spark, data_dir), ALL_FEATURES, TEST_SHARE, SEED)
+    model = models.fit_price_model(split.where("split = 'train'"))
     return decimals_as_doubles(split).withColumn("predicted_price", model.prediction())
 
 
 def predict_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that each registered mall customer is expected to pay, from gender and age."""
     purchases, customers = ParquetWarehouse(spark, data_dir).tables("purchasehistory", "mall_customer")
-    prediction = _fit(purchases, SHOPPER_FEATURES).prediction()
+    prediction = models.fit_price_model(purchases, SHOPPER_FEATURES).prediction()
     return customers.select("id", *SHOPPER_FEATURES, prediction.alias("predicted_price"))
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a price model, then predict a price for every purchase from the saved folder alone."""
     model_path = scratch_path(spark, "model")
-    _fit(_purchases(spark, data_dir), ALL_FEATURES).save(spark, model_path)
+    models.fit_price_model(_purchases(spark, data_dir)).save(spark, model_path)
     release = jobs.score_table(ParquetWarehouse(spark, data_dir), scratch_path(spark, "scored"), model_path)
     return release["scored"].select("invoice_no", *ALL_FEATURES, "predicted_price")
 
@@ -91,19 +86,8 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far, and in which direction, the price model is off in each product category."""
     purchases = _purchases(spark, data_dir)
-    scored = purchases.where(features.is_usable()).withColumn("fitted", _fit(purchases, ALL_FEATURES).prediction())
-    errors = error_metrics("price", "fitted")
-    return (
-        with_keys(scored, ["category"])
-        .groupBy("category")
-        .agg(F.count("*").alias("n"), *(errors[name].alias(name) for name in ("mean_error", "mae", "rmse")))
-    )
+    return models.errors_by(purchases, "category", models.fit_price_model(purchases))
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "purchasehistory")
-
-
-def _fit(training: DataFrame, inputs: Sequence[str]) -> LinearModel:
-    (model,) = jobs.fit_price_models(training, [inputs]).values()
-    return model

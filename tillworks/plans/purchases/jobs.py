@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from tillworks.functions.dates import is_date
 from tillworks.operators.profiling import column_info, describe
-from tillworks.plans.purchases.reports import REPORTS, invalid_dates, reports, with_calendar, with_sales_amount
-from tillworks.sources.releases import Release, publish
+from tillworks.plans.purchases.reports import REPORTS, invalid_dates, stacked_reports, with_calendar, with_sales_amount
+from tillworks.session import run_concurrently
+from tillworks.sources.releases import Release, new_release, publish
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -23,16 +25,19 @@ def publish_reports(
     If a report goes by the calendar, the purchases that it has to leave out are in ``invalid_dates``.
     """
     purchases = warehouse.table(table, like="purchasehistory")
-    tables = reports(purchases, names, from_age, to_age)
-    if any(REPORTS[name].dated for name in names):
-        tables = {"invalid_dates": invalid_dates(purchases), **tables}
-    return publish(output, tables)
+    rows = stacked_reports(purchases, names, from_age, to_age)
+    with new_release(warehouse.spark, output) as release:
+        steps = [lambda: release.route(rows, rows["report"], {name: REPORTS[name].columns for name in names})]
+        if any(REPORTS[name].dated for name in names):
+            steps.append(lambda: release.write("invalid_dates", invalid_dates(purchases)))
+        run_concurrently(warehouse.spark, steps)
+    return release
 
 
 def load_purchases(warehouse: Warehouse, output: str, table: str = "purchasehistory") -> Release:
     """Publish ``purchases`` with real dates and sales amounts, and the remaining rows as ``invalid_dates``."""
     purchases = warehouse.table(table, like="purchasehistory")
-    typed = with_sales_amount(with_calendar(purchases)).where("invoice_date IS NOT NULL")
+    typed = with_sales_amount(with_calendar(purchases.where(is_date("invoice_date"))))
     return publish(output, {"purchases": typed, "invalid_dates": invalid_dates(purchases)})
 
 

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import parse_date
-from tillworks.functions.money import sales_amount
-from tillworks.operators.browsing import within_range
-from tillworks.operators.grouping import total_by
-from tillworks.sources.scratch import checkpointed
+from tillworks.functions.dates import is_date, parse_date, year_and_month
+from tillworks.functions.money import sales_amount, total
 
 # The text columns by which purchases are classified.
 DIMENSIONS = ("gender", "category", "payment_method", "shopping_mall")
@@ -32,6 +30,11 @@ class Report:
     measure: str
     grain: tuple[str, ...]
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of its table."""
+        return [*self.keys, self.measure]
+
     @property
     def dated(self) -> bool:
         """Whether it leaves out the purchases with an invalid date."""
@@ -67,29 +70,38 @@ def with_calendar(purchases: DataFrame, strict: bool = False) -> DataFrame:
 
 def invalid_dates(purchases: DataFrame) -> DataFrame:
     """The purchases whose date is missing or invalid, unchanged."""
-    return purchases.where(parse_date("invoice_date").isNull())
+    return purchases.where(~is_date("invoice_date"))
 
 
 def report(purchases: DataFrame, name: str, from_age: int | None = None, to_age: int | None = None) -> DataFrame:
     """One of ``REPORTS``, over a table or a stream. The age bounds apply to ``age_distribution`` only."""
-    return _roll_up(_with_measures(purchases), name, from_age, to_age)
+    definition = _definition(name)
+    rows = _with_periods(_with_measures(purchases)).where(_belongs_in(name, from_age, to_age))
+    return rows.groupBy(*definition.keys).agg(total(definition.measure).alias(definition.measure))
 
 
-def reports(
+def stacked_reports(
     purchases: DataFrame, names: Sequence[str], from_age: int | None = None, to_age: int | None = None
-) -> dict[str, DataFrame]:
-    """Several of ``REPORTS`` from a single scan, which also parses each distinct date only once."""
-    wanted = [_definition(name) for name in names]
-    grains = list(dict.fromkeys(definition.grain for definition in wanted))
-    measures = dict.fromkeys(definition.measure for definition in wanted)
-    totals = (
-        _with_measures(purchases)
-        .groupingSets(grains, *(column for grain in grains for column in grain))
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
-    )
-    if len(names) > 1:
-        totals = checkpointed(totals)
-    return {name: _roll_up(totals, name, from_age, to_age) for name in names}
+) -> DataFrame:
+    """The rows of several ``REPORTS`` from a single scan, which also parses each distinct date only once.
+
+    ``report`` names a row's report; only that report's ``columns`` mean anything in it.
+    """
+    wanted = {name: _definition(name) for name in names}
+    grains = list(dict.fromkeys(definition.grain for definition in wanted.values()))
+    keys = list(dict.fromkeys(key for definition in wanted.values() for key in definition.keys))
+    measures = list(dict.fromkeys(definition.measure for definition in wanted.values()))
+    sums = [total(measure).alias(measure) for measure in measures]
+
+    def group_in(name: str) -> str:
+        own_keys = ", ".join(key if key in wanted[name].keys else f"NULL AS {key}" for key in keys)
+        return f"if({_belongs_in(name, from_age, to_age)}, struct('{name}' AS report, {own_keys}), NULL)"
+
+    subtotals = _with_measures(purchases).groupingSets(grains, *chain(*grains)).agg(*sums)
+    if _DAY in grains:
+        subtotals = _with_periods(subtotals)
+    groups = f"inline(array_compact(array({', '.join(map(group_in, wanted))})))"
+    return subtotals.selectExpr(groups, *measures).groupBy("report", *keys).agg(*sums)
 
 
 def _definition(name: str) -> Report:
@@ -102,10 +114,14 @@ def _with_measures(purchases: DataFrame) -> DataFrame:
     return with_sales_amount(purchases).withColumn("count", F.lit(1))
 
 
-def _roll_up(measured: DataFrame, name: str, from_age: int | None, to_age: int | None) -> DataFrame:
-    definition = _definition(name)
-    if definition.dated:
-        measured = with_calendar(measured)
+def _with_periods(df: DataFrame) -> DataFrame:
+    return df.withColumns({"validly_dated": is_date("invoice_date"), **year_and_month("invoice_date")})
+
+
+def _belongs_in(name: str, from_age: int | None, to_age: int | None) -> str:
+    """The SQL condition under which a row counts in a report."""
+    definition = REPORTS[name]
+    conditions = ["validly_dated"] if definition.dated else [f"{key} IS NOT NULL" for key in definition.keys]
     if name == "age_distribution":
-        measured = within_range(measured, "age", from_age, to_age)
-    return total_by(measured, definition.keys, definition.measure, definition.measure)
+        conditions += [f"age {side} {age:d}" for side, age in ((">=", from_age), ("<=", to_age)) if age is not None]
+    return " AND ".join(conditions)

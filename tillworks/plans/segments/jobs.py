@@ -35,8 +35,9 @@ def segment_demographics(warehouse: Warehouse, output: str, seed: int = 42) -> R
         def write_segments() -> None:
             fits = demographics.fit_elbow(points, seed=seed)
             chosen = {name: fits[name, k] for name, k in SEGMENT_COUNTS.items()}
+            clusters = {f"{name}_cluster": fit.centroids.nearest() for name, fit in chosen.items()}
             tables = {
-                "members": points.withColumns({f"{name}_cluster": fit.centroids.nearest() for name, fit in chosen.items()}),
+                "members": points.withColumns(clusters),
                 "elbow": demographics.elbow_table(spark, fits),
                 **{f"{name}_centroids": fit.as_table(spark) for name, fit in chosen.items()},
             }

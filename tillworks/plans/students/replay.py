@@ -2,25 +2,23 @@
 
 Three facts make the order of the log tractable in parallel:
 
-* Ids are never reused, so the highest id at any moment follows from the number of inserts so far. That
-  gives each insert its id, and exposes edits of students who do not exist yet.
-* An update sets every field, so only a student's last write matters, and any delete is final.
-* A rename leaves the code alone, so only the last rename of the student's final code matters, and only
-  if it came after that last write.
-
-All of this is worked out on ids and codes; the wide fields are fetched at the end, for the winners only.
+* Ids are never reused, so an insert's id follows from its rank among the inserts.
+* An update sets every field and a delete is final. So only a student's last update and last delete
+  matter, and only if they came after the student was inserted.
+* A rename leaves the code alone. So only the last rename of the student's final code matters, and only
+  if it came after the student's last write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.grouping import latest_by, with_keys
-from tillworks.operators.joins import lookup_join
-from tillworks.operators.maintenance import highest_id
+from tillworks.operators.grouping import count_by, latest_by, with_keys
+from tillworks.operators.joins import find_hot_keys, lookup_join
+from tillworks.operators.maintenance import insert_rows
 from tillworks.operators.ranking import with_position, with_running_total
-from tillworks.plans.students.changes import FIELDS, OPS, accepted
+from tillworks.plans.students.changes import FIELDS, OPS, accepted, distinct_inserts, last_edits
 from tillworks.sources.scratch import checkpointed
 
 
@@ -31,91 +29,89 @@ class Replay:
     """
 
     def __init__(self, students: DataFrame, changes: DataFrame, next_id: int | None = None) -> None:
-        self._students = students
-        self._changes = accepted(changes).withColumn("code_key", F.lower("code"))
-        last_id = highest_id(students, "id") if next_id is None else next_id - 1
-        # A stored row is a write without a change_id, which sorts before every other.
-        stored = students.selectExpr("id", "NULL AS change_id", "'stored' AS op", "lower(code) AS code_key")
-        self._events = checkpointed(self._resolved_log(last_id).unionByName(stored))
-        self._lives = checkpointed(self._life_spans())
+        self._changes = changes
+        # Everyone who ever exists, as first written: by the insert ``change_id``, or before the log if null.
+        stored = students.select("id", F.lit(None).cast("long").alias("change_id"), *FIELDS)
+        self._everyone = insert_rows(stored, distinct_inserts(changes), "id", ["change_id"], next_id).table
 
     def students(self) -> DataFrame:
         """The students that are left, with their final fields."""
-        renames = self._changes.where("op = 'rename'").selectExpr(
-            "code_key", "change_id AS renamed_at", "name AS new_name"
-        )
-        last_renames = latest_by(renames, ["code_key"], ["renamed_at"])
-        survivors = lookup_join(self._lives.where("deleted_at IS NULL"), last_renames, ["code_key"]).selectExpr(
-            "id",
-            "written_at IS NULL AS untouched",
-            "coalesce(written_at, id) AS source",
-            "coalesce(renamed_at > written_at, renamed_at IS NOT NULL) AS renamed",
-            "new_name",
+        first_write = F.struct("change_id", *FIELDS)
+        last_write = F.when(_follows("last_update.change_id", "change_id"), F.col("last_update")).otherwise(first_write)
+        survivors = (
+            self._everyone.join(last_edits(self._changes), "id", "left")
+            .where(~_follows("last_delete", "change_id"))
+            .select("id", last_write.alias("written"))
+            .select("id", "written.*")
         )
-        writes = self._changes.where("op IN ('insert', 'update')")
-        fields = (
-            writes.selectExpr("false AS untouched", "change_id AS source", *FIELDS)
-            .distinct()
-            .unionByName(self._students.selectExpr("true AS untouched", "id AS source", *FIELDS))
+        renames = self._log("rename").selectExpr("code_key", "change_id AS renamed_at", "name AS new_name")
+        codes = self._everyone.select("code").unionByName(self._log("update").select("code"))
+        renamed = lookup_join(
+            _with_code_key(survivors),
+            latest_by(renames, ["code_key"], ["renamed_at"]),
+            ["code_key"],
+            hot_keys=find_hot_keys(_with_code_key(codes), ["code_key"]),
         )
-        final = survivors.join(fields, ["untouched", "source"])
-        return final.withColumn("name", F.expr("if(renamed, new_name, name)")).select("id", *FIELDS)
+        name = F.when(_follows("renamed_at", "change_id"), F.col("new_name")).otherwise(F.col("name"))
+        return renamed.withColumn("name", name).select("id", *FIELDS)
 
     def affected_rows(self) -> dict[str, int]:
         """Per op, the rows that its changes added or matched, each at the moment when it took effect."""
-        writes = self._events.where("op IN ('stored', 'insert', 'update')")
-        in_time = lookup_join(writes, self._lives.select("id", "deleted_at"), ["id"], "inner").where(
-            "coalesce(change_id < deleted_at, true)"
-        )
-        versions = with_position(in_time, ["id", "change_id"])
-        rows = (
-            versions.selectExpr("op", "1 AS rows")
-            .unionByName(self._lives.where("deleted_at IS NOT NULL").selectExpr("'delete' AS op", "1 AS rows"))
-            .unionByName(self._holders_at_renames(versions).selectExpr("op", "holders AS rows"))
-        )
+        everyone = _with_code_key(self._everyone)
+        inserts = everyone.where("change_id IS NOT NULL").selectExpr("change_id", "'insert' AS op", "code_key")
+        effective = checkpointed(self._effective_edits()).unionByName(inserts, allowMissingColumns=True)
+        renames = self._log("rename").select("code_key", "change_id").distinct()
+        holders = _holders_at_renames(everyone.where("change_id IS NULL"), effective, renames)
+        rows = effective.selectExpr("op", "1 AS rows").union(holders.selectExpr("'rename'", "holders"))
         counts = dict(rows.groupBy("op").sum("rows").collect())
         return {op: counts.get(op, 0) for op in OPS}
 
-    def _resolved_log(self, last_id: int) -> DataFrame:
-        """Each change once, with the ``id`` that it concerns, unless that id was not yet given out."""
-        steps = self._changes.select("change_id", "op", "student_id", "code_key").distinct()
-        return (
-            with_running_total(steps, ["change_id"], F.expr("int(op = 'insert')"), "inserts")
-            .withColumn("highest", F.col("inserts") + last_id)
-            .where("op IN ('insert', 'rename') OR student_id <= highest")
-            .selectExpr("if(op = 'insert', highest, student_id) AS id", "change_id", "op", "code_key")
-        )
+    def _log(self, *ops: str) -> DataFrame:
+        return _with_code_key(accepted(self._changes, ops))
 
-    def _life_spans(self) -> DataFrame:
-        """For everyone who ever existed: when last written, the code of that write, and when deleted."""
-        return (
-            self._events.where("op != 'rename'")
-            .groupBy("id")
-            .agg(
-                F.expr("bool_or(op IN ('stored', 'insert'))").alias("existed"),
-                F.expr("max(struct(change_id, code_key)) FILTER (WHERE op != 'delete')").alias("last"),
-                F.expr("min(change_id) FILTER (WHERE op = 'delete')").alias("deleted_at"),
-            )
-            .where("existed")
-            .selectExpr("id", "last.change_id AS written_at", "last.code_key", "deleted_at")
+    def _effective_edits(self) -> DataFrame:
+        """The updates and deletes that found their student, with the student's code before and after."""
+        edits = self._log("update", "delete").selectExpr(
+            "student_id AS id", "change_id", "op", "if(op = 'update', code_key, NULL) AS code_key"
+        )
+        busy_students = find_hot_keys(edits, ["id"])
+        births = _with_code_key(self._everyone).selectExpr("id", "change_id AS born_at", "code_key AS first_code")
+        timely = lookup_join(edits.distinct(), births, ["id"], "inner", busy_students)
+        ordered = with_position(timely.where(_follows("change_id", "born_at")), ["id", "change_id"])
+
+        deaths = ordered.where("op = 'delete'").groupBy("id").agg(F.min("change_id").alias("died_at"))
+        dated = lookup_join(ordered, deaths, ["id"], "left", busy_students)
+        alive = dated.where("died_at IS NULL OR change_id <= died_at")
+        predecessors = ordered.selectExpr("id", "position + 1 AS position", "struct(code_key) AS previous")
+        return alive.join(predecessors, ["id", "position"], "left").selectExpr(
+            "change_id", "op", "code_key", "if(previous IS NULL, first_code, previous.code_key) AS former_code"
         )
 
-    def _holders_at_renames(self, versions: DataFrame) -> DataFrame:
-        """How many students held each rename's code at that moment.
 
-        Every version of a student adds 1 to its code when it is written and takes it away when it ends, at
-        the latest after the log. So one running total, ordered by code and time, is 0 between the codes.
-        """
-        successors = versions.selectExpr("id", "position - 1 AS position", "change_id AS replaced_at")
-        spans = versions.join(successors, ["id", "position"], "left").selectExpr(
-            "code_key", "op", "change_id AS start", "coalesce(replaced_at, deleted_at) AS stop"
-        )
-        edges = spans.selectExpr(
-            "code_key", "op", "stack(2, false, start, 1, stop IS NULL, stop, -1) AS (after_log, change_id, step)"
-        )
-        renames = self._events.where("op = 'rename'").selectExpr(
-            "code_key", "op", "false AS after_log", "change_id", "0 AS step"
-        )
-        timeline = with_keys(edges.unionByName(renames), ["code_key"])
-        counted = with_running_total(timeline, ["code_key", "after_log", "change_id"], "step", "holders")
-        return counted.where("op = 'rename'")
+def _holders_at_renames(stored: DataFrame, effective: DataFrame, renames: DataFrame) -> DataFrame:
+    """Rows whose ``holders`` add up to the students who held each rename's code at that moment.
+
+    Those are the stored students with the code, plus those who had taken it by then, minus those who had
+    given it up. Only the moves need to be sorted.
+    """
+    renames_per_code = count_by(renames, ["code_key"]).withColumnRenamed("count", "renames")
+    from_the_start = count_by(stored, ["code_key"]).join(renames_per_code, "code_key")
+
+    changed_codes = effective.where("NOT (code_key <=> former_code)")
+    moves = changed_codes.selectExpr("change_id", "stack(2, code_key, 1, former_code, -1) AS (code_key, step)")
+    # Cancelling each code's moves after its last change lets one running total serve all codes.
+    resets = moves.groupBy("code_key").agg((-F.sum("step")).alias("step"))
+    timeline = moves.unionByName(renames.withColumn("step", F.lit(0))).unionByName(resets, allowMissingColumns=True)
+    order = ["code_key", F.asc_nulls_last("change_id")]
+    moved = with_running_total(with_keys(timeline, ["code_key"]), order, "step", "holders")
+    at_renames = moved.where("step = 0 AND change_id IS NOT NULL").select("holders")
+    return at_renames.union(from_the_start.selectExpr("count * renames"))
+
+
+def _with_code_key(df: DataFrame) -> DataFrame:
+    return df.withColumn("code_key", F.lower("code"))
+
+
+def _follows(change: str, write: str) -> Column:
+    """Whether there is such a change and it came after the write, which is null for a stored row."""
+    return F.expr(f"coalesce({change} > {write}, {change} IS NOT NULL)")

@@ -56,9 +56,10 @@ def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
         return [future.result() for future in futures]
 
 
-def ship_with_tasks(function: Callable) -> None:
-    """Send the code that ``function`` uses from its own module along with every task that calls it.
+def ship_with_tasks(function: Callable[..., T]) -> Callable[..., T]:
+    """Mark a function that runs in tasks, so that the code it uses from its own module travels with it.
 
-    Executors then need not have this package installed. The module must import nothing from it.
+    Executors then need not have this package installed. It must use nothing from the other modules.
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

@@ -102,12 +102,12 @@ class PackedFolder(DropFolder):
 
     def delimited_lines(self, ending: str, separator: str, columns: Sequence[str]) -> DataFrame:
         text = F.make_valid_utf8(F.col("content").cast("string"))
-        body = F.regexp_replace(text, r"^\x{FEFF}?[ \r\n]*+[^\r\n]*+", "")
+        lines = F.posexplode(F.split(text, r"\r?\n|\r\z")).alias("number", "line")
         fields = F.from_csv("line", _line_schema(columns).toDDL(), _csv_options(separator))
         return (
             self.files([ending])
-            .select("file_path", "modified_at", F.explode(F.split(body, r"[\r\n]+")).alias("line"))
-            .where(F.trim("line") != "")
+            .select("file_path", "modified_at", lines)
+            .where("number > 0 AND trim(line) != ''")
             # Through a generator each line is parsed once, however many later filters use its fields.
             .select("file_path", "modified_at", F.inline(F.array(fields)))
         )

@@ -1,6 +1,6 @@
 """Publishing the tables of a job together, without touching anything published before.
 
-Each run writes ``<output>/release=<n>/<table>`` and, last of all, a manifest. Readers take the newest
+Each run writes its tables below ``<output>/release=<n>`` and then a manifest. Readers take the newest
 release that has one. So a rerun replaces the earlier result as a whole, a run that stops half-way is
 never seen, and a job may read the release that it is about to replace. An output folder has one
 writer at a time.
@@ -9,7 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -22,6 +22,7 @@ from tillworks.session import run_concurrently
 from tillworks.sources.filesystem import FileSystem
 
 MANIFEST = "_manifest.json"
+ROUTED = "tables"
 
 # The options under which each file format gives back exactly the text that was written.
 FILE_FORMATS = {
@@ -80,16 +81,16 @@ class Release:
     def route(self, df: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Fill several tables in one pass: each row goes to the table that ``destination`` names.
 
-        ``columns`` gives the columns of each table.
+        ``columns`` gives the columns of each table. This can be done once per release.
         """
         kept = [name for name in df.columns if any(name in wanted for wanted in columns.values())]
-        folder = "-".join(columns)
-        df.select(*kept, destination.alias("table")).write.parquet(f"{self.path}/{folder}", partitionBy="table")
+        routed = f"{self.path}/{ROUTED}"
+        df.select(*kept, destination.alias("table")).write.parquet(routed, partitionBy="table")
         files = FileSystem(self.spark, self.path)
         for name, wanted in columns.items():
-            files.make_folder(f"{self.path}/{folder}/table={name}")
+            files.make_folder(f"{routed}/table={name}")
             schema = StructType([df.schema[column] for column in wanted]).jsonValue()
-            self.tables[name] = {"folder": f"{folder}/table={name}", "format": "parquet", "schema": schema}
+            self.tables[name] = {"folder": f"{ROUTED}/table={name}", "format": "parquet", "schema": schema}
 
 
 @contextmanager

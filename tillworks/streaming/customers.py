@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import with_keys
+from tillworks.operators.joins import find_hot_keys, lookup_join
 from tillworks.operators.kmeans import Centroids
-from tillworks.plans.rentals.activity import features_from_tallies
+from tillworks.plans.rentals.activity import RentalTables, features_from_tallies
 from tillworks.plans.segments.demographics import is_complete, profiles
 from tillworks.plans.students import changes
-from tillworks.sources.scratch import checkpointed
+from tillworks.sources.scratch import checkpointed, staged
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.keyed import REMOVED
 from tillworks.streaming.outputs import StreamOutput
@@ -22,11 +23,15 @@ def track_customer_features(rentals: DataFrame, warehouse: Warehouse, output: St
     """Keep every rental customer's behaviour ``features`` current.
 
     The state is flat: one entry per customer and film seen, so that a film counts once, and one row of
-    tallies per customer. No entry grows with a customer's activity.
+    tallies per customer. No entry grows with a customer's activity. Stateful streams run without adaptive
+    execution, so the copies that dominate the stored rentals are expected to go on doing so, and spread.
     """
-    customers, inventory, films = warehouse.tables("rental_customer", "inventory", "film")
-    rented = with_keys(rentals, ["customer_id"]).join(inventory, "inventory_id", "left")
-    every_rental = rented.join(films, "film_id", "left").selectExpr(
+    stored = RentalTables.load(warehouse)
+    customers = stored.customers.select("customer_id")
+    copies = staged(stored.inventory.join(stored.films.select("film_id", "rental_rate"), "film_id", "left"), "copies")
+    popular = find_hot_keys(stored.rentals, ["inventory_id"])
+    rented = lookup_join(with_keys(rentals, ["customer_id"]), copies, ["inventory_id"], hot_keys=popular)
+    every_rental = rented.selectExpr(
         "customer_id", "1 AS rentals", "rental_rate AS rate_sum", "int(rental_rate IS NOT NULL) AS rated_rentals"
     )
     new_films = with_keys(rented, ["film_id"]).select("customer_id", "film_id").distinct()
@@ -63,14 +68,9 @@ def track_students(log: DataFrame, warehouse: Warehouse, output: StreamOutput) -
     seen, neither of which depends on the order of arrival. Invalid updates go to ``rejected``.
     """
     students = warehouse.table("student").select("id", *changes.FIELDS)
-    newest = f"max_by(struct({', '.join(changes.FIELDS)}), change_id) FILTER (WHERE op = 'update')"
-    edited = (
-        with_keys(changes.accepted(log, ["update", "delete"]), ["student_id"])
-        .groupBy(F.col("student_id").alias("id"))
-        .agg(F.expr(newest).alias("newest"), F.expr("bool_or(op = 'delete')").alias(REMOVED))
-        .select("id", "newest.*", REMOVED)
-    )
-    output.upsert("student", edited, ["id"], lambda changed: _known(changed, students, "id"), students)
+    edited = changes.last_edits(log).select("id", "last_update.*", F.isnotnull("last_delete").alias(REMOVED))
+    current = edited.drop("change_id")
+    output.upsert("student", current, ["id"], lambda changed: _known(changed, students, "id"), students)
     output.append("rejected", changes.rejected(log, ["update"]))
 
 
