@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        # Many short queries gain nothing from the optimizing compiler.
+        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tillworks-tests", "local[*]", settings)

@@ -4,7 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, public_functions
+from tests.rough_tables import write_rough_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, public_functions, settings
 
 AREAS = ("purchases", "pricing", "transactions", "rentals", "segments", "students", "accounts")
 
@@ -17,6 +18,15 @@ def stated_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+@pytest.fixture(scope="module")
+def rough_data_dir(small_data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("rough"))
+    write_rough_tables(small_data_dir, folder)
+    return folder
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
+def test_query_matches_its_sql(spark, data_dir, rough_data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(query(spark, rough_data_dir), statement, rough_data_dir)
