@@ -8,6 +8,9 @@ import pytest
 
 from tillworks.session import build_session
 
+# Many short queries gain nothing from the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "6g",
-        # Many short queries gain nothing from the optimizing compiler.
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={scratch}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tillworks-tests", "local[*]", settings)

@@ -41,3 +41,12 @@ def test_a_stream_uses_the_centroids_of_a_batch_job(spark, small_data_dir, tmp_p
     members = StreamOutput(spark, output).read("members")
     assert members.count() == latest_release(spark, segments)["members"].count()
     assert members.select("cluster").distinct().count() == 3
+
+
+def test_a_job_can_build_on_the_snapshot_of_another(spark, small_data_dir, output):
+    chained = ["--warehouse", small_data_dir, "--revised-in", output, "--output", output]
+    cli.main(["delete-students", *chained])
+    removed = latest_release(spark, output).report["removed"]
+    cli.main(["paginate-table", *chained, "--size", "10"])
+    stored = spark.read.parquet(f"{small_data_dir}/student.parquet").count()
+    assert latest_release(spark, output)["pages"].first().total_rows == stored - removed < stored

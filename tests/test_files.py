@@ -1,6 +1,8 @@
 """Reading, validating and merging delivered files. All damaged files here are made up for the test."""
 
 import os
+import random
+from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -11,7 +13,7 @@ from tests import deliveries
 from tests.deliveries import as_delimited, read_plainly, typed_plainly
 from tests.support import MemoryWarehouse, assert_rows, business_table, settings
 from tillworks.plans.transactions import jobs, queries
-from tillworks.plans.transactions.orders import ORDER_LINE
+from tillworks.plans.transactions.orders import ORDER_LINE, csv_records
 from tillworks.session import small_table
 from tillworks.sources import records
 from tillworks.sources.folders import PackedFolder, open_folder
@@ -88,6 +90,20 @@ def test_delimited_lines_are_kept_as_sent(deliver, output):
     assert_rows(release["rejected"], [("a.csv", "more than 5 fields", line) for line in lines[5:7]])
 
 
+@pytest.mark.parametrize(("ending", "separator"), [("csv", ","), ("txt", "\t")])
+def test_any_text_survives_quoting(deliver, output, ending, separator):
+    chance = random.Random(3)
+
+    def text():
+        return "".join(chance.choices('",\t \\#\'a1é', k=chance.randrange(5)))
+
+    sent = [[str(number), *(text() for _ in range(chance.randrange(7)))] for number in range(2000)]
+    release = jobs.extract_text(deliver({f"a.{ending}": as_delimited(sent, separator)}), output, [ending])
+    expected = [[field or None for field in [*fields, *[None] * 4][:5]] for fields in sent if len(fields) <= 5]
+    assert_rows(release["records"].select(*ORDER_LINE.columns), expected)
+    assert release["rejected"].count() == len(sent) - len(expected)
+
+
 def test_damaged_documents_give_no_rows_and_are_reported(deliver, output):
     sent = [("1", "2", "3", "4", "0")] * 3
     damaged = {
@@ -167,7 +183,7 @@ def test_the_newest_file_replaces_an_order_and_merging_again_changes_nothing(spa
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_bytes(as_delimited([(order, 1, 1, 1, 0) for order in range(5000)]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        lines = records.accepted(jobs.csv_records(open_folder(spark, str(tmp_path)))).select("order_id")
+        lines = records.accepted(csv_records(open_folder(spark, str(tmp_path)))).select("order_id")
         assert lines.rdd.getNumPartitions() > 5
         assert_rows(lines, [(order,) for order in range(5000)])
 
@@ -204,6 +220,18 @@ def test_the_stored_drop_folder_is_loaded(spark, data_dir, stored_files):
     assert_rows(queries.load_transaction_files(spark, data_dir), valid_lines(stored_files))
 
 
+def test_every_stored_file_gets_its_verdict(spark, data_dir, stored_files):
+    quality = queries.delivery_quality(spark, data_dir)
+    loaded = Counter(line[0] for line in valid_lines(stored_files))
+    assert_rows(quality.where("accepted > 0").select("file_path", "accepted"), loaded.items())
+    for ending in ("json", "xml", "xlsx"):
+        intact = documents(stored_files, ending)
+        expected = [(path, len(rows), True) for path, rows in intact.items() if rows]
+        expected += [(path, 0, False) for path in stored_files.keys() - intact if path.endswith(f".{ending}")]
+        files = quality.where(quality.file_path.endswith(f".{ending}"))
+        assert_rows(files.selectExpr("file_path", "accepted + rejected", "readable"), expected)
+
+
 @pytest.mark.parametrize("deliver", ["loose"], indirect=True)
 def test_the_stored_drop_folder_loads_alike_once_unpacked(spark, data_dir, stored_files, deliver, output):
     packed = jobs.load_order_files(open_folder(spark, f"{data_dir}/source_files.parquet"), output)

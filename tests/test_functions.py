@@ -2,8 +2,10 @@
 
 import base64
 import math
+from calendar import monthrange
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -39,6 +41,14 @@ def test_anything_but_a_real_day_is_no_date(evaluate):
     invalid = ["31/2/2023", "29/2/2023", "1/13/2022", "0/1/2022", "1/1/0000", "5/8/22", "2023-06-14", "14/6"]
     invalid += [" 7/3/2024", "7/3/2024\n", "7/3/2024 10:15", "1/2/2023/4", "٥/٨/٢٠٢٢", "", None]
     assert evaluate(dates.parse_date("x"), invalid) == [None] * len(invalid)
+    assert evaluate(dates.is_date("x"), invalid) == [False] * len(invalid)
+
+
+def test_the_quick_date_check_agrees_with_the_calendar(evaluate):
+    days = list(product((1900, 2000, 2023, 2024), range(14), range(33)))
+    real = [1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1] for year, month, day in days]
+    for layout in ("{2}/{1}/{0}", "{2:02}/{1:02}/{0}"):
+        assert evaluate(dates.is_date("x"), [layout.format(*day) for day in days]) == real
 
 
 def test_strict_date_parsing_stops_at_bad_text_but_not_at_null(evaluate):

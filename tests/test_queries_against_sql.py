@@ -5,7 +5,8 @@ from importlib import import_module
 import pytest
 
 from tests.rough_tables import write_rough_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, public_functions, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, public_functions
+from tillworks.session import run_concurrently
 
 AREAS = ("purchases", "pricing", "transactions", "rentals", "segments", "students", "accounts")
 
@@ -25,8 +26,20 @@ def rough_data_dir(small_data_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def spark_as_if_large(spark):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, rough_data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(query(spark, rough_data_dir), statement, rough_data_dir)
+def test_query_matches_its_sql(spark, spark_as_if_large, data_dir, rough_data_dir, query, statement):
+    def on_sample_tables():
+        assert_matches_sql(query(spark, data_dir), statement, data_dir)
+
+    def on_rough_tables():
+        assert_matches_sql(query(spark_as_if_large, rough_data_dir), statement, rough_data_dir)
+
+    run_concurrently(spark, [on_sample_tables, on_rough_tables])

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, connect_duckdb, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, connect_duckdb, settings
 from tillworks.operators.kmeans import Centroids, fit_kmeans, refine_centroids
 from tillworks.plans.rentals.activity import BEHAVIOUR_FEATURES
 from tillworks.plans.rentals.sql import CUSTOMER_FEATURES
@@ -99,7 +99,7 @@ def test_rare_values_of_one_feature_are_found_among_many_points(spark):
 def test_the_fit_does_not_depend_on_the_partitioning(spark):
     points = plane(spark, np.random.default_rng(1).uniform(size=(3000, 2)).tolist())
     (first,) = fit_kmeans(points, [(["x", "y"], 7)])
-    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "40"}):
         (second,) = fit_kmeans(points.repartition(5), [(["x", "y"], 7)])
     np.testing.assert_allclose(first.means, second.means)
 

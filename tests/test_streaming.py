@@ -81,7 +81,7 @@ def test_price_scoring(spark, stream_through, warehouse, tmp_path):
     model = fit_price_model(purchases)
     model.save(spark, str(tmp_path / "model"))
     result = stream_through("purchasehistory", sales.score_purchases, model_path=str(tmp_path / "model"))
-    assert_rows(result.read("scored"), purchases.withColumn("predicted_price", model.prediction()))
+    assert_rows(result.read("scored"), purchases.select("invoice_no", "price", model.prediction()))
 
 
 def test_top_products(stream_through, warehouse):

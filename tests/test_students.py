@@ -85,8 +85,9 @@ def test_a_tangled_log_is_applied_as_if_one_by_one(spark, output, seed, students
 def test_the_stored_log_is_applied_as_if_one_by_one(spark, data_dir):
     students = pq.read_table(f"{data_dir}/student.parquet").to_pylist()
     changes = pq.read_table(f"{data_dir}/student_changes.parquet").to_pylist()
-    expected, _ = one_by_one([tuple(row.values()) for row in students], changes)
+    expected, affected = one_by_one([tuple(row.values()) for row in students], changes)
     assert_rows(queries.apply_student_changes(spark, data_dir), expected)
+    assert_rows(queries.student_change_report(spark, data_dir), affected.items())
 
 
 @pytest.mark.parametrize("students", [STUDENTS, []], ids=["students", "no students"])

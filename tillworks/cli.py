@@ -22,7 +22,7 @@ from tillworks.plans.transactions import jobs as transactions
 from tillworks.session import build_session
 from tillworks.sources.database import Database
 from tillworks.sources.folders import open_folder
-from tillworks.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
+from tillworks.sources.warehouse import CatalogWarehouse, ParquetWarehouse, RevisedWarehouse, Warehouse
 from tillworks.streaming import customers, sales
 from tillworks.streaming.arrivals import watch_folder, watch_table
 from tillworks.streaming.outputs import StreamOutput
@@ -50,6 +50,7 @@ BATCH_JOBS = (
     segments.refine_segments,
     segments.segment_renters,
     segments.segment_shoppers,
+    students.paginate_table,
     students.apply_change_log,
     students.insert_students,
     students.update_students,
@@ -115,6 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
                 default=None if required else parameter.default,
                 **OPTIONS.get(parameter.annotation.removesuffix(" | None"), {}),
             )
+            if parameter.name == "warehouse":
+                command.add_argument("--revised-in", help="an output folder whose tables replace the warehouse's")
     return parser
 
 
@@ -130,6 +133,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "centroids": segments.stored_centroids,
     }
     values.update({name: opener(spark, values[name]) for name, opener in openers.items() if name in values})
+    if revised_in := values.pop("revised_in", None):
+        values["warehouse"] = RevisedWarehouse(spark, values["warehouse"], revised_in)
     if job in STREAMING_JOBS:
         _run_stream(spark, job, **values)
     else:

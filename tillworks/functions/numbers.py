@@ -7,7 +7,7 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DecimalType, IntegralType
 
 from tillworks.functions.columns import ColumnOrName, as_column
 
@@ -48,7 +48,7 @@ def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.coalesce(finite_or_null(quotient), F.lit(0.0))
 
 
-def parse_exact(text: ColumnOrName, data_type: DataType) -> Column:
+def parse_exact(text: ColumnOrName, data_type: IntegralType | DecimalType) -> Column:
     """Read a plain decimal numeral into an integer or decimal type; null unless it fits unrounded.
 
     Spaces around it and surplus zeros are accepted, so `` 7.0`` is the integer 7 but ``7.5`` is none.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -62,13 +62,13 @@ def first_match(df: DataFrame, column: str, value: Any, order: Sequence[ColumnOr
 
 def head(df: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
     """The first rows by ascending keys, nulls last, led by their ``position`` from 1."""
-    return top_rows(df, [F.asc_nulls_last(key) for key in keys], count)
+    return _leading_rows(df, keys, F.asc_nulls_last, count)
 
 
 def tail(df: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
     """The last rows in the order of ``head``, numbered from 1 in that same order."""
-    last = top_rows(df, [F.desc_nulls_first(key) for key in keys], count)
-    return head(last.drop("position"), keys, count)
+    last = _leading_rows(df, keys, F.desc_nulls_first, count).drop("position")
+    return top_rows(last, [F.asc_nulls_last(key) for key in keys], count)
 
 
 def page(df: DataFrame, order: Sequence[ColumnOrName], offset: int, size: int) -> DataFrame:
@@ -92,3 +92,13 @@ def paginate(df: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFra
         F.expr(f"int((_place - 1) % {size:d})").alias("slot"),
         "total_rows",
     )
+
+
+def _leading_rows(df: DataFrame, keys: Sequence[str], direction: Callable[[str], Column], count: int) -> DataFrame:
+    """Scan the first key alone to learn which of its values can lead, and read only their rows in full."""
+    order = [direction(key) for key in keys]
+    if count <= MAX_TOP_ROWS:
+        leaders = [row[0] for row in df.select(keys[0]).orderBy(order[0]).limit(count).collect()]
+        if None not in leaders:
+            df = df.where(F.col(keys[0]).isin(leaders))
+    return top_rows(df, order, count)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, as_column
 from tillworks.operators.grouping import by_dimension
-from tillworks.operators.joins import lookup_join
+from tillworks.operators.joins import find_hot_keys, lookup_join
 from tillworks.operators.ranking import with_position
 
 # The largest code list, in bytes, that is sent to every executor.
@@ -33,13 +33,14 @@ def encode(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame
     sizes = dict(codes.where(F.col("column_name").isin(*columns)).groupBy("column_name").agg(size).collect())
     encoded = df
     for name in columns:
-        lookup = codes.where(F.col("column_name") == name).select("value", "code").toDF(name, "_code")
+        lookup = codes.where(F.col("column_name") == name).select(
+            F.col("value").alias(name), F.col("code").alias(f"_code_{name}")
+        )
         if sizes.get(name, 0) <= MAX_BROADCAST_BYTES:
             encoded = encoded.join(F.broadcast(lookup), name, "left")
         else:
-            encoded = lookup_join(encoded, lookup, [name])
-        encoded = encoded.drop(name).withColumnRenamed("_code", name)
-    return encoded.select(*df.columns)
+            encoded = lookup_join(encoded, lookup, [name], hot_keys=find_hot_keys(df, [name]))
+    return encoded.select(*(F.col(f"_code_{name}").alias(name) if name in columns else name for name in df.columns))
 
 
 def code_among(value: ColumnOrName, known: Sequence[str]) -> Column:

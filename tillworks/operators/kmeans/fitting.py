@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillworks.operators.kmeans.kernels import COST, MOVED, SUMS, WEIGHT
+from tillworks.operators.kmeans.kernels import COST, MOVED, WEIGHT, cluster_means
 from tillworks.operators.kmeans.model import Centroids, Clustering
 from tillworks.operators.kmeans.points import Points, cached_points
 from tillworks.operators.kmeans.seeding import draw_candidates
@@ -78,7 +78,6 @@ def _iterate(
 
 def _clustering(features: Sequence[str], places: np.ndarray, totals: np.ndarray) -> Clustering:
     sizes, costs = totals[:, WEIGHT], totals[:, COST]
-    # Without cost, a cluster is empty or lies exactly on its centroid, which then stays.
-    means = np.divide(totals[:, SUMS:], sizes[:, None], out=places.copy(), where=costs[:, None] > 0)
+    means = cluster_means(places, totals)
     inertias = np.maximum(costs - sizes * np.square(means - places).sum(axis=1), 0)
     return Clustering(Centroids(list(features), places.tolist()), means, sizes, inertias)

@@ -55,6 +55,11 @@ def cluster_totals(steps: Sequence[Step], batches: Iterable[pa.RecordBatch]) ->
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def cluster_means(centroids: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The mean of each cluster. One without cost is empty or lies exactly on its centroid, which then stays."""
+    return np.divide(totals[:, SUMS:], totals[:, [WEIGHT]], out=centroids.copy(), where=totals[:, [COST]] > 0)
+
+
 @ship_with_tasks
 def far_points(
     chosen: Sequence[tuple[Sequence[str], np.ndarray]], count: int, batches: Iterable[pa.RecordBatch]

@@ -35,8 +35,8 @@ class Centroids:
         return df.withColumn(name, self.nearest())
 
     def _squared_distance(self, place: Sequence[float]) -> str:
-        gaps = (f"({quoted(name)} - {float(at)!r}D)" for name, at in zip(self.features, place, strict=True))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        coordinates = zip(self.features, place, strict=True)
+        return " + ".join(f"pow({quoted(name)} - {float(at)!r}D, 2)" for name, at in coordinates)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from tillworks.functions.columns import quoted
 from tillworks.functions.numbers import all_finite
 from tillworks.operators.kmeans import kernels
 from tillworks.operators.ranking import top_rows_per_group
+from tillworks.sources.scratch import checkpointed
 
 # The partial results of up to this many tasks are collected as they are; more are merged by Spark first.
 MAX_UNMERGED_TASKS = 32
@@ -68,16 +69,17 @@ class Points:
 def cached_points(df: DataFrame, features: Sequence[str], seed: int = 0) -> Iterator[Points]:
     """Fold equal rows into one weighted point and cache the points for the length of a fit.
 
-    Rows with a missing or infinite feature are no points. A lost executor's share is recomputed.
+    Rows with a missing or infinite feature are no points. The cache is filled from a checkpoint, so a
+    lost executor costs only the rereading of its share.
     """
     axes = {name: f"x{index}" for index, name in enumerate(dict.fromkeys(features))}
-    weighted = (
+    folded = (
         df.selectExpr(*(f"double({quoted(name)}) AS {axis}" for name, axis in axes.items()))
         .where(all_finite(*axes.values()))
         .groupBy(*axes.values())
         .agg(F.count("*").cast("double").alias("weight"))
-        .persist()
     )
+    weighted = checkpointed(folded).persist()
     try:
         yield Points(weighted, axes, seed)
     finally:

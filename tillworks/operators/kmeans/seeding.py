@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillworks.operators.kmeans.kernels import SUMS, WEIGHT
+from tillworks.operators.kmeans.kernels import WEIGHT, cluster_means
 from tillworks.operators.kmeans.points import Points
 
 SAMPLING_PASSES = 3
@@ -81,6 +81,6 @@ def draw_candidates(points: Points, feature_sets: Sequence[Sequence[str]], large
 
     steps = [(features, found, None) for features, found in zip(feature_sets, places, strict=True)]
     return [
-        Candidates(totals[:, SUMS:] / totals[:, [WEIGHT]], totals[:, WEIGHT])
-        for totals in points.cluster_totals(steps)
+        Candidates(cluster_means(found, totals), totals[:, WEIGHT])
+        for found, totals in zip(places, points.cluster_totals(steps), strict=True)
     ]

@@ -81,6 +81,7 @@ def top_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFr
     if count > MAX_TOP_ROWS:
         ranked = with_position(df, order).where(F.col("position") <= count)
     else:
+        # Spark warns that this window has no partitions, but it sees only the rows that the limit leaves.
         position = F.row_number().over(Window.orderBy(*order))
         ranked = df.orderBy(*order).limit(count).withColumn("position", position)
     return ranked.select(F.col("position").cast("int"), *df.columns)

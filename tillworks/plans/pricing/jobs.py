@@ -60,12 +60,19 @@ def train_price_models(
 
 
 def score_table(
-    warehouse: Warehouse, output: str, model_path: str, table: str = "purchasehistory", strict: bool = False
+    warehouse: Warehouse,
+    output: str,
+    model_path: str,
+    table: str = "purchasehistory",
+    keep: Sequence[str] | None = None,
+    strict: bool = False,
 ) -> Release:
     """Publish every row of a table as ``scored``, with the ``predicted_price`` of a saved model.
 
-    The table needs only the columns that the model names. Unknown categories count as the first known
-    one, or stop the job if ``strict`` is set.
+    The table needs only the columns that the model names. ``keep`` limits the other columns that are
+    copied. Unknown categories count as the first known one, or stop the job if ``strict`` is set.
     """
     model = LinearModel.load(warehouse.spark, model_path)
-    return publish(output, {"scored": warehouse.read(table).withColumn("predicted_price", model.prediction(strict))})
+    copied = ["*"] if keep is None else dict.fromkeys([*keep, *model.features])
+    scored = warehouse.read(table).select(*copied, model.prediction(strict).alias("predicted_price"))
+    return publish(output, {"scored": scored})

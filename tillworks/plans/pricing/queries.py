@@ -79,8 +79,8 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a price model, then predict a price for every purchase from the saved folder alone."""
     model_path = scratch_path(spark, "model")
     models.fit_price_model(_purchases(spark, data_dir)).save(spark, model_path)
-    release = jobs.score_table(ParquetWarehouse(spark, data_dir), scratch_path(spark, "scored"), model_path)
-    return release["scored"].select("invoice_no", *ALL_FEATURES, "predicted_price")
+    warehouse, output = ParquetWarehouse(spark, data_dir), scratch_path(spark, "scored")
+    return jobs.score_table(warehouse, output, model_path, keep=["invoice_no"])["scored"]
 
 
 def price_error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,13 +78,12 @@ def purchase_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all eleven reports and list them as ``(report, key1, key2, value)``."""
     warehouse, output = ParquetWarehouse(spark, data_dir), scratch_path(spark, "reports")
     release = jobs.publish_reports(warehouse, output, from_age=FROM_AGE, to_age=TO_AGE)
-    listed = {}
+    cases = []
     for name, definition in REPORTS.items():
         first, second = (*definition.keys, "''")[:2]
-        listed[name] = release[name].selectExpr(
-            f"string({first}) AS key1", f"string({second}) AS key2", f"double({definition.measure}) AS value"
-        )
-    return browsing.stack(listed, "report")
+        cells = f"string({first}) AS key1, string({second}) AS key2, double({definition.measure}) AS value"
+        cases.append(f"WHEN '{name}' THEN struct({cells})")
+    return release.routed_rows().selectExpr("`table` AS report", f"inline(array(CASE `table` {' '.join(cases)} END))")
 
 
 def load_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,4 +61,4 @@ def category_mix(tables: RentalTables, centroids: Centroids) -> DataFrame:
         .groupBy("cluster", "category")
         .agg(F.sum("times_rented").alias("rentals"), F.count("*").alias("customers"))
     )
-    return with_percent(mix, "rentals", "cluster")
+    return with_percent(checkpointed(mix), "rentals", "cluster")

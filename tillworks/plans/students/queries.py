@@ -12,6 +12,7 @@ from tillworks.functions.pictures import IMAGE_SIGNATURES
 from tillworks.operators import attachments, browsing
 from tillworks.operators.ranking import with_position
 from tillworks.plans.students import jobs
+from tillworks.plans.students.replay import Replay
 from tillworks.session import run_concurrently
 from tillworks.sources.folders import DropFolder, open_folder
 from tillworks.sources.releases import Release
@@ -80,6 +81,12 @@ def apply_student_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, data_dir, jobs.apply_change_log)
 
 
+def student_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the change log: how many rows each op would add or match."""
+    replay = Replay(*ParquetWarehouse(spark, data_dir).tables("student", "student_changes"))
+    return replay.affected_rows()
+
+
 def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students after the valid inserts alone."""
     return _snapshot(spark, data_dir, jobs.insert_students)

@@ -19,6 +19,7 @@ from tillworks.operators.joins import find_hot_keys, lookup_join
 from tillworks.operators.maintenance import insert_rows
 from tillworks.operators.ranking import with_position, with_running_total
 from tillworks.plans.students.changes import FIELDS, OPS, accepted, distinct_inserts, last_edits
+from tillworks.session import small_table
 from tillworks.sources.scratch import checkpointed
 
 
@@ -55,16 +56,16 @@ class Replay:
         name = F.when(_follows("renamed_at", "change_id"), F.col("new_name")).otherwise(F.col("name"))
         return renamed.withColumn("name", name).select("id", *FIELDS)
 
-    def affected_rows(self) -> dict[str, int]:
-        """Per op, the rows that its changes added or matched, each at the moment when it took effect."""
+    def affected_rows(self) -> DataFrame:
+        """Per ``op``, the ``n_rows`` that its changes added or matched, each at the moment when it took effect."""
         everyone = _with_code_key(self._everyone)
         inserts = everyone.where("change_id IS NOT NULL").selectExpr("change_id", "'insert' AS op", "code_key")
         effective = checkpointed(self._effective_edits()).unionByName(inserts, allowMissingColumns=True)
         renames = self._log("rename").select("code_key", "change_id").distinct()
         holders = _holders_at_renames(everyone.where("change_id IS NULL"), effective, renames)
-        rows = effective.selectExpr("op", "1 AS rows").union(holders.selectExpr("'rename'", "holders"))
-        counts = dict(rows.groupBy("op").sum("rows").collect())
-        return {op: counts.get(op, 0) for op in OPS}
+        every_op = small_table(effective.sparkSession, [(op, 0) for op in OPS], "op string, n_rows bigint")
+        rows = every_op.union(effective.selectExpr("op", "1")).union(holders.selectExpr("'rename'", "holders"))
+        return rows.groupBy("op").agg(F.sum("n_rows").alias("n_rows"))
 
     def _log(self, *ops: str) -> DataFrame:
         return _with_code_key(accepted(self._changes, ops))

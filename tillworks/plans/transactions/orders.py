@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from tillworks.functions.money import net_amount, total
 from tillworks.operators.grouping import latest_by, total_by, with_keys
 from tillworks.operators.joins import lookup_join
 from tillworks.operators.ranking import top_rows
-from tillworks.sources.records import Field, Layout
+from tillworks.sources.folders import DropFolder
+from tillworks.sources.records import READERS, Field, Layout, read_delimited, read_records, with_types
 
 ORDER_LINE = Layout(
     [
@@ -27,6 +29,16 @@ ORDER_LINE = Layout(
 )
 
 
+def csv_records(folder: DropFolder) -> DataFrame:
+    """The typed records, good and rejected, of the folder's CSV files, with each file's ``modified_at``."""
+    return with_types(read_delimited(folder, ORDER_LINE), ORDER_LINE)
+
+
+def typed_records(folder: DropFolder, formats: Sequence[str] = tuple(READERS)) -> DataFrame:
+    """The typed records, good and rejected, of the folder's files, with each file's ``format``."""
+    return with_types(read_records(folder, ORDER_LINE, formats), ORDER_LINE)
+
+
 def with_net_amount(lines: DataFrame) -> DataFrame:
     """Add each line's ``net_amount`` after its discount."""
     return lines.withColumn("net_amount", net_amount())

@@ -71,6 +71,11 @@ def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(release["lines"])
 
 
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of loading all formats: each file's accepted and rejected records."""
+    return records.verdicts_by_file(orders.typed_records(_deliveries(spark, data_dir)))
+
+
 def top_products(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The products with the highest net revenue in the CSV files."""
     release = jobs.find_top_products(_deliveries(spark, data_dir), scratch_path(spark, "products"), count)

@@ -15,7 +15,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, IntegerType, IntegralType, StringType, StructField, StructType
 
 from tillworks.functions.numbers import parse_exact
 from tillworks.sources import decoders
@@ -32,7 +32,7 @@ class Field:
 
     label: str
     column: str
-    data_type: DataType
+    data_type: StringType | IntegralType | DecimalType
 
 
 @dataclass(frozen=True)
@@ -168,6 +168,15 @@ def publish_records(release: Release, name: str, records: DataFrame) -> None:
     release.route(records, destination.otherwise(name), tables)
 
 
+def verdicts_by_file(records: DataFrame) -> DataFrame:
+    """Per file with records or damage, how many records were ``accepted`` and ``rejected``, and if it is readable."""
+    return records.groupBy("file_path").agg(
+        F.count_if(F.expr("reason IS NULL AND error IS NULL")).alias("accepted"),
+        F.count("reason").alias("rejected"),
+        F.every(F.isnull("error")).alias("readable"),
+    )
+
+
 def infer_types(records: DataFrame, layout: Layout) -> DataFrame:
     """For each file and field of text records, the narrowest type that holds all of its ``n_values``.
 

@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.functions.columns import quoted
 from tillworks.session import run_concurrently
 from tillworks.sources.filesystem import FileSystem
 
@@ -50,12 +51,10 @@ class Release:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.tables[name]
-        return self.spark.read.load(
-            f"{self.path}/{table['folder']}",
-            table["format"],
-            StructType.fromJson(table["schema"]),
-            **FILE_FORMATS[table["format"]],
-        ).select(*(column["name"] for column in table["schema"]["fields"]))
+        schema, file_format = StructType.fromJson(table["schema"]), table["format"]
+        df = self.spark.read.load(f"{self.path}/{table['folder']}", file_format, schema, **FILE_FORMATS[file_format])
+        # Spark moves a partition column to the end.
+        return df if df.columns == schema.names else df.select(*map(quoted, schema.names))
 
     def write(
         self, name: str, df: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -92,6 +91,13 @@ class Release:
             schema = StructType([df.schema[column] for column in wanted]).jsonValue()
             self.tables[name] = {"folder": f"{ROUTED}/table={name}", "format": "parquet", "schema": schema}
 
+    def routed_rows(self) -> DataFrame:
+        """All tables that ``route`` filled, in one scan, with each row's ``table``."""
+        routed = (table for table in self.tables.values() if table["folder"].startswith(f"{ROUTED}/"))
+        fields = {column["name"]: column for table in routed for column in table["schema"]["fields"]}
+        schema = StructType.fromJson({"fields": fields.values()}).add("table", "string")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{ROUTED}")
+
 
 @contextmanager
 def new_release(spark: SparkSession, output: str) -> Iterator[Release]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.columns import quoted
 from tillworks.session import run_concurrently
+from tillworks.sources.releases import releases
 from tillworks.sources.schemas import TABLE_COLUMNS
 
 
@@ -57,6 +58,21 @@ class CatalogWarehouse(Warehouse):
         return self.spark.table(f"{self.namespace}.{quoted(name)}")
 
 
+@dataclass(frozen=True)
+class RevisedWarehouse(Warehouse):
+    """Another warehouse with the tables of a job's latest release in the place of its own.
+
+    With it, each day's changes can be applied to the snapshot of the day before.
+    """
+
+    original: Warehouse
+    output: str
+
+    def read(self, name: str) -> DataFrame:
+        release = next(releases(self.spark, self.output), None)
+        return release[name] if release and name in release.tables else self.original.read(name)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read and check one business table of a Parquet folder."""
     return ParquetWarehouse(spark, data_dir).table(name)

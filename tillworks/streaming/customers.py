@@ -11,7 +11,7 @@ from tillworks.operators.kmeans import Centroids
 from tillworks.plans.rentals.activity import RentalTables, features_from_tallies
 from tillworks.plans.segments.demographics import is_complete, profiles
 from tillworks.plans.students import changes
-from tillworks.sources.scratch import checkpointed, staged
+from tillworks.sources.scratch import staged
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.keyed import REMOVED
 from tillworks.streaming.outputs import StreamOutput
@@ -41,13 +41,8 @@ def track_customer_features(rentals: DataFrame, warehouse: Warehouse, output: St
         .agg(*(F.sum(name).alias(name) for name in _TALLIES))
     )
     idle = customers.withColumns(dict.fromkeys(_TALLIES, F.lit(0).cast("long")))
-    output.upsert(
-        "features",
-        tallies.select("customer_id", *features_from_tallies()),
-        ["customer_id"],
-        finish=lambda changed: _known(changed, customers, "customer_id"),
-        initial=idle.select("customer_id", *features_from_tallies()),
-    )
+    columns = ["customer_id", *features_from_tallies()]
+    output.update("features", tallies.select(*columns), "customer_id", idle.select(*columns))
 
 
 def assign_segments(scores: DataFrame, warehouse: Warehouse, output: StreamOutput, centroids: Centroids) -> None:
@@ -69,12 +64,5 @@ def track_students(log: DataFrame, warehouse: Warehouse, output: StreamOutput) -
     """
     students = warehouse.table("student").select("id", *changes.FIELDS)
     edited = changes.last_edits(log).select("id", "last_update.*", F.isnotnull("last_delete").alias(REMOVED))
-    current = edited.drop("change_id")
-    output.upsert("student", current, ["id"], lambda changed: _known(changed, students, "id"), students)
+    output.update("student", edited.drop("change_id"), "id", students)
     output.append("rejected", changes.rejected(log, ["update"]))
-
-
-def _known(changed: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The changed rows whose key is in the table."""
-    # State is committed only once a partition has been read to its end, which a join does not promise.
-    return checkpointed(changed).join(table.select(key), key, "left_semi")

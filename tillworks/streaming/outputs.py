@@ -13,8 +13,6 @@ from tillworks.session import small_table
 from tillworks.sources.filesystem import FileSystem
 from tillworks.streaming.keyed import REMOVED, KeyedTable
 
-Transformation = Callable[[DataFrame], DataFrame]
-
 
 @dataclass
 class StreamOutput:
@@ -37,24 +35,29 @@ class StreamOutput:
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
         self._start(name, writer.option("path", f"{self.folder}/{name}"))
 
-    def upsert(
-        self,
-        name: str,
-        aggregated: DataFrame,
-        keys: Sequence[str],
-        finish: Transformation = lambda changed: changed,
-        initial: DataFrame | None = None,
-    ) -> None:
-        """After each batch, upsert the groups that it changed, as ``finish`` shapes them, into a keyed table."""
-        table = self._keyed_table(name, keys, aggregated, finish, initial)
-        writer = aggregated.writeStream.outputMode("update")
-        self._start(name, writer.foreachBatch(lambda changed, _: table.upsert(finish(changed))))
-
-    def replace(self, name: str, aggregated: DataFrame, keys: Sequence[str], finish: Transformation) -> None:
-        """After each batch, replace a keyed table by what ``finish`` makes of all groups."""
-        table = self._keyed_table(name, keys, aggregated, finish, None)
-        writer = aggregated.writeStream.outputMode("complete")
-        self._start(name, writer.foreachBatch(lambda groups, _: table.replace(finish(groups))))
+    def upsert(self, name: str, aggregated: DataFrame, keys: Sequence[str]) -> None:
+        """After each batch, upsert the groups that it changed into a keyed table."""
+        table = self._keyed_table(name, keys, aggregated.drop(REMOVED).schema)
+        self._for_each_batch(name, aggregated, "update", table.upsert)
+
+    def update(self, name: str, aggregated: DataFrame, key: str, stored: DataFrame) -> None:
+        """Like ``upsert``, but into a copy of a stored table, to which no key is ever added."""
+        table = self._keyed_table(name, [key], stored)
+
+        def update_known(changed: DataFrame) -> None:
+            # State is committed only when a partition is read to its end, which a join does not promise.
+            changed.persist().count()
+            try:
+                table.upsert(changed.join(stored.select(key), key))
+            finally:
+                changed.unpersist()
+
+        self._for_each_batch(name, aggregated, "update", update_known)
+
+    def replace(self, name: str, aggregated: DataFrame, report: Callable[[DataFrame], DataFrame]) -> None:
+        """After each batch, replace a table by the report on all groups."""
+        table = self._keyed_table(name, [], report(small_table(self.spark, [], aggregated.schema)).schema)
+        self._for_each_batch(name, aggregated, "complete", lambda groups: table.replace(report(groups)))
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
@@ -77,16 +80,14 @@ class StreamOutput:
         schema = StructType.fromJson(files.read_json(self._schema_path(name)))
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
 
-    def _keyed_table(
-        self, name: str, keys: Sequence[str], aggregated: DataFrame, finish: Transformation, initial: DataFrame | None
-    ) -> KeyedTable:
+    def _keyed_table(self, name: str, keys: Sequence[str], initial: DataFrame | StructType) -> KeyedTable:
         table = KeyedTable(self.spark, f"{self.folder}/{name}")
-        if initial is None:
-            table.create(keys, finish(small_table(self.spark, [], aggregated.schema)).drop(REMOVED).schema)
-        else:
-            table.create(keys, initial)
+        table.create(keys, initial)
         return table
 
+    def _for_each_batch(self, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame], None]) -> None:
+        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch)))
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")

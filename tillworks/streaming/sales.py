@@ -10,7 +10,6 @@ from tillworks.operators.grouping import dimension_counts
 from tillworks.operators.regression import LinearModel
 from tillworks.plans.purchases.reports import DIMENSIONS, invalid_dates, report
 from tillworks.plans.transactions import orders
-from tillworks.plans.transactions.jobs import csv_records
 from tillworks.sources import records
 from tillworks.sources.folders import DropFolder
 from tillworks.streaming.keyed import REMOVED
@@ -29,22 +28,21 @@ def track_purchase_counts(purchases: DataFrame, output: StreamOutput) -> None:
 
 
 def score_purchases(purchases: DataFrame, output: StreamOutput, model_path: str) -> None:
-    """Append every purchase to ``scored``, with the ``predicted_price`` of a saved model."""
+    """Append every purchase's invoice number and price to ``scored``, beside a saved model's prediction."""
     model = LinearModel.load(output.spark, model_path)
-    output.append("scored", purchases.withColumn("predicted_price", model.prediction()))
+    output.append("scored", purchases.select("invoice_no", "price", model.prediction().alias("predicted_price")))
 
 
 def ingest_csv_files(folder: DropFolder, output: StreamOutput) -> None:
     """Append the valid order lines of each arriving CSV file to ``lines``, and the others to ``rejected``."""
-    parsed = csv_records(folder).drop("modified_at")
+    parsed = orders.csv_records(folder).drop("modified_at")
     output.append("lines", records.accepted(parsed))
     output.append("rejected", records.rejected(parsed))
 
 
 def track_top_products(lines: DataFrame, output: StreamOutput, count: int = 3) -> None:
     """Keep the best-selling ``products`` current. Returns can lower a total, so all totals are kept as state."""
-    totals = orders.product_totals(lines)
-    output.replace("products", totals, ["position"], lambda current: orders.best_products(current, count))
+    output.replace("products", orders.product_totals(lines), lambda totals: orders.best_products(totals, count))
 
 
 def track_orders_within_range(lines: DataFrame, output: StreamOutput, low: Decimal, high: Decimal) -> None:
