@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import quoted
+
 # A key is hot if it holds more than one in HOT_KEYS rows, so there are fewer than HOT_KEYS of them.
 HOT_KEYS = 200
 MIN_HOT_ROWS = 1_000
@@ -58,7 +60,7 @@ def lookup_join(
     # Equal values of different types hash differently.
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot_keys)
     # The partition id separates even exact copies, and unlike a random salt it is the same in a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))

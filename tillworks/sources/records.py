@@ -67,6 +67,7 @@ def read_delimited(folder: DropFolder, layout: Layout, ending: str = "csv", sepa
     """
     lines = folder.delimited_lines(ending, separator, layout.columns)
     boundary, width = re.escape(separator), len(layout.fields)
+    # The parser flags short and long lines alike, so count the separators outside quotes in flagged ones.
     field = rf'(?:"(?:[^"]|"")*+"?+)?+[^{boundary}]*+'
     surplus = F.col(IRREGULAR_LINE).rlike(f"^(?:{field}{boundary}){{{width}}}")
     verdict = {
@@ -114,11 +115,11 @@ READERS = {
 
 def read_records(folder: DropFolder, layout: Layout, formats: Sequence[str] = tuple(READERS)) -> DataFrame:
     """Raw records from files of several formats, with each file's ending as ``format``."""
+    if not formats or not set(formats) <= READERS.keys():
+        raise ValueError(f"formats must be some of {', '.join(READERS)}, not {list(formats)}")
     parts = (
-        READERS[ending](folder, layout).select(
-            "file_path", F.lit(ending).alias("format"), *layout.columns, *_VERDICT
-        )
-        for ending in formats
+        READERS[ending](folder, layout).select("file_path", F.lit(ending).alias("format"), *layout.columns, *_VERDICT)
+        for ending in dict.fromkeys(formats)
     )
     return reduce(DataFrame.unionByName, parts)
 

@@ -60,7 +60,7 @@ class CatalogWarehouse(Warehouse):
 
 @dataclass(frozen=True)
 class RevisedWarehouse(Warehouse):
-    """Another warehouse with the tables of a job's latest release in the place of its own.
+    """Another warehouse with the tables last published in an output folder in the place of its own.
 
     With it, each day's changes can be applied to the snapshot of the day before.
     """
@@ -69,8 +69,10 @@ class RevisedWarehouse(Warehouse):
     output: str
 
     def read(self, name: str) -> DataFrame:
-        release = next(releases(self.spark, self.output), None)
-        return release[name] if release and name in release.tables else self.original.read(name)
+        for release in releases(self.spark, self.output):
+            if name in release.tables:
+                return release[name]
+        return self.original.read(name)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
