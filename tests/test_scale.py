@@ -45,8 +45,8 @@ def largest_share(df):
 
 
 def test_only_dominant_keys_are_hot(spark, skewed):
-    assert find_hot_keys(skewed, ["key"]) == [spark.sql("SELECT xxhash64(7L)").first()[0]]
-    assert find_hot_keys(skewed, ["id"]) == find_hot_keys(skewed.limit(0), ["key"]) == []
+    assert find_hot_keys(skewed, ["key"]) == {spark.sql("SELECT xxhash64(7L)").first()[0]: pytest.approx(1 / 3, 0.01)}
+    assert find_hot_keys(skewed, ["id"]) == find_hot_keys(skewed.limit(0), ["key"]) == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

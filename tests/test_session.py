@@ -26,10 +26,8 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "analytics")
     try:
-        assert run_concurrently(spark, [spark.range(3).count, partial(context.getLocalProperty, "team")]) == [
-            3,
-            "analytics",
-        ]
+        actions = [spark.range(3).count, partial(context.getLocalProperty, "team")]
+        assert run_concurrently(spark, actions) == [3, "analytics"]
     finally:
         context.setLocalProperty("team", None)
 

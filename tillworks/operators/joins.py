@@ -7,8 +7,9 @@ join here spreads such keys itself.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +23,21 @@ MIN_HOT_ROWS = 1_000
 # The tasks' sketches are merged in this many groups, so that no task receives them all.
 SKETCH_GROUPS = 64
 
+# A hot key is cut into pieces this many times smaller than an average partition.
+PIECES_PER_PARTITION = 8
+
 _SALT = "_salt"
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the most frequent keys, from a frequent-items sketch over one scan of the keys."""
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash and the share of the rows of each hot key, from a frequent-items sketch over one scan."""
     hashed = df.select(F.xxhash64(*keys).alias("key"), (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
     sketches = hashed.groupBy("group").agg(F.count("*"), F.expr(f"approx_top_k(key, {HOT_KEYS})"))
     rows, counts = 0, Counter()
     for _, group_rows, frequent in sketches.collect():
         rows += group_rows
         counts.update(dict(frequent))
-    return sorted(key for key, count in counts.items() if count > max(rows / HOT_KEYS, MIN_HOT_ROWS))
+    return {key: count / rows for key, count in counts.items() if count > max(rows / HOT_KEYS, MIN_HOT_ROWS)}
 
 
 def lookup_join(
@@ -41,7 +45,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot_keys: Sequence[int] | None = None,
+    hot_keys: Mapping[int, float] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, spreading the hot keys of ``rows`` over many tasks.
 
@@ -56,14 +60,16 @@ def lookup_join(
     if not hot_keys:
         return rows.join(lookup, keys, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts_by_hash = ", ".join(f"{key}L, {math.ceil(share * pieces)}" for key, share in hot_keys.items())
     # Equal values of different types hash differently.
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot_keys)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    salts = F.when(key_hash.isin(*hot_keys), F.expr(f"map({salts_by_hash})")[key_hash])
     # The partition id separates even exact copies, and unlike a random salt it is the same in a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), salts)
+    every_salt = F.sequence(F.lit(0), F.zeroifnull(salts - 1))
     return (
-        rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+        rows.withColumn(_SALT, F.zeroifnull(salt))
         .join(lookup.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
         .drop(_SALT)
     )

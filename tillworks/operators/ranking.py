@@ -44,7 +44,7 @@ def with_position(
     key to make the numbers repeatable.
     """
     blocks = _sorted_blocks(df, [*within, *order])
-    if not within and not size and blocks.rdd.getNumPartitions() <= 1:
+    if not within and not size and _block_count(blocks) == 1:
         return blocks.withColumn(name, F.col(_ROW) + 1).drop(_BLOCK, _ROW)
     added = {name: F.expr(f"{_BEFORE} + {_ROW} - {_FIRST_ROW} + 1")}
     if size:
@@ -71,9 +71,11 @@ def with_running_total(
     added = {name: F.col(_BEFORE) + F.sum(amount).over(so_far)}
     if total:
         added[total] = F.col(_TOTAL)
-    # Left to hash the block numbers, the window would put several blocks into one task.
-    spread = _with_offsets(blocks, within, amount).repartitionById(max(blocks.rdd.getNumPartitions(), 1), _BLOCK)
-    return spread.withColumns(added).drop(_BLOCK, _ROW, _FIRST_ROW, _BEFORE, _TOTAL)
+    shifted = _with_offsets(blocks, within, amount)
+    if _block_count(blocks) > 1:
+        # Left to hash the block numbers, the window would put several blocks into one task.
+        shifted = shifted.repartitionById(_block_count(blocks), _BLOCK)
+    return shifted.withColumns(added).drop(_BLOCK, _ROW, _FIRST_ROW, _BEFORE, _TOTAL)
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -105,8 +107,17 @@ def _sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return checkpointed(df.orderBy(*order).withColumns(stamps))
 
 
+def _block_count(blocks: DataFrame) -> int:
+    return blocks.rdd.getNumPartitions()
+
+
 def _with_offsets(blocks: DataFrame, within: Sequence[str], amount: ColumnOrName) -> DataFrame:
     """Tell each row where its group starts in its block, and the group's amount before it and in all."""
+    if _block_count(blocks) == 1:
+        piece = Window.partitionBy(_BLOCK, *within)
+        known = {_FIRST_ROW: F.min(_ROW).over(piece), _BEFORE: F.lit(0), _TOTAL: F.sum(amount).over(piece)}
+        return blocks.withColumns(known)
+
     measured = blocks.groupBy(_BLOCK, *within).agg(F.min(_ROW).alias(_FIRST_ROW), F.sum(amount))
     pieces = measured.orderBy(_FIRST_ROW).limit(MAX_PIECES + 1).collect()
     if len(pieces) > MAX_PIECES:
