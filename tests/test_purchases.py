@@ -68,3 +68,5 @@ def test_any_table_can_be_profiled(warehouse, output):
     release = jobs.profile_table(warehouse, output, "narrow")
     assert release["columns"].count() == 8
     assert_rows(release["statistics"].select("column_name", "count", "q50"), [("quantity", 5, 2.0)])
+    warehouse.content["texts"] = warehouse.read("narrow").drop("quantity")
+    assert set(jobs.profile_table(warehouse, output, "texts").tables) == {"columns"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from tillworks.functions.dates import is_date
-from tillworks.operators.profiling import column_info, describe
+from tillworks.operators.profiling import column_info, describe, numeric_columns
 from tillworks.plans.purchases.reports import REPORTS, invalid_dates, stacked_reports, with_calendar, with_sales_amount
 from tillworks.session import run_concurrently
 from tillworks.sources.releases import Release, new_release, publish
@@ -42,6 +42,9 @@ def load_purchases(warehouse: Warehouse, output: str, table: str = "purchasehist
 
 
 def profile_table(warehouse: Warehouse, output: str, table: str = "purchasehistory") -> Release:
-    """Publish the types and fill of any table's ``columns``, and the ``statistics`` of the numeric ones."""
+    """Publish the types and fill of any table's ``columns``, and the ``statistics`` of the numeric ones if any."""
     rows = warehouse.read(table)
-    return publish(output, {"columns": column_info(rows), "statistics": describe(rows)})
+    tables = {"columns": column_info(rows)}
+    if numeric_columns(rows):
+        tables["statistics"] = describe(rows)
+    return publish(output, tables)

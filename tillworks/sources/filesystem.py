@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,7 @@ class FileSystem:
 
     def write_json(self, path: str, document: Any) -> None:
         """Create a small JSON file that appears either whole or not at all."""
-        draft = self._path(f"{path}.draft")
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._hadoop.create(draft, False)
         try:
             stream.write(json.dumps(document, indent=2).encode())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from tillworks.operators.kmeans import Centroids
 from tillworks.plans.rentals.activity import RentalTables, features_from_tallies
 from tillworks.plans.segments.demographics import is_complete, profiles
 from tillworks.plans.students import changes
+from tillworks.session import ship_with_tasks
 from tillworks.sources.scratch import staged
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.keyed import REMOVED
@@ -34,7 +38,8 @@ def track_customer_features(rentals: DataFrame, warehouse: Warehouse, output: St
     every_rental = rented.selectExpr(
         "customer_id", "1 AS rentals", "rental_rate AS rate_sum", "int(rental_rate IS NOT NULL) AS rated_rentals"
     )
-    new_films = with_keys(rented, ["film_id"]).select("customer_id", "film_id").distinct()
+    pairs = with_keys(rented, ["film_id"]).select("customer_id", "film_id")
+    new_films = pairs.mapInArrow(_thin_out_repeats, pairs.schema).distinct()
     tallies = (
         every_rental.unionByName(new_films.selectExpr("customer_id", "1 AS films"), allowMissingColumns=True)
         .groupBy("customer_id")
@@ -66,3 +71,10 @@ def track_students(log: DataFrame, warehouse: Warehouse, output: StreamOutput) -
     edited = changes.last_edits(log).select("id", "last_update.*", F.isnotnull("last_delete").alias(REMOVED))
     output.update("student", edited.drop("change_id"), "id", students)
     output.append("rejected", changes.rejected(log, ["update"]))
+
+
+@ship_with_tasks
+def _thin_out_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream, ``distinct`` has no step before its shuffle, so all copies of a row would meet in one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
