@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={scratch}",
+        # On a local disk, the default manager starts several processes for every file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tillworks-tests", "local[*]", settings)
