@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows, business_table
+from tests.support import assert_rows, business_table, settings
 from tillworks.session import small_table
 from tillworks.sources import scratch
 from tillworks.sources.releases import FILE_FORMATS, latest_release, new_release, publish
@@ -52,6 +52,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert len(set(shared.rglob("part-*")) - before) == 2
 
 
+def test_checkpoints_follow_a_folder_that_the_session_names_later(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            kept = [scratch.checkpointed(spark.range(5, numPartitions=1)) for _ in range(2)]
+    assert len(list(tmp_path.rglob("part-*"))) == len(kept)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -34,6 +34,11 @@ class FileSystem:
         """The path from the root of the file system, without scheme or host."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
+    def contains(self, folder: str, uri: str) -> bool:
+        """Whether a fully qualified path is the folder itself or lies below it."""
+        root = self._hadoop.makeQualified(self._path(folder)).toString().rstrip("/")
+        return f"{uri}/".startswith(f"{root}/")
+
     def write_json(self, path: str, document: Any) -> None:
         """Create a small JSON file that appears either whole or not at all."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,9 +35,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, with their partitions and order, in the shared folder."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+    spark = df.sparkSession
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    # Spark reads the setting only when it starts, but the session may have named another folder since.
+    if current is None or not FileSystem(spark, folder).contains(folder, current):
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
 
 
