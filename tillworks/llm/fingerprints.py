@@ -31,9 +31,9 @@ _HEX_DIGITS = 8
 class OrderMinHash:
     """Fingerprints of ``tuples`` hashes, each of ``tuple_size`` k-mers of ``k`` words or characters."""
 
-    k: int = 2
+    k: int = 3
     tuple_size: int = 2
-    tuples: int = 64
+    tuples: int = 32
     unit: str = "word"
     seed: int = 0
 
