@@ -5,17 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import credentials
+from tillworks.llm import credentials, near_duplicates, repeats
 from tillworks.llm.presets import default_codec, read_corpus_table
 from tillworks.llm.spans import span_summary
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates and the number of documents that it is directly linked to."""
+    return near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets that are certain and the weak candidates that a nearby part confirms."""
     found = credentials.find_credentials(read_corpus_table(spark, data_dir, "documents"))
     return found.select("doc_id", *span_summary(F.col("findings"), credentials.BASE_KINDS))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much goes when every repeated string of 200 bytes is removed, and a digest of the rest."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the bytes that these decode to."""
     codec = default_codec()
