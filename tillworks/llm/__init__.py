@@ -4,9 +4,9 @@ The operators take and return DataFrames. Documents have a ``doc_id`` and a ``te
 repeated, and a null text counts as empty. An operator that adds columns replaces any of the same name.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Code of this package travels with the tasks that use it, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tillworks
+
+# The library's code travels with the tasks that use it, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(tillworks)

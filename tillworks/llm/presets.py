@@ -9,10 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.byte_pairs import BytePairCodec
+from tillworks.llm.examples import labelled_texts
+from tillworks.llm.mixing import DomainClassifier, Mixture
+from tillworks.llm.personal_data import Tagger, rule_labelled, train_tagger
+from tillworks.llm.toxicity import ToxicityModel
 from tillworks.sources.warehouse import ParquetWarehouse
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The share of the tokens that each language is to have, and the most documents from which the languages are learnt.
+LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+LANGUAGE_EXAMPLES = 10_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels`` and ``embeddings``."""
@@ -29,6 +37,23 @@ def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs`` that has seen no held-out label."""
+    return ToxicityModel.fit(docs, training_labels(docs.sparkSession, data_dir, "toxic"))
+
+
+def personal_data_tagger(docs: DataFrame) -> Tagger:
+    """A tagger that has learnt from the spans which the rules find in ``docs``."""
+    return train_tagger(rule_labelled(docs.select("text")))
+
+
+def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
+    """Rates that bring ``docs`` to ``LANGUAGE_TARGETS``. Only the training sample's declared ``lang`` is relied on."""
+    examples = labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), LANGUAGE_EXAMPLES)
+    classifier = DomainClassifier.fit(examples.withColumnRenamed("label", "domain"), LANGUAGE_TARGETS)
+    return Mixture.fit(docs, classifier, LANGUAGE_TARGETS, max_rate=max_rate)
+
+
 def default_codec(folder: str | None = None) -> BytePairCodec:
     """The vocabulary of about 50,000 tokens in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return BytePairCodec.load(Path(folder or os.environ["TOKENIZER_DIR"]) / RANK_FILE)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import credentials, near_duplicates, repeats
-from tillworks.llm.presets import default_codec, read_corpus_table
+from tillworks.llm import credentials, near_duplicates, personal_data, presets, quality, repeats
+from tillworks.llm.neighbours import VectorIndex
+from tillworks.llm.presets import read_corpus_table
 from tillworks.llm.spans import span_summary
 
 
@@ -15,6 +16,14 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be toxic, and as JSON the labelled examples that say so."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    verdict = presets.toxicity_model(docs, data_dir).verdict("text")
+    scored = docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    return scored.select(*_prediction(), F.to_json("evidence").alias("evidence"))
+
+
 def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets that are certain and the weak candidates that a nearby part confirms."""
     found = credentials.find_credentials(read_corpus_table(spark, data_dir, "documents"))
@@ -32,9 +41,37 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the email and IP addresses and the card and phone numbers that rules or the tagger find."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tagger = presets.personal_data_tagger(docs)
+    return personal_data.with_personal_data(docs, tagger).select("doc_id", *span_summary(F.col("spans"), tagger.kinds))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of each embedding whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    found = VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+    return found.withColumnRenamed("distance", "score")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its posterior for each language, and the rate and copies that bring the corpus to the targets."""
+    plan = presets.language_mixture(read_corpus_table(spark, data_dir, "documents"), max_rate=4).plan()
+    shares = (F.zeroifnull(F.col("posteriors")[name]).alias(f"p_{name}") for name in presets.LANGUAGE_TARGETS)
+    return plan.select("doc_id", "n_tokens", *shares, "rate", "copies")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be good, in all and by its content and its metadata alone."""
+    measured = quality.measure_documents(read_corpus_table(spark, data_dir, "documents"))
+    model = quality.QualityModel.fit(measured, presets.training_labels(spark, data_dir, "quality"))
+    return model.score(measured).select(*_prediction(), "content_score", "metadata_score")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the bytes that these decode to."""
-    codec = default_codec()
+    codec = presets.default_codec()
     encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
@@ -42,3 +79,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def _prediction() -> list[Column]:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return [F.col("doc_id"), presets.is_held_out().alias("held_out"), F.col("score"), predicted.alias("predicted")]
