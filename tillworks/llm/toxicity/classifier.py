@@ -49,7 +49,7 @@ class ToxicityModel:
         k: int = 15,
         max_examples: int = 20_000,
         max_terms: int = 2_000,
-        min_ratio: float = 4.0,
+        min_ratio: float = 10.0,
     ) -> ToxicityModel:
         """Learn from ``labels``, a table of ``doc_id`` and a ``label`` of 0 or 1.
 
