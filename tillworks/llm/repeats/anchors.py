@@ -22,14 +22,16 @@ def anchored_stretches(texts: pa.Array, window: int, slack: int) -> pa.Array:
 
     A window's anchor is the least hash among its substrings that are ``slack`` bytes shorter than itself, so equal
     windows have equal anchors. A stretch is given by its ``anchor`` and the ``start`` of its first window. It ends
-    where the next one starts, after at most ``slack + 1`` windows.
+    where the next one starts, after at most ``2 * slack + 1`` windows. If a window repeats, even within its own
+    stretch, its anchor has more than one stretch.
     """
     anchors, starts, counts = [], [], []
     for text in texts.to_pylist():
         counts.append(0)
         for offset in range(0, len(text) - window + 1, WINDOWS_AT_ONCE):
-            least = _least_hashes(text[offset : offset + WINDOWS_AT_ONCE + window - 1], window - slack, slack + 1)
-            found = _run_starts(least, slack + 1)
+            hashes = _hashes(text[offset : offset + WINDOWS_AT_ONCE + window - 1], window - slack)
+            least = _folded(hashes, 1, slack + 1, np.minimum)
+            found = _stretch_starts(hashes, least, slack)
             anchors.append(least[found].view(np.int64))
             starts.append(found + offset)
             counts[-1] += len(found)
@@ -37,11 +39,10 @@ def anchored_stretches(texts: pa.Array, window: int, slack: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays(columns, ["anchor", "start"]))
 
 
-def _least_hashes(data: bytes, length: int, among: int) -> np.ndarray:
+def _hashes(data: bytes, length: int) -> np.ndarray:
     words = eight_bytes_at(data) * _SPREAD
     words ^= words >> np.uint64(32)
-    hashes = _folded(words, 8, length, lambda first, second: first * _SPREAD ^ second)
-    return _folded(hashes, 1, among, np.minimum)
+    return _folded(words, 8, length, lambda first, second: first * _SPREAD ^ second)
 
 
 def _folded(values: np.ndarray, covered: int, width: int, combine: Callable) -> np.ndarray:
@@ -52,10 +53,13 @@ def _folded(values: np.ndarray, covered: int, width: int, combine: Callable) ->
     return values
 
 
-def _run_starts(values: np.ndarray, longest: int) -> np.ndarray:
-    borders = np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
-    starts, stops = borders[:-1], borders[1:]
-    # Only periodic text keeps its least hash for longer, and there each new run counts as another occurrence.
-    if (stops - starts).max() > longest:
-        return np.concatenate([np.arange(start, stop, longest) for start, stop in zip(starts, stops, strict=True)])
-    return starts
+def _stretch_starts(hashes: np.ndarray, least: np.ndarray, slack: int) -> np.ndarray:
+    changes = least[1:] != least[:-1]
+    starts = np.append(0, np.flatnonzero(changes) + 1)
+    # In periodic text the least hash leaves the window and an equal one takes over. Cutting at the first such
+    # handover in every ``slack + 1`` windows shows that the anchor recurs, without a stretch for every period.
+    handovers = np.flatnonzero((hashes[: len(changes)] == least[1:]) & ~changes) + 1
+    if not len(handovers):
+        return starts
+    cells = np.searchsorted(starts, handovers) + handovers // (slack + 1)
+    return np.union1d(starts, handovers[np.diff(cells, prepend=-1) > 0])
