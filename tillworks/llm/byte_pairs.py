@@ -116,11 +116,19 @@ class BytePairCodec:
         """The bytes that each list of ids stands for. A null list is empty; an unknown id is an error."""
 
         def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                yield pa.array([self._concatenated(ids.values) if ids.is_valid else b"" for ids in lists], pa.binary())
+            return map(self._decode_lists, batches)
 
         return F.arrow_udf(apply, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``ids`` and of the bytes ``decoded`` from them, with one Python worker for both."""
+
+        def apply(texts: pa.Array) -> pa.Array:
+            ids = self._encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self._decode_lists(ids)], ["ids", "decoded"])
+
+        return map_texts(apply, text, "struct<ids: array<int>, decoded: binary>")
+
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         pieces_of = partial(regex.compile(self.pattern).findall, concurrent=False)
         packed = [b"".join(map(self._packed_ids, pieces_of(text))) for text in texts.to_pylist()]
@@ -140,6 +148,9 @@ class BytePairCodec:
 
         return packed_ids
 
+    def _decode_lists(self, lists: pa.Array) -> pa.Array:
+        return pa.array([self._concatenated(ids.values) if ids.is_valid else b"" for ids in lists], pa.binary())
+
     def _concatenated(self, ids: pa.Array) -> bytes:
         if len(ids) > LEAF_TOKENS:
             middle = len(ids) // 2
