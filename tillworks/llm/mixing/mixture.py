@@ -11,7 +11,6 @@ one aggregation that returns a number per domain; the rates never leave the clus
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +25,9 @@ HEADROOM = 0.9
 
 STEPS_PER_CHECKPOINT = 8
 
+# Fitting gives up on the targets after this many steps in a row that hardly move the totals.
+IDLE_STEPS = 3
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -50,7 +52,7 @@ class Mixture:
         """Share out ``budget`` tokens among the classifier's domains in proportion to their ``targets``, 0 by default.
 
         The default budget is the size of the corpus, or less if a domain is too scarce for that. Fitting stops once
-        every total is within the relative ``tolerance``, or the misses no longer shrink because the targets cannot be
+        every total is within the relative ``tolerance``, or the totals no longer move because the targets cannot be
         met; ``expected_tokens`` then shows the closest mixture. If no domain has a target, all rates stay 1.
         """
         if min(targets.values(), default=0) < 0 or max_rate <= 0 or (budget or 0) < 0:
@@ -96,10 +98,13 @@ def _descend(
     def loss(totals: Sequence[float]) -> float:
         return sum(miss**2 * tokens for miss, tokens in zip(misses(totals), supply, strict=True))
 
+    def close(totals: Sequence[float], goals: Sequence[float], within: float) -> bool:
+        return all(abs(total - goal) <= within * (goal or sum(goals)) for total, goal in zip(totals, goals, strict=True))
+
     start = min(sum(wanted) / sum(supply), max_rate)
     members = members.withColumns({"rate": F.lit(float(start)), "previous": F.lit(float(start))})
     totals = earlier = [start * tokens for tokens in supply]
-    streak = 0
+    streak = idle = 0
     for step in range(1, max_steps + 1):
         momentum = streak / (streak + 3)
         # Totals are linear in the rates, so those at the point ahead need no pass of their own.
@@ -112,11 +117,10 @@ def _descend(
             members = settled(members, "rates")
 
         earlier, totals = totals, _expected_tokens(members, len(supply))
-        met = all(abs(total - goal) <= tolerance * (goal or sum(wanted)) for total, goal in zip(totals, wanted, strict=True))
-        stalled = math.isclose(loss(totals), loss(earlier), rel_tol=tolerance / 10)
-        if met or (stalled and not streak):
+        idle = idle + 1 if close(totals, earlier, tolerance / 10) else 0
+        if close(totals, wanted, tolerance) or idle == IDLE_STEPS:
             break
-        streak = 0 if stalled or loss(totals) > loss(earlier) else streak + 1
+        streak = 0 if loss(totals) > loss(earlier) else streak + 1
     return members, totals
 
 

@@ -17,7 +17,7 @@ from tillworks.llm.personal_data.tagger import Tagger
 
 # The network trains on sequences of this many characters, cut from snippets that reach as far to either side.
 SEQUENCE_LENGTH = 64
-SEQUENCES = 8192
+SEQUENCES = 16_384
 
 _SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()}))
@@ -37,7 +37,7 @@ def train_tagger(
     kinds: Sequence[str] = KINDS,
     snippets_per_kind: int = 1000,
     width: int = 8,
-    steps: int = 400,
+    steps: int = 600,
     seed: int = 0,
 ) -> Tagger:
     """Train on a table of ``text`` and ``spans``, an array of ``kind``, ``start`` and ``end``.
@@ -50,7 +50,8 @@ def train_tagger(
     generator, random = np.random.default_rng(seed), Random(seed)
     network = Network.untrained(len(kinds), width, generator)
     if any(snippet.kind for snippet in snippets):
-        pools = [pool for kind in ("", *kinds) if (pool := [snippet for snippet in snippets if snippet.kind == kind])]
+        # Plain text is drawn twice as often as any one kind, since it is what the tagger will mostly read.
+        pools = [pool for kind in ("", "", *kinds) if (pool := [snippet for snippet in snippets if snippet.kind == kind])]
         sequences = [_sequence(random.choice(random.choice(pools)), kinds, random) for _ in range(SEQUENCES)]
         train(network, *np.stack(sequences, axis=2), steps, generator)
     return Tagger(network, tuple(kinds))
@@ -143,5 +144,5 @@ def _sequence(snippet: Row, kinds: Sequence[str], random: Random) -> np.ndarray:
     edge = np.tile([[BEYOND], [0]], SEQUENCE_LENGTH)
     # The span that the snippet was cut for begins in the first half of the sequence.
     focus = SEQUENCE_LENGTH if snippet.offset else min(len(pieces[0][1]), SEQUENCE_LENGTH)
-    start = SEQUENCE_LENGTH + min(focus, len(text)) - random.randrange(2, SEQUENCE_LENGTH // 2)
+    start = SEQUENCE_LENGTH + min(focus, len(text)) - random.randrange(2, SEQUENCE_LENGTH // 2 if snippet.kind else SEQUENCE_LENGTH)
     return np.hstack([edge, [character_codes(text), tags], edge])[:, start : start + SEQUENCE_LENGTH].astype(np.uint8)
