@@ -8,36 +8,47 @@ join here spreads such keys itself.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import quoted
+from tillworks.session import shuffle_partitions
 
-# A key is hot if it holds more than one in HOT_KEYS rows, so there are fewer than HOT_KEYS of them.
-HOT_KEYS = 200
+# A key with fewer rows than this slows down no task, however small the partitions are.
 MIN_HOT_ROWS = 1_000
 
 # The tasks' sketches are merged in this many groups, so that no task receives them all.
 SKETCH_GROUPS = 64
 
-# A hot key is cut into pieces this many times smaller than an average partition.
+# A sketch tracks this many keys per partition, within what Spark allows. Its error is then a fraction of a partition.
+TRACKED_PER_PARTITION = 16
+MIN_TRACKED, MAX_TRACKED = 2_000, 1_000_000
+
+# A hot key is cut into pieces at least this many times smaller than an average partition.
 PIECES_PER_PARTITION = 8
 
 _SALT = "_salt"
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hash and the share of the rows of each hot key, from a frequent-items sketch over one scan."""
+    """The hash and the share of the rows of each key that would alone fill an average shuffle partition.
+
+    There are fewer such keys than partitions. A frequent-items sketch finds them in one scan.
+    """
+    partitions = shuffle_partitions(df.sparkSession)
+    tracked = min(max(TRACKED_PER_PARTITION * partitions, MIN_TRACKED), MAX_TRACKED)
+    frequent = f"approx_top_k(key, {min(4 * partitions, tracked)}, {tracked})"
     hashed = df.select(F.xxhash64(*keys).alias("key"), (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
-    sketches = hashed.groupBy("group").agg(F.count("*"), F.expr(f"approx_top_k(key, {HOT_KEYS})"))
-    rows, counts = 0, Counter()
-    for _, group_rows, frequent in sketches.collect():
-        rows += group_rows
-        counts.update(dict(frequent))
-    return {key: count / rows for key, count in counts.items() if count > max(rows / HOT_KEYS, MIN_HOT_ROWS)}
+    # No hash is null, so that item can carry the number of all rows.
+    entries = F.expr(f"array_append({frequent}, named_struct('item', bigint(NULL), 'count', count(*)))")
+    sketches = hashed.groupBy("group").agg(entries.alias("entries")).select(F.inline("entries"))
+    merged = sketches.groupBy("item").agg(F.sum("count").alias("count"))
+    counts = dict(merged.orderBy(F.desc("count"), "item").limit(partitions + 1).collect())
+    rows = counts.pop(None, 0)
+    return {key: count / rows for key, count in counts.items() if count > max(rows / partitions, MIN_HOT_ROWS)}
 
 
 def lookup_join(
@@ -60,11 +71,7 @@ def lookup_join(
     if not hot_keys:
         return rows.join(lookup, keys, how)
 
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts_by_hash = ", ".join(f"{key}L, {math.ceil(share * pieces)}" for key, share in hot_keys.items())
-    # Equal values of different types hash differently.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(key_hash.isin(*hot_keys), F.expr(f"map({salts_by_hash})")[key_hash])
+    salts = _salt_count(rows, keys, hot_keys)
     # The partition id separates even exact copies, and unlike a random salt it is the same in a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), salts)
     every_salt = F.sequence(F.lit(0), F.zeroifnull(salts - 1))
@@ -73,3 +80,15 @@ def lookup_join(
         .join(lookup.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
         .drop(_SALT)
     )
+
+
+def _salt_count(rows: DataFrame, keys: Sequence[str], hot_keys: Mapping[int, float]) -> Column:
+    """The number of salts of a hot key, else null. It is a power of two, so a few set lookups serve all keys."""
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hashes_by_count = defaultdict(list)
+    for key_hash, share in hot_keys.items():
+        hashes_by_count[1 << (math.ceil(share * pieces) - 1).bit_length()].append(f"{key_hash}L")
+    # Equal values of different types hash differently.
+    typed = ", ".join(f"try_cast({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    cases = (f"WHEN xxhash64({typed}) IN ({', '.join(found)}) THEN {count}" for count, found in hashes_by_count.items())
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -2,8 +2,8 @@
 
 A window needs all rows of its partition in one task, which fails for a global order and for a few
 large groups. Here the rows are range-sorted into blocks of even size instead. Each block is numbered
-by itself and shifted by the size of the blocks before it. Only those sizes are collected: one row per
-block, plus one per group.
+by itself and shifted by the size of the blocks before it. Only a block's first and last group can
+reach into another block, so one row per block is collected, however many groups there are.
 """
 
 from __future__ import annotations
@@ -13,15 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import ColumnOrName
 from tillworks.session import small_table
 from tillworks.sources.scratch import checkpointed
 
-# Beyond this many pieces of groups, the groups are small and a plain window suits them better.
-MAX_PIECES = 1_000_000
-
 # Spark trims each task's rows to a per-group limit before the shuffle only up to this limit.
 MAX_GROUP_LIMIT = 1_000
 
@@ -38,7 +34,7 @@ def with_position(
     within: Sequence[str] = (),
     size: str | None = None,
 ) -> DataFrame:
-    """Number the rows from 1 in the given order, starting anew in each of a few ``within`` groups.
+    """Number the rows from 1 in the given order, starting anew in each ``within`` group.
 
     ``size`` names an extra column for the number of rows in the row's group. End the order in a unique
     key to make the numbers repeatable.
@@ -63,7 +59,7 @@ def with_running_total(
 ) -> DataFrame:
     """Add up a non-null integer ``amount`` in the given order, up to and including each row.
 
-    The sum starts anew in each of a few ``within`` groups. ``total`` names an extra column for the sum
+    The sum starts anew in each ``within`` group. ``total`` names an extra column for the sum
     of the whole group.
     """
     blocks = _sorted_blocks(df, [*within, *order])
@@ -113,26 +109,33 @@ def _block_count(blocks: DataFrame) -> int:
 
 def _with_offsets(blocks: DataFrame, within: Sequence[str], amount: ColumnOrName) -> DataFrame:
     """Tell each row where its group starts in its block, and the group's amount before it and in all."""
+    piece = Window.partitionBy(_BLOCK, *within)
+    in_one_block = {_FIRST_ROW: F.min(_ROW).over(piece), _BEFORE: F.lit(0), _TOTAL: F.sum(amount).over(piece)}
     if _block_count(blocks) == 1:
-        piece = Window.partitionBy(_BLOCK, *within)
-        known = {_FIRST_ROW: F.min(_ROW).over(piece), _BEFORE: F.lit(0), _TOTAL: F.sum(amount).over(piece)}
-        return blocks.withColumns(known)
+        return blocks.withColumns(in_one_block)
+
+    borders, has_inner_groups = _border_pieces(blocks, within, amount)
+    in_piece = (F.col(_BLOCK) == F.col("_border_block")) & F.col(_ROW).between(F.col(_FIRST_ROW), F.col("_last_row"))
+    at_borders = blocks.join(F.broadcast(borders), in_piece).drop("_border_block", "_last_row")
+    if not has_inner_groups:
+        return at_borders
+    return at_borders.unionByName(blocks.join(F.broadcast(borders), in_piece, "left_anti").withColumns(in_one_block))
+
 
-    measured = blocks.groupBy(_BLOCK, *within).agg(F.min(_ROW).alias(_FIRST_ROW), F.sum(amount))
-    pieces = measured.orderBy(_FIRST_ROW).limit(MAX_PIECES + 1).collect()
-    if len(pieces) > MAX_PIECES:
-        raise ValueError(f"too many groups of {list(within)}; use a window partitioned by them")
+def _border_pieces(blocks: DataFrame, within: Sequence[str], amount: ColumnOrName) -> tuple[DataFrame, bool]:
+    """The rows and offsets of each block's first and last group, and whether any block has groups between them."""
+    measures = [F.min(_ROW).alias(_FIRST_ROW), F.max(_ROW).alias("_last_row"), F.sum(amount).alias(_TOTAL)]
+    # As JSON, any value can be compared outside Spark, NaN and nested ones included.
+    piece = F.struct(_FIRST_ROW, "_last_row", _TOTAL, F.to_json(F.struct(F.lit(0), *within)))
+    pieces = blocks.groupBy(_BLOCK, *within).agg(*measures)
+    by_block = sorted(pieces.groupBy(_BLOCK).agg(F.min(piece), F.max(piece), F.count("*")).collect())
 
-    totals: Counter[tuple] = Counter()
+    totals: Counter[str] = Counter()
     starts = []
-    for block, *group, first_row, piece_amount in pieces:
-        starts.append((block, tuple(group), first_row, totals[tuple(group)]))
-        totals[tuple(group)] += piece_amount
-    offsets = small_table(
-        blocks.sparkSession,
-        [(block, *group, first_row, before, totals[group]) for block, group, first_row, before in starts],
-        StructType(measured.schema.fields[:-1]).add(_BEFORE, "long").add(_TOTAL, "long"),
-    )
-    keys = [_BLOCK, *within]
-    joined = blocks.join(F.broadcast(offsets), [blocks[key].eqNullSafe(offsets[key]) for key in keys])
-    return joined.drop(*(offsets[key] for key in keys))
+    for block, first, last, _ in by_block:
+        for first_row, last_row, piece_amount, group in dict.fromkeys([first, last]):
+            starts.append((group, block, first_row, last_row, totals[group]))
+            totals[group] += piece_amount
+    schema = f"_border_block int, {_FIRST_ROW} long, _last_row long, {_BEFORE} long, {_TOTAL} long"
+    borders = small_table(blocks.sparkSession, [(*start, totals[group]) for group, *start in starts], schema)
+    return borders, any(count > 2 for *_, count in by_block)
