@@ -112,7 +112,8 @@ def test_segment_assignment(stream_through, warehouse):
 def test_student_changes(stream_through, warehouse):
     result = stream_through("student_changes", customers.track_students, warehouse=warehouse)
     students, log = warehouse.tables("student", "student_changes")
-    assert_rows(result.read("student"), changes.apply_deletes(changes.apply_updates(students, log).table, log).table)
+    updated = changes.apply_updates(students, changes.accepted(log)).table
+    assert_rows(result.read("student"), changes.apply_deletes(updated, changes.accepted(log)).table)
     assert_rows(result.read("rejected"), changes.rejected(log, ["update"]).drop("changed_at"))
 
 

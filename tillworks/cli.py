@@ -39,6 +39,7 @@ BATCH_JOBS = (
     transactions.extract_xml_elements,
     transactions.load_workbooks,
     transactions.load_order_files,
+    transactions.load_export,
     transactions.find_top_products,
     transactions.find_orders_within_range,
     transactions.merge_order_files,
@@ -103,11 +104,13 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        parameters = list(inspect.signature(job).parameters.values())
+        parameters = [found for name, found in inspect.signature(job).parameters.items() if name != "spark"]
         if job in STREAMING_JOBS:
             command.add_argument("--arrivals", required=True, help="the folder to watch")
             command.add_argument("--interval", help='such as "1 minute"; without it, end when caught up')
             parameters = parameters[1:]
+        else:
+            command.add_argument("--views-in", help="a catalog namespace in which views name the current tables")
         for parameter in parameters:
             required = parameter.default is parameter.empty
             command.add_argument(
@@ -138,7 +141,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if job in STREAMING_JOBS:
         _run_stream(spark, job, **values)
     else:
-        release = job(**values)
+        namespace = values.pop("views_in")
+        release = job(**values, **({"spark": spark} if "spark" in inspect.signature(job).parameters else {}))
+        if namespace:
+            release.create_views(namespace)
         print(json.dumps({"release": release.path, "tables": sorted(release.tables), "report": release.report}))
 
 

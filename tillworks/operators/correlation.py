@@ -33,6 +33,8 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     gap = "mean_{0} - sum(n * mean_{0}) OVER (PARTITION BY cell) / sum(n) OVER (PARTITION BY cell) AS gap_{0}"
     spread = "sqrt(sum(squares_{0} + n * gap_{0} * gap_{0}))"
     pearson = f"try_divide(sum(products + n * gap_a * gap_b), {spread.format('a')} * {spread.format('b')})"
+    # Rounding can push the quotient a last digit beyond 1, or leave a column's own just short of it.
+    pearson = f"if(cell % {len(columns) + 1} = 0, 1, if(abs({pearson}) > 1, sign({pearson}), {pearson}))"
     # Comparing the extremes finds a constant column exactly; its computed spread may be tiny, not 0.
     both_vary = F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b)")
     measured = (

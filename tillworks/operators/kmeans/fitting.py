@@ -3,31 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillworks.operators.kmeans.kernels import COST, MOVED, WEIGHT, cluster_means
+from tillworks.operators.kmeans.kernels import COST, WEIGHT, cluster_means
 from tillworks.operators.kmeans.model import Centroids, Clustering
 from tillworks.operators.kmeans.points import Points, cached_points
 from tillworks.operators.kmeans.seeding import draw_candidates
 
 MAX_ITERATIONS = 500
 
+# Starts are compared once no centroid's squared step exceeds this share of its cluster's variance.
+START_TOLERANCE = 1e-4
+
+# Steps that keep their direction are stretched by this factor. Below 2, every step still lowers the cost.
+STRETCH = 1.9
+
 
 def fit_kmeans(
     df: DataFrame,
     wanted: Sequence[tuple[Sequence[str], int]],
     seed: int = 42,
     starts: int = 10,
-    tolerance: float = 0.005,
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Clustering]:
     """One clustering of the unscaled rows for each ``(features, k)``, numbered by ascending mean.
 
-    The best of ``starts`` k-means++ starts is refined until at most ``tolerance`` of the rows lie nearer
-    to another cluster's mean than to their own. Rows that lack any of the features are left out. There
-    are fewer than k clusters only if there are fewer distinct points.
+    Each of ``starts`` k-means++ starts is refined on all rows, and the cheapest goes on until no row changes
+    cluster. Rows that lack any of the features are left out. There are fewer than k clusters only if there
+    are fewer distinct points.
     """
     if starts < 1 or any(k < 1 for _, k in wanted):
         raise ValueError("k and the number of starts must be at least 1")
@@ -36,46 +42,58 @@ def fit_kmeans(
         drawn = draw_candidates(points, feature_sets, max(k for _, k in wanted))
         candidates = dict(zip(feature_sets, drawn, strict=True))
         seeds = [
-            Centroids(features, candidates[tuple(features)].best_start(k, starts, seed))
+            [Centroids(features, places) for places in candidates[tuple(features)].starts(k, starts, seed)]
             for features, k in wanted
         ]
-        fits = _iterate(points, seeds, tolerance, max_iterations, refill=True)
+        rivals = iter(_iterate(points, list(chain(*seeds)), START_TOLERANCE, max_iterations, free=True))
+        best = [min(islice(rivals, len(tried)), key=lambda fit: fit.inertia) for tried in seeds]
+        onward = [Centroids(fit.centroids.features, fit.means) for fit in best]
+        fits = _iterate(points, onward, 0.0, max_iterations, free=True)
     return [fit.renumbered() for fit in fits]
 
 
 def refine_centroids(df: DataFrame, start: Centroids, max_iterations: int = MAX_ITERATIONS) -> Clustering:
     """Move given centroids until no row changes cluster. They keep their numbers; one without rows stays."""
     with cached_points(df, start.features) as points:
-        return _iterate(points, [start], 0.0, max_iterations, refill=False)[0]
+        return _iterate(points, [start], 0.0, max_iterations, free=False)[0]
 
 
 def _iterate(
-    points: Points, seeds: Sequence[Centroids], tolerance: float, max_iterations: int, refill: bool
+    points: Points, seeds: Sequence[Centroids], tolerance: float, max_iterations: int, free: bool
 ) -> list[Clustering]:
-    """Advance all unfinished clusterings in each pass; ``refill`` moves empty clusters to far points."""
+    """Advance all unfinished clusterings in each pass.
+
+    ``free`` ones need not keep to Lloyd's own course: their empty clusters move to far points, and steps are stretched.
+    """
     if max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
     fits: dict[int, Clustering] = {}
-    steps = {run: (seed.features, np.array(seed.places, float), None) for run, seed in enumerate(seeds)}
+    steps = {run: (seed.features, np.array(seed.places, float)) for run, seed in enumerate(seeds)}
+    moves = dict.fromkeys(steps, 0.0)
     for _ in range(max_iterations):
         measured = dict(zip(steps, points.cluster_totals(list(steps.values())), strict=True))
         for run, totals in measured.items():
-            features, places, previous = steps.pop(run)
-            # The points that moved are those that the previous fit had nearer to another cluster's mean.
-            if previous is not None and totals[:, MOVED].sum() <= tolerance * totals[:, WEIGHT].sum():
-                continue
+            features, places = steps.pop(run)
             fit = fits[run] = _clustering(features, places, totals)
-            filled = fit.means[fit.sizes > 0]
-            if refill and len(filled) < len(places):
+            filled, move = fit.means[fit.sizes > 0], fit.means - places
+            if free and len(filled) < len(places):
                 (spare,) = points.sample_far([(features, filled)], len(places) - len(filled))
-                steps[run] = (features, np.concatenate([filled, spare]), None)
-            else:
-                steps[run] = (features, fit.means, places)
+                steps[run], move = (features, np.concatenate([filled, spare])), 0.0
+            elif not _at_rest(fit, places, tolerance):
+                stretched = free and np.sum(move * moves[run]) > 0
+                steps[run] = (features, places + STRETCH * move if stretched else fit.means)
+            moves[run] = move
         if not steps:
             break
     return [fits[run] for run in range(len(seeds))]
 
 
+def _at_rest(fit: Clustering, places: np.ndarray, tolerance: float) -> bool:
+    """Whether every mean lies on its centroid, up to the tolerance or to the rounding of a distributed sum."""
+    steps, rounding = np.square(fit.means - places).sum(axis=1), 1e-28 * np.square(places).sum(axis=1)
+    return bool(np.all((steps - rounding) * fit.sizes <= (tolerance + 1e-28) * fit.inertias))
+
+
 def _clustering(features: Sequence[str], places: np.ndarray, totals: np.ndarray) -> Clustering:
     sizes, costs = totals[:, WEIGHT], totals[:, COST]
     means = cluster_means(places, totals)

@@ -16,35 +16,38 @@ TOTALS_SCHEMA = "run bigint, cluster bigint, totals array<double>"
 SAMPLE_SCHEMA = "run bigint, priority double, place array<double>"
 
 # The layout of a cluster's totals; the weighted sum of each feature follows from SUMS on.
-WEIGHT, MOVED, COST, SUMS = range(4)
+WEIGHT, COST, SUMS = range(3)
 
-# The features of a clustering, its centroids, and those of the pass before if there was one.
-Step = tuple[Sequence[str], np.ndarray, np.ndarray | None]
+# The features of a clustering, and its centroids.
+Step = tuple[Sequence[str], np.ndarray]
 
 
 def nearest(coordinates: Sequence[np.ndarray], centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centroid, ties to the lowest number, and its squared distance to it."""
-    labels = np.zeros(len(coordinates[0]), np.intp)
-    distances = np.full(len(labels), np.inf)
+    labels = np.zeros(len(coordinates[0]), np.int32)
+    distances, squared, gap = np.full(len(labels), np.inf), np.empty(len(labels)), np.empty(len(labels))
     for cluster, place in enumerate(centroids):
-        squared = sum(np.square(values - at) for values, at in zip(coordinates, place, strict=True))
-        np.putmask(labels, squared < distances, cluster)
+        np.square(np.subtract(coordinates[0], place[0], out=gap), out=squared)
+        for values, at in zip(coordinates[1:], place[1:], strict=True):
+            squared += np.square(np.subtract(values, at, out=gap), out=gap)
+        # Numbers only grow, so a maximum relabels the nearer points without a branch per point.
+        np.maximum(labels, (squared < distances) * np.int32(cluster), out=labels)
         np.minimum(distances, squared, out=distances)
-    return labels, distances
+    return labels.astype(np.intp), distances
 
 
 @ship_with_tasks
 def cluster_totals(steps: Sequence[Step], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Assign the points in every clustering, and emit one row of totals per cluster that got any."""
-    totals = [np.zeros((len(centroids), SUMS + len(features))) for features, centroids, _ in steps]
+    totals = [np.zeros((len(centroids), SUMS + len(features))) for features, centroids in steps]
     for batch in batches:
-        weights = batch["weight"].to_numpy()
-        for (features, centroids, previous), total in zip(steps, totals, strict=True):
-            coordinates = [batch[name].to_numpy() for name in features]
-            labels, distances = nearest(coordinates, centroids)
-            moved = 1 if previous is None else labels != nearest(coordinates, previous)[0]
-            for slot, measure in enumerate([1, moved, distances, *coordinates]):
-                total[:, slot] += np.bincount(labels, weights * measure, len(centroids))
+        columns = {name: batch[name].to_numpy() for name in batch.schema.names}
+        weights = columns.pop("weight")
+        weighted = {name: weights * values for name, values in columns.items()}
+        for (features, centroids), total in zip(steps, totals, strict=True):
+            labels, distances = nearest([columns[name] for name in features], centroids)
+            for slot, measure in enumerate([weights, weights * distances, *(weighted[name] for name in features)]):
+                total[:, slot] += np.bincount(labels, measure, len(centroids))
     rows = [
         {"run": run, "cluster": cluster, "totals": row}
         for run, total in enumerate(totals)

@@ -60,10 +60,10 @@ class Clustering:
         return Clustering(centroids, self.means[order], self.sizes[order], self.inertias[order])
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        """One row per ``cluster`` with the mean of each feature, its ``size`` and its ``inertia``."""
+        """One row per ``cluster`` with the centroid that labelled its members, its ``size`` and its ``inertia``."""
         rows = [
-            (cluster, *mean.tolist(), int(self.sizes[cluster]), float(self.inertias[cluster]))
-            for cluster, mean in enumerate(self.means)
+            (cluster, *place, int(self.sizes[cluster]), float(self.inertias[cluster]))
+            for cluster, place in enumerate(self.centroids.places)
         ]
         features = ", ".join(f"{quoted(name)} double" for name in self.centroids.features)
         return small_table(spark, rows, f"cluster int, {features}, size bigint, inertia double")

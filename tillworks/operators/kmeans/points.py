@@ -33,8 +33,8 @@ class Points:
 
     def cluster_totals(self, steps: Sequence[kernels.Step]) -> list[np.ndarray]:
         """For each step, an array with a row of totals per cluster."""
-        steps = [(self._named(features), now, before) for features, now, before in steps]
-        totals = [np.zeros((len(now), kernels.SUMS + len(axes))) for axes, now, _ in steps]
+        steps = [(self._named(features), places) for features, places in steps]
+        totals = [np.zeros((len(places), kernels.SUMS + len(axes))) for axes, places in steps]
         partials = self._weighted.mapInArrow(partial(kernels.cluster_totals, steps), kernels.TOTALS_SCHEMA)
         if self._many_tasks:
             sums = (F.sum(F.get("totals", slot)) for slot in range(kernels.SUMS + len(self._axes)))

@@ -1,7 +1,7 @@
 """Starting centroids by k-means|| (Bahmani et al., "Scalable K-Means++", 2012).
 
 A few passes oversample candidate centroids and weigh each by the points nearest to it. Their number
-does not depend on the size of the data, so many k-means++ starts can be tried on them at no cost to
+does not depend on the size of the data, so many k-means++ starts can be drawn from them at no cost to
 the cluster.
 """
 
@@ -22,24 +22,22 @@ CANDIDATE_ITERATIONS = 50
 
 @dataclass(frozen=True)
 class Candidates:
-    """Weighted places that stand in for all points while starts are compared."""
+    """Weighted places that stand in for all points while starts are drawn."""
 
     places: np.ndarray
     weights: np.ndarray
 
-    def best_start(self, k: int, starts: int, seed: int) -> np.ndarray:
-        """The cheapest of several k-means++ solutions for the candidates."""
+    def starts(self, k: int, count: int, seed: int) -> list[np.ndarray]:
+        """Several k-means++ starts. Equal ones would take the same course, and are returned once."""
         if len(self.places) <= k:
-            return self.places
+            return [self.places]
         random = np.random.default_rng([seed, k])
-        return min((self._settle(self._spread(k, random)) for _ in range(starts)), key=self._cost)
+        found = (np.unique(self._settle(self._spread(k, random)), axis=0) for _ in range(count))
+        return list({start.tobytes(): start for start in found}.values())
 
     def _distances(self, centroids: np.ndarray) -> np.ndarray:
         return sum(np.square(at[:, None] - axis) for at, axis in zip(centroids.T, self.places.T, strict=True))
 
-    def _cost(self, centroids: np.ndarray) -> float:
-        return self._distances(centroids).min(axis=0) @ self.weights
-
     def _spread(self, k: int, random: np.random.Generator) -> np.ndarray:
         """Greedy k-means++: draw a few far candidates for each centroid and keep the most useful."""
         picks = [random.choice(len(self.places), p=self.weights / self.weights.sum())]
@@ -79,7 +77,7 @@ def draw_candidates(points: Points, feature_sets: Sequence[Sequence[str]], large
             places[run] = np.concatenate([places[run], sample])
         passes += 1
 
-    steps = [(features, found, None) for features, found in zip(feature_sets, places, strict=True)]
+    steps = [*zip(feature_sets, places, strict=True)]
     return [
         Candidates(cluster_means(found, totals), totals[:, WEIGHT])
         for found, totals in zip(places, points.cluster_totals(steps), strict=True)

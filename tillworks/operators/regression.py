@@ -77,9 +77,10 @@ class LinearModel:
         """
         return sum((term.contribution(strict) for term in self.terms), F.lit(self.target_mean).cast("double"))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Publish the model as JSON in a folder of its own, replacing an earlier one."""
+    def save(self, spark: SparkSession, folder: str, tables: Mapping[str, DataFrame] | None = None) -> None:
+        """Publish the model as JSON in a folder of its own, with any tables that it needs, replacing an earlier one."""
         with new_release(spark, folder) as release:
+            release.write_all(tables or {})
             release.report["linear_model"] = asdict(self)
 
     @classmethod

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +22,26 @@ SHOPPER_FEATURES = ("gender", "age")
 ALL_FEATURES = ("gender", "age", "payment_method")
 
 
-def is_usable() -> Column:
-    """Whether a purchase has an age, a price, and a gender and payment method that the models know."""
-    usable = F.isnotnull("age") & F.isnotnull("price")
+def is_usable(inputs: Iterable[str] = ()) -> Column:
+    """Whether a purchase has an age, a price, any further ``inputs``, and a known gender and payment method."""
+    usable = reduce(and_, (F.isnotnull(name) for name in dict.fromkeys(["age", "price", *inputs])))
     for column, labels in LABELS.items():
         usable &= F.isnotnull(column) & F.col(column).isin(labels)
     return usable
 
 
+def with_periods(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Derive ``month`` and ``year`` where they are among the inputs but not stored; null for an invalid date."""
+    periods = year_and_month("invoice_date").items()
+    wanted = {name: value for name, value in periods if name in inputs and name not in rows.columns}
+    return rows.withColumns({name: F.when(is_date("invoice_date"), value) for name, value in wanted.items()})
+
+
+def needing_codes(rows: DataFrame, inputs: Sequence[str]) -> list[str]:
+    """The text columns among the inputs whose codes are not fixed in ``LABELS`` and have to be learnt."""
+    return [name for name, kind in rows.dtypes if name in inputs and kind == "string" and name not in LABELS]
+
+
 def split_by_year(purchases: DataFrame, first_test_year: int) -> DataFrame:
     """The usable, validly dated purchases with a ``split``: ``test`` from that year on, ``train`` before."""
     year = year_and_month("invoice_date")["year"]
@@ -35,10 +49,10 @@ def split_by_year(purchases: DataFrame, first_test_year: int) -> DataFrame:
     return dated.withColumn("split", F.when(year >= first_test_year, "test").otherwise("train"))
 
 
-def split_at_random(purchases: DataFrame, features: Iterable[str], test_share: float, seed: int) -> DataFrame:
+def split_at_random(purchases: DataFrame, features: Sequence[str], test_share: float, seed: int) -> DataFrame:
     """The usable purchases with a random ``split``, reduced to invoice number, model inputs and price."""
     columns = dict.fromkeys(["invoice_no", *ALL_FEATURES, *features, "price"])
-    return train_test_split(purchases.where(is_usable()).select(*columns), test_share, seed)
+    return train_test_split(purchases.where(is_usable(features)).select(*columns), test_share, seed)
 
 
 def standardized(split: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import chain
 
+from pyspark.sql import DataFrame, Observation
+
 from tillworks.operators.correlation import correlations
-from tillworks.operators.encoding import learn_codes
+from tillworks.operators.encoding import encode, learn_codes
 from tillworks.operators.regression import LinearModel
-from tillworks.plans.pricing.features import ALL_FEATURES, SHOPPER_FEATURES, feature_table, is_usable, split_at_random
-from tillworks.plans.pricing.models import assess, example_predictions, fit_price_models, with_predictions
+from tillworks.plans.pricing.features import (
+    ALL_FEATURES,
+    SHOPPER_FEATURES,
+    feature_table,
+    is_usable,
+    needing_codes,
+    split_at_random,
+    with_periods,
+)
+from tillworks.plans.pricing.models import (
+    assessment,
+    example_predictions,
+    fit_price_models,
+    score_with_saved_model,
+    with_predictions,
+)
 from tillworks.plans.purchases.reports import DIMENSIONS
-from tillworks.sources.releases import Release, publish
+from tillworks.session import run_concurrently, small_table
+from tillworks.sources.releases import Release, new_release, publish
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -38,25 +56,30 @@ def train_price_models(
     test_share: float = 0.2,
     seed: int = 0,
     table: str = "purchasehistory",
+    target: str = "price",
 ) -> Release:
-    """Fit a price model per feature set on one random split, and save each in ``<model_path>/<name>``.
+    """Fit a model per feature set on one random split, and save each in ``<model_path>/<name>``.
 
+    Features and target may be any columns, or ``month`` and ``year``. Text gets codes that are saved with the model.
     Publishes the ``models`` with their coefficients and test errors, the ``test_rows`` with every model's
     prediction, some ``examples`` to judge them by, and the ``unusable`` purchases.
     """
-    purchases = warehouse.table(table, like="purchasehistory")
-    split = split_at_random(purchases, chain(*feature_sets), test_share, seed)
-    models = fit_price_models(split.where("split = 'train'"), feature_sets)
-    test = split.where("split = 'test'").drop("split")
-    tables = {
-        "models": assess(test, models, with_coefficients=True),
-        "test_rows": with_predictions(test, models),
-        "examples": example_predictions(warehouse.spark, models),
-        "unusable": purchases.where(~is_usable()),
-    }
+    spark, inputs = warehouse.spark, [*chain(*feature_sets), target]
+    purchases = encoded = with_periods(warehouse.table(table, like="purchasehistory"), inputs)
+    learnt = {}
+    if texts := needing_codes(purchases, inputs):
+        learnt["codes"] = learn_codes(purchases, texts)
+        encoded = encode(purchases, learnt["codes"], texts)
+    split = split_at_random(encoded, inputs, test_share, seed)
+    models = fit_price_models(split.where("split = 'train'"), feature_sets, target)
     for name, model in models.items():
-        model.save(warehouse.spark, f"{model_path}/{name}")
-    return publish(output, tables)
+        model.save(spark, f"{model_path}/{name}", learnt)
+
+    with new_release(spark, output) as release:
+        others = {"examples": example_predictions(spark, models), "unusable": purchases.where(~is_usable(inputs))}
+        test = split.where("split = 'test'").drop("split")
+        run_concurrently(spark, [partial(_write_assessed, release, test, models), partial(release.write_all, others)])
+    return release
 
 
 def score_table(
@@ -67,12 +90,20 @@ def score_table(
     keep: Sequence[str] | None = None,
     strict: bool = False,
 ) -> Release:
-    """Publish every row of a table as ``scored``, with the ``predicted_price`` of a saved model.
+    """Publish every row of a table as ``scored``, with a saved model's ``predicted_<target>``.
 
     The table needs only the columns that the model names. ``keep`` limits the other columns that are
     copied. Unknown categories count as the first known one, or stop the job if ``strict`` is set.
     """
-    model = LinearModel.load(warehouse.spark, model_path)
-    copied = ["*"] if keep is None else dict.fromkeys([*keep, *model.features])
-    scored = warehouse.read(table).select(*copied, model.prediction(strict).alias("predicted_price"))
-    return publish(output, {"scored": scored})
+    features = LinearModel.load(warehouse.spark, model_path).features
+    copied = ["*"] if keep is None else list(dict.fromkeys([*keep, *features]))
+    rows = with_periods(warehouse.read(table), features)
+    return publish(output, {"scored": score_with_saved_model(rows, model_path, copied, strict)})
+
+
+def _write_assessed(release: Release, test: DataFrame, models: Mapping[str, LinearModel]) -> None:
+    """Measure the errors while the scored test rows are being written."""
+    scored, figures, seen = with_predictions(test, models), assessment(models, with_coefficients=True), Observation()
+    release.write("test_rows", scored.observe(seen, figures))
+    schema = scored.agg(figures).schema["models"].dataType.elementType
+    release.write("models", small_table(test.sparkSession, seen.get["models"], schema))

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.browsing import stack
+from tillworks.operators.encoding import code_among, encode
 from tillworks.operators.grouping import with_keys
 from tillworks.operators.regression import LinearModel, error_metrics, fit_linear_models
-from tillworks.plans.pricing.features import ALL_FEATURES, LABELS, is_usable
+from tillworks.plans.pricing.features import ALL_FEATURES, LABELS, is_usable, needing_codes, with_periods
 from tillworks.session import small_table
+from tillworks.sources.releases import latest_release
 
 EXAMPLE_AGE = 61
 
@@ -22,9 +24,11 @@ def model_name(features: Sequence[str]) -> str:
     return "_".join(feature.removesuffix("_method") for feature in features)
 
 
-def fit_price_models(training: DataFrame, feature_sets: Sequence[Sequence[str]]) -> dict[str, LinearModel]:
-    """Fit the price of the usable training rows on each feature set; the models come back by name."""
-    models = fit_linear_models(training.where(is_usable()), feature_sets, "price", LABELS)
+def fit_price_models(
+    training: DataFrame, feature_sets: Sequence[Sequence[str]], target: str = "price"
+) -> dict[str, LinearModel]:
+    """Fit the target of the usable training rows on each feature set; the models come back by name."""
+    models = fit_linear_models(training.where(is_usable()), feature_sets, target, LABELS)
     return {model_name(model.features): model for model in models}
 
 
@@ -33,12 +37,33 @@ def fit_price_model(training: DataFrame, features: Sequence[str] = ALL_FEATURES)
     return fit_price_models(training, [features])[model_name(features)]
 
 
-def assess(test: DataFrame, models: Mapping[str, LinearModel], with_coefficients: bool = False) -> DataFrame:
+def score_with_saved_model(rows: DataFrame, model_path: str, keep: Sequence[str], strict: bool = False) -> DataFrame:
+    """The ``keep`` columns of raw rows, in a table or a stream, and ``predicted_<target>`` by a saved model.
+
+    The model brings the codes that were learnt for it. Unknown categories take code 0, or stop the job if ``strict``.
+    """
+    spark = rows.sparkSession
+    model, saved = LinearModel.load(spark, model_path), latest_release(spark, model_path)
+    inputs = with_periods(rows.withColumn("_kept", F.struct(*keep)), model.features)
+    if "codes" in saved.tables:
+        learnt = needing_codes(inputs, model.features)
+        unknown = {name: F.raise_error(F.lit(f"unknown {name}")) if strict else F.lit(0) for name in learnt}
+        inputs = encode(inputs, saved["codes"], learnt)
+        inputs = inputs.withColumns({name: F.coalesce(name, fallback) for name, fallback in unknown.items()})
+    return inputs.select("_kept.*", model.prediction(strict).alias(f"predicted_{model.target}"))
+
+
+def assess(test: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """One row per model with the sizes of both splits and its errors on the test rows, from one pass."""
+    return with_predictions(test, models).agg(assessment(models)).select(F.inline("models"))
+
+
+def assessment(models: Mapping[str, LinearModel], with_coefficients: bool = False) -> Column:
+    """An aggregate over test rows ``with_predictions``: the array ``models``, with a struct of figures for each."""
     features = list(dict.fromkeys(feature for model in models.values() for feature in model.features))
     rows = []
     for name, model in models.items():
-        errors = error_metrics("price", f"predicted_{name}")
+        errors = error_metrics(actual_value(model), f"predicted_{name}")
         row = F.struct(
             F.lit(name).alias("model"),
             F.lit(model.training_rows).cast("long").alias("n_train"),
@@ -47,7 +72,12 @@ def assess(test: DataFrame, models: Mapping[str, LinearModel], with_coefficients
             *(errors[metric].alias(metric) for metric in ("mae", "mse", "rmse", "r2")),
         )
         rows.append(row)
-    return with_predictions(test, models).agg(F.array(*rows).alias("models")).select(F.inline("models"))
+    return F.array(*rows).alias("models")
+
+
+def actual_value(model: LinearModel) -> Column:
+    """A model's target as the number that it predicts."""
+    return code_among(model.target, LABELS[model.target]) if model.target in LABELS else F.col(model.target)
 
 
 def with_predictions(purchases: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
@@ -74,7 +104,7 @@ def example_predictions(spark: SparkSession, models: Mapping[str, LinearModel],
         inputs = product(*(choices[feature] if feature in model.features else [None] for feature in ALL_FEATURES))
         shoppers = small_table(spark, inputs, "gender string, age int, payment_method string")
         prediction = model.prediction() if set(model.features) <= set(choices) else F.lit(None).cast("double")
-        examples[name] = shoppers.withColumn("predicted_price", prediction)
+        examples[name] = shoppers.withColumn(f"predicted_{model.target}", prediction)
     return stack(examples, "model")
 
 

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from tillworks.functions.dates import is_date
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from tillworks.operators.profiling import column_info, describe, numeric_columns
-from tillworks.plans.purchases.reports import REPORTS, invalid_dates, stacked_reports, with_calendar, with_sales_amount
-from tillworks.session import run_concurrently
+from tillworks.plans.purchases.reports import (
+    REPORTS,
+    UNDATED,
+    invalid_dates,
+    stacked_reports,
+    with_calendar,
+    with_sales_amount,
+)
 from tillworks.sources.releases import Release, new_release, publish
 from tillworks.sources.warehouse import Warehouse
 
@@ -23,22 +31,31 @@ def publish_reports(
     """Publish purchase reports, each as a table of its own and all from the same scan.
 
     If a report goes by the calendar, the purchases that it has to leave out are in ``invalid_dates``.
+    Fetching them takes a second scan, which is made only if the first has met any.
     """
     purchases = warehouse.table(table, like="purchasehistory")
-    rows = stacked_reports(purchases, names, from_age, to_age)
+    seen, undated = Observation(), F.col("report") == UNDATED
+    rows = stacked_reports(purchases, names, from_age, to_age).observe(seen, F.count_if(undated).alias(UNDATED))
     with new_release(warehouse.spark, output) as release:
-        steps = [lambda: release.route(rows, rows["report"], {name: REPORTS[name].columns for name in names})]
+        release.route(rows.where(~undated), F.col("report"), {name: REPORTS[name].columns for name in names})
         if any(REPORTS[name].dated for name in names):
-            steps.append(lambda: release.write("invalid_dates", invalid_dates(purchases)))
-        run_concurrently(warehouse.spark, steps)
+            release.write("invalid_dates", invalid_dates(purchases) if seen.get[UNDATED] else purchases.limit(0))
     return release
 
 
 def load_purchases(warehouse: Warehouse, output: str, table: str = "purchasehistory") -> Release:
     """Publish ``purchases`` with real dates and sales amounts, and the remaining rows as ``invalid_dates``."""
     purchases = warehouse.table(table, like="purchasehistory")
-    typed = with_sales_amount(with_calendar(purchases.where(is_date("invoice_date"))))
-    return publish(output, {"purchases": typed, "invalid_dates": invalid_dates(purchases)})
+    typed = with_sales_amount(with_calendar(purchases.withColumn("date_text", F.col("invoice_date"))))
+    tables = {
+        "purchases": [name for name in typed.columns if name != "date_text"],
+        "invalid_dates": {"date_text" if name == "invoice_date" else name: name for name in purchases.columns},
+    }
+    invalid = F.isnull("invoice_date")
+    with new_release(warehouse.spark, output) as release:
+        rows = typed.withColumn("date_text", F.when(invalid, F.col("date_text")))
+        release.route(rows, F.when(invalid, "invalid_dates").otherwise("purchases"), tables)
+    return release
 
 
 def profile_table(warehouse: Warehouse, output: str, table: str = "purchasehistory") -> Release:

@@ -21,6 +21,8 @@ _SHOPPER = ("age", "gender", "category")
 _TILL = ("payment_method", "shopping_mall")
 _DAY = ("invoice_date",)
 
+UNDATED = "undated"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -85,7 +87,8 @@ def stacked_reports(
 ) -> DataFrame:
     """The rows of several ``REPORTS`` from a single scan, which also parses each distinct date only once.
 
-    ``report`` names a row's report; only that report's ``columns`` mean anything in it.
+    ``report`` names a row's report; only that report's ``columns`` mean anything in it. If a report by
+    the calendar leaves purchases out, one more row says so with the name ``UNDATED``.
     """
     wanted = {name: _definition(name) for name in names}
     grains = list(dict.fromkeys(definition.grain for definition in wanted.values()))
@@ -97,10 +100,14 @@ def stacked_reports(
         own_keys = ", ".join(key if key in wanted[name].keys else f"NULL AS {key}" for key in keys)
         return f"if({_belongs_in(name, from_age, to_age)}, struct('{name}' AS report, {own_keys}), NULL)"
 
-    subtotals = _with_measures(purchases).groupingSets(grains, *chain(*grains)).agg(*sums)
+    grouped, memberships = _with_measures(purchases).groupingSets(grains, *chain(*grains)), [*map(group_in, wanted)]
     if _DAY in grains:
-        subtotals = _with_periods(subtotals)
-    groups = f"inline(array_compact(array({', '.join(map(group_in, wanted))})))"
+        subtotals = _with_periods(grouped.agg(*sums, (F.grouping("invoice_date") == 0).alias("by_day")))
+        no_keys = ", ".join(f"NULL AS {key}" for key in keys)
+        memberships.append(f"if(by_day AND NOT validly_dated, struct('{UNDATED}' AS report, {no_keys}), NULL)")
+    else:
+        subtotals = grouped.agg(*sums)
+    groups = f"inline(array_compact(array({', '.join(memberships)})))"
     return subtotals.selectExpr(groups, *measures).groupBy("report", *keys).agg(*sums)
 
 

@@ -11,7 +11,7 @@ from tillworks.functions.numbers import number_or_zero
 from tillworks.functions.pictures import IMAGE_SIGNATURES
 from tillworks.operators import attachments, browsing
 from tillworks.operators.ranking import with_position
-from tillworks.plans.students import jobs
+from tillworks.plans.students import changes, jobs
 from tillworks.plans.students.replay import Replay
 from tillworks.session import run_concurrently
 from tillworks.sources.folders import DropFolder, open_folder
@@ -70,10 +70,16 @@ def paginate_all(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> D
 
 
 def coerce_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submitted forms without gaps: an age that is missing or no number is 0, and missing text is empty."""
-    age = number_or_zero("age_text", strict=False).alias("age")
-    forms = load_table(spark, data_dir, "student_changes").select("change_id", "code", "name", age, "intro")
-    return forms.fillna("")
+    """The submitted forms with their gaps filled: a missing age is 0, and missing text is empty.
+
+    An age that was typed but is no number is not a gap. It stays null, with what was typed in ``bad_age_text``.
+    """
+    typed = F.col("age_text")
+    bad = F.when((F.trim(typed) != "") & typed.try_cast("double").isNull(), typed)
+    age = F.when(bad.isNull(), number_or_zero(typed, strict=False)).alias("age")
+    log = load_table(spark, data_dir, "student_changes")
+    forms = log.select("change_id", "code", "name", age, "intro", bad.alias("bad_age_text"))
+    return forms.fillna("", ["code", "name", "intro"])
 
 
 def apply_student_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +89,8 @@ def apply_student_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the change log: how many rows each op would add or match."""
-    replay = Replay(*ParquetWarehouse(spark, data_dir).tables("student", "student_changes"))
-    return replay.affected_rows()
+    students, log = ParquetWarehouse(spark, data_dir).tables("student", "student_changes")
+    return Replay(students, changes.accepted(log)).affected_rows()
 
 
 def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,13 @@ from tillworks.operators.grouping import count_by, latest_by, with_keys
 from tillworks.operators.joins import find_hot_keys, lookup_join
 from tillworks.operators.maintenance import insert_rows
 from tillworks.operators.ranking import with_position, with_running_total
-from tillworks.plans.students.changes import FIELDS, OPS, accepted, distinct_inserts, last_edits
+from tillworks.plans.students.changes import FIELDS, OPS, distinct_inserts, last_edits, of_kind
 from tillworks.session import small_table
 from tillworks.sources.scratch import checkpointed
 
 
 class Replay:
-    """The outcome of applying the valid changes to the students in ``change_id`` order.
+    """The outcome of applying ``accepted`` changes to the students in ``change_id`` order.
 
     Inserts are numbered from ``next_id``, by default one above the highest stored id.
     """
@@ -68,7 +68,7 @@ class Replay:
         return rows.groupBy("op").agg(F.sum("n_rows").alias("n_rows"))
 
     def _log(self, *ops: str) -> DataFrame:
-        return _with_code_key(accepted(self._changes, ops))
+        return _with_code_key(of_kind(self._changes, *ops))
 
     def _effective_edits(self) -> DataFrame:
         """The updates and deletes that found their student, with the student's code before and after."""

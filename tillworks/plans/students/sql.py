@@ -26,8 +26,9 @@ PAGINATE_ALL = """
 
 COERCE_AND_FILL = """
     SELECT change_id, coalesce(code, '') AS code, coalesce(name, '') AS name,
-           coalesce(nullif(try_cast(age_text AS DOUBLE), 'NaN'), 0) AS age, coalesce(intro, '') AS intro
-    FROM student_changes"""
+           if(bad, NULL, coalesce(nullif(try_cast(age_text AS DOUBLE), 'NaN'), 0)) AS age,
+           coalesce(intro, '') AS intro, if(bad, age_text, NULL) AS bad_age_text
+    FROM (SELECT *, trim(age_text) <> '' AND try_cast(age_text AS DOUBLE) IS NULL AS bad FROM student_changes)"""
 
 _VALID_FORMS = """(
     SELECT DISTINCT *, try_cast(age_text AS INT) AS age FROM student_changes

@@ -72,8 +72,9 @@ def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of loading all formats: each file's accepted and rejected records."""
-    return records.verdicts_by_file(orders.typed_records(_deliveries(spark, data_dir)))
+    """A dry run of loading all formats: every file's accepted and rejected records, even if it has none."""
+    folder = _deliveries(spark, data_dir)
+    return records.verdicts_by_file(folder, orders.typed_records(folder))
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

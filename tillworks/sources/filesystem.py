@@ -34,26 +34,38 @@ class FileSystem:
         """The path from the root of the file system, without scheme or host."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, percent-encoded."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def contains(self, folder: str, uri: str) -> bool:
         """Whether a fully qualified path is the folder itself or lies below it."""
         root = self._hadoop.makeQualified(self._path(folder)).toString().rstrip("/")
         return f"{uri}/".startswith(f"{root}/")
 
-    def write_json(self, path: str, document: Any) -> None:
-        """Create a small JSON file that appears either whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+    def write_text(self, path: str, text: str) -> None:
+        """Create or rewrite a small file. A reader may catch it half-written."""
+        stream = self._hadoop.create(self._path(path), True)
         try:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
-        if not self._hadoop.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
 
-    def read_json(self, path: str) -> Any:
-        """Read a small JSON file."""
+    def read_text(self, path: str) -> str:
+        """Read a small file."""
         stream = self._hadoop.open(self._path(path))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def write_json(self, path: str, document: Any) -> None:
+        """Create a small JSON file that appears either whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, json.dumps(document, indent=2))
+        if not self._hadoop.rename(self._path(draft), self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def read_json(self, path: str) -> Any:
+        """Read a small JSON file."""
+        return json.loads(self.read_text(path))

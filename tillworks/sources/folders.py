@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from tillworks.session import ship_with_tasks
 from tillworks.sources.filesystem import FileSystem
-
-# Holds the text of a line that has more or fewer fields than declared.
-IRREGULAR_LINE = "irregular_line"
+from tillworks.sources.overlooked import Search, read_overlooked, watch_overlooked
 
 
 @dataclass(frozen=True)
@@ -34,36 +34,46 @@ class DropFolder(ABC):
         """One row per file with one of the endings, with its bytes as ``content``."""
 
     @abstractmethod
-    def delimited_lines(self, ending: str, separator: str, columns: Sequence[str]) -> DataFrame:
-        """One row per non-blank line after each file's header: its fields as text, and ``irregular_line``."""
+    def lines(self, ending: str) -> DataFrame:
+        """One row per ``line`` after each file's first. Lines end in LF or CRLF; those of only spaces are left out."""
 
 
 @dataclass(frozen=True)
 class LooseFolder(DropFolder):
     """An ordinary folder, read with all its sub-folders. Large delimited files are split among tasks.
 
-    With ``stream_options`` it is watched as a stream. Like every Spark file source, it does not see
-    empty files or names that begin with ``.`` or ``_``.
+    With ``stream_options`` it is watched as a stream. Empty files and names that begin with ``.`` or ``_``
+    are read too. Turn ``thorough`` off where such names mark unfinished uploads, or in a store that only
+    Spark can reach.
     """
 
     root: str
     stream_options: Mapping[str, str] | None = None
+    thorough: bool = True
 
     def files(self, endings: Sequence[str], ignore_case: bool = False) -> DataFrame:
+        overlooked = self._overlooked(endings, ignore_case)
         if ignore_case:
             endings = ["".join(f"[{letter.lower()}{letter.upper()}]" for letter in end) for end in endings]
         schema = "path string, modificationTime timestamp, length long, content binary"
-        return self._load("binaryFile", schema, endings, {}).drop("path", "modificationTime", "length")
-
-    def delimited_lines(self, ending: str, separator: str, columns: Sequence[str]) -> DataFrame:
-        lines = self._load("csv", _line_schema(columns), [ending], {**_csv_options(separator), "header": "true"})
-        # The generator keeps fields from being pruned; the parser would then not notice surplus ones.
-        fields = F.inline(F.array(F.struct(*columns, IRREGULAR_LINE)))
-        return lines.select("file_path", "modified_at", fields)
-
-    def _load(
-        self, file_format: str, schema: StructType | str, endings: Sequence[str], options: Mapping[str, str]
-    ) -> DataFrame:
+        files = self._load("binaryFile", schema, endings, {}).select("file_path", "modified_at", "content")
+        return files if overlooked is None else files.union(overlooked)
+
+    def lines(self, ending: str) -> DataFrame:
+        split = self._load("text", "value string", [ending], {"lineSep": "\n"})
+        split = split.withColumn("value", F.make_valid_utf8("value"))
+        lines = _tidied(split.mapInArrow(_without_headers, split.schema), "value")
+        overlooked = self._overlooked([ending])
+        return lines if overlooked is None else lines.union(_lines_in(overlooked))
+
+    def _overlooked(self, endings: Sequence[str], ignore_case: bool = False) -> DataFrame | None:
+        if not self.thorough:
+            return None
+        root = FileSystem(self.spark, self.root).uri(self.root)
+        search = Search(root, self.prefix, rf"{_ending_pattern(endings, ignore_case)}\Z")
+        return (read_overlooked if self.stream_options is None else watch_overlooked)(self.spark, search)
+
+    def _load(self, file_format: str, schema: str, endings: Sequence[str], options: Mapping[str, str]) -> DataFrame:
         watching = self.stream_options is not None
         reader = self.spark.readStream.options(**self.stream_options) if watching else self.spark.read
         loaded = reader.load(
@@ -75,7 +85,8 @@ class LooseFolder(DropFolder):
             **options,
         )
         modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
-        return loaded.select(self._relative_path().alias("file_path"), modified_at, "*")
+        in_first_split = (F.col("_metadata.file_block_start") == 0).alias("in_first_split")
+        return loaded.select(self._relative_path().alias("file_path"), modified_at, in_first_split, "*")
 
     def _relative_path(self) -> Column:
         root = FileSystem(self.spark, self.root).absolute_path(self.root).rstrip("/")
@@ -96,21 +107,11 @@ class PackedFolder(DropFolder):
 
     def files(self, endings: Sequence[str], ignore_case: bool = False) -> DataFrame:
         path = F.col("file_path")
-        pattern = rf"{'(?i)' if ignore_case else ''}\.({'|'.join(map(re.escape, endings))})\z"
-        wanted = path.startswith(self.prefix) & path.rlike(pattern)
+        wanted = path.startswith(self.prefix) & path.rlike(rf"{_ending_pattern(endings, ignore_case)}\z")
         return self.table.where(wanted).select("file_path", "modified_at", "content")
 
-    def delimited_lines(self, ending: str, separator: str, columns: Sequence[str]) -> DataFrame:
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        lines = F.posexplode(F.split(text, r"\r?\n|\r\z")).alias("number", "line")
-        fields = F.from_csv("line", _line_schema(columns).toDDL(), _csv_options(separator))
-        return (
-            self.files([ending])
-            .select("file_path", "modified_at", lines)
-            .where("number > 0 AND trim(line) != ''")
-            # Through a generator each line is parsed once, however many later filters use its fields.
-            .select("file_path", "modified_at", F.inline(F.array(fields)))
-        )
+    def lines(self, ending: str) -> DataFrame:
+        return _lines_in(self.files([ending]))
 
 
 def open_folder(spark: SparkSession, location: str) -> DropFolder:
@@ -121,9 +122,26 @@ def open_folder(spark: SparkSession, location: str) -> DropFolder:
     return LooseFolder(spark, location)
 
 
-def _line_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*columns, IRREGULAR_LINE)])
+def _ending_pattern(endings: Sequence[str], ignore_case: bool) -> str:
+    return rf"{'(?i)' if ignore_case else ''}\.({'|'.join(map(re.escape, endings))})"
+
+
+def _lines_in(files: DataFrame) -> DataFrame:
+    lines = F.posexplode(F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n")).alias("number", "line")
+    return _tidied(files.select("file_path", "modified_at", lines).where("number > 0"), "line")
+
+
+def _tidied(lines: DataFrame, name: str) -> DataFrame:
+    line = F.when(F.col(name).endswith("\r"), F.left(name, F.length(name) - 1)).otherwise(F.col(name))
+    return lines.select("file_path", "modified_at", line.alias("line")).where("trim(line) != ''")
 
 
-def _csv_options(separator: str) -> dict[str, str]:
-    return {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": IRREGULAR_LINE}
+@ship_with_tasks
+def _without_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line with which each file's first split begins. Spark's text source does not number lines."""
+    before = pa.array([""])
+    for batch in filter(len, batches):
+        opening = pc.if_else(batch["in_first_split"], batch["file_path"], "").cast(pa.string())
+        earlier = pa.concat_arrays([before, opening[:-1]])
+        yield batch.filter(pc.or_(pc.equal(opening, earlier), pc.equal(opening, "")))
+        before = opening[-1:]

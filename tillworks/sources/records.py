@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DecimalType, IntegerType, IntegralType,
 
 from tillworks.functions.numbers import parse_exact
 from tillworks.sources import decoders
-from tillworks.sources.folders import IRREGULAR_LINE, DropFolder
+from tillworks.sources.folders import DropFolder
 from tillworks.sources.releases import Release
 
 _VERDICT = ["reason", "record", "error"]
@@ -65,17 +65,29 @@ def read_delimited(folder: DropFolder, layout: Layout, ending: str = "csv", sepa
     Fields are taken by position and may be double-quoted. Empty and lacking ones are null, and a line
     with too many is rejected.
     """
-    lines = folder.delimited_lines(ending, separator, layout.columns)
-    boundary, width = re.escape(separator), len(layout.fields)
-    # The parser flags short and long lines alike, so count the separators outside quotes in flagged ones.
+    line, width = F.col("line"), len(layout.fields)
+    boundary = re.escape(separator)
     field = rf'(?:"(?:[^"]|"")*+"?+)?+[^{boundary}]*+'
-    surplus = F.col(IRREGULAR_LINE).rlike(f"^(?:{field}{boundary}){{{width}}}")
-    verdict = {
-        "reason": F.when(surplus, f"more than {width} fields"),
-        "record": F.when(surplus, F.col(IRREGULAR_LINE)),
-        "error": F.lit(None).cast("string"),
-    }
-    return lines.withColumns(verdict).drop(IRREGULAR_LINE)
+    # The CSV parser gives up on very wide lines, so it gets only those that have quotes and are known to fit.
+    parsed = F.from_csv(line, StructType(layout.text_fields).toDDL(), {"sep": separator, "escape": '"'})
+    unquoted = F.when(line.contains('"') & ~line.rlike(f"^(?:{field}{boundary}){{{width}}}"), parsed)
+    cells = F.when(~line.contains('"'), F.split(line, boundary, width + 1))
+    # Through a generator each line is cut once, however many later filters use its fields.
+    cut = folder.lines(ending).select("*", F.inline(F.array(F.struct(unquoted.alias("unquoted"), cells.alias("cells")))))
+
+    surplus = F.coalesce(F.array_size("cells") > width, F.isnull("unquoted"))
+    values = (
+        F.coalesce(F.col("unquoted")[name], F.nullif(F.get("cells", place), F.lit(""))).alias(name)
+        for place, name in enumerate(layout.columns)
+    )
+    return cut.select(
+        "file_path",
+        "modified_at",
+        *values,
+        F.when(surplus, f"more than {width} fields").alias("reason"),
+        F.when(surplus, line).alias("record"),
+        F.lit(None).cast("string").alias("error"),
+    )
 
 
 def read_json(folder: DropFolder, layout: Layout) -> DataFrame:
@@ -161,18 +173,35 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").select(*_REJECTED)
 
 
-def publish_records(release: Release, name: str, records: DataFrame) -> None:
+def publish_records(release: Release, name: str, records: DataFrame, columns: Sequence[str] = ()) -> None:
     """Write the good records as ``name``, beside ``rejected`` and ``unreadable``, parsing every file once."""
     destination = F.when(F.isnotnull("error"), "unreadable").when(F.isnotnull("reason"), "rejected")
-    good = [column for column in records.columns if column not in _VERDICT]
+    good = columns or [column for column in records.columns if column not in _VERDICT]
     tables = {name: good, "rejected": _REJECTED, "unreadable": ["file_path", "error"]}
     release.route(records, destination.otherwise(name), tables)
 
 
-def verdicts_by_file(records: DataFrame) -> DataFrame:
-    """Per file with records or damage, how many records were ``accepted`` and ``rejected``, and if it is readable."""
-    return records.groupBy("file_path").agg(
-        F.count_if(F.expr("reason IS NULL AND error IS NULL")).alias("accepted"),
+def publish_totals(
+    release: Release, name: str, records: DataFrame, key: str, total: Column, wanted: Column | bool = True
+) -> None:
+    """Like ``publish_records``, but of the good records write only each key's ``total``, where that is ``wanted``.
+
+    The others pass through the same aggregation as groups of equal rows, so the files are still parsed once.
+    """
+    good = F.expr("reason IS NULL AND error IS NULL")
+    groups = [F.when(good, F.col(key)).alias(key), F.when(~good, F.col("file_path")).alias("file_path"), *_VERDICT]
+    totals = records.groupBy(*groups).agg(total.alias("total"), F.count("*").alias("records"))
+    copies = F.when(~good, F.col("records")).when(F.isnotnull(key) & wanted, 1)
+    rows = totals.withColumn("records", F.explode(F.sequence(F.lit(1), copies)))
+    publish_records(release, name, rows.select(key, "total", "file_path", *_VERDICT), [key, "total"])
+
+
+def verdicts_by_file(folder: DropFolder, records: DataFrame, formats: Sequence[str] = tuple(READERS)) -> DataFrame:
+    """For every file of the formats, how many records were ``accepted`` and ``rejected``, and if it is ``readable``."""
+    judged = records.selectExpr("file_path", "reason IS NULL AND error IS NULL AS good", "reason", "error")
+    listed = folder.files(formats).select("file_path").unionByName(judged, allowMissingColumns=True)
+    return listed.groupBy("file_path").agg(
+        F.count_if("good").alias("accepted"),
         F.count("reason").alias("rejected"),
         F.every(F.isnull("error")).alias("readable"),
     )

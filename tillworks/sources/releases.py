@@ -4,17 +4,22 @@ Each run writes its tables below ``<output>/release=<n>`` and then a manifest. R
 release that has one. So a rerun replaces the earlier result as a whole, a run that stops half-way is
 never seen, and a job may read the release that it is about to replace. An output folder has one
 writer at a time.
+
+For other tools, the one-line file ``<output>/CURRENT`` names the folder of the current release, and
+``Release.create_views`` gives its tables fixed names in the catalog.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +28,7 @@ from tillworks.session import run_concurrently
 from tillworks.sources.filesystem import FileSystem
 
 MANIFEST = "_manifest.json"
+POINTER = "CURRENT"
 ROUTED = "tables"
 
 # The options under which each file format gives back exactly the text that was written.
@@ -42,19 +48,24 @@ FILE_FORMATS = {
 
 @dataclass
 class Release:
-    """What one run of a job published: ``release[name]`` reads a table, ``report`` holds its figures."""
+    """What one run of a job published: ``release[name]`` reads a table, ``report`` holds its figures.
+
+    ``state`` is what the job leaves for its next run.
+    """
 
     spark: SparkSession
     path: str
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     report: dict[str, Any] = field(default_factory=dict)
+    state: dict[str, Any] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.tables[name]
         schema, file_format = StructType.fromJson(table["schema"]), table["format"]
         df = self.spark.read.load(f"{self.path}/{table['folder']}", file_format, schema, **FILE_FORMATS[file_format])
         # Spark moves a partition column to the end.
-        return df if df.columns == schema.names else df.select(*map(quoted, schema.names))
+        df = df if df.columns == schema.names else df.select(*map(quoted, schema.names))
+        return df.toDF(*table["names"]) if "names" in table else df
 
     def write(
         self, name: str, df: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -77,10 +88,13 @@ class Release:
         writes = [partial(self.write, name, df, columns.get(name), file_format) for name, df in tables.items()]
         run_concurrently(self.spark, writes)
 
-    def route(self, df: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
+    def route(
+        self, df: DataFrame, destination: Column, columns: Mapping[str, Sequence[str] | Mapping[str, str]]
+    ) -> None:
         """Fill several tables in one pass: each row goes to the table that ``destination`` names.
 
-        ``columns`` gives the columns of each table. This can be done once per release.
+        ``columns`` lists the columns of each table, or maps them to the names that they have in it. This can be
+        done once per release.
         """
         kept = [name for name in df.columns if any(name in wanted for wanted in columns.values())]
         routed = f"{self.path}/{ROUTED}"
@@ -90,6 +104,8 @@ class Release:
             files.make_folder(f"{routed}/table={name}")
             schema = StructType([df.schema[column] for column in wanted]).jsonValue()
             self.tables[name] = {"folder": f"{ROUTED}/table={name}", "format": "parquet", "schema": schema}
+            if isinstance(wanted, Mapping):
+                self.tables[name]["names"] = list(wanted.values())
 
     def routed_rows(self) -> DataFrame:
         """All tables that ``route`` filled, in one scan, with each row's ``table``."""
@@ -98,14 +114,28 @@ class Release:
         schema = StructType.fromJson({"fields": fields.values()}).add("table", "string")
         return self.spark.read.schema(schema).parquet(f"{self.path}/{ROUTED}")
 
+    def create_views(self, namespace: str) -> None:
+        """Point the view ``<namespace>.<name>`` of each table at this release, through an external table of its own."""
+        for name, table in self.tables.items():
+            schema, stored = StructType.fromJson(table["schema"]), f"{namespace}.{name}_{uuid.uuid4().hex}"
+            columns = ", ".join(map(quoted, schema.names))
+            options = FILE_FORMATS[table["format"]]
+            self.spark.catalog.createTable(stored, f"{self.path}/{table['folder']}", table["format"], schema, **options)
+            if any(column.isPartition for column in self.spark.catalog.listColumns(stored)):
+                self.spark.catalog.recoverPartitions(stored)
+            shown = ", ".join(map(quoted, table.get("names", schema.names)))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} ({shown}) AS SELECT {columns} FROM {stored}")
+
 
 @contextmanager
 def new_release(spark: SparkSession, output: str) -> Iterator[Release]:
     """Open the next release of an output folder. It becomes visible when the block ends without error."""
     files = FileSystem(spark, output)
-    release = Release(spark, _release_path(output, max(_release_numbers(files, output), default=0) + 1))
+    release = Release(spark, _release_path(output, next(_release_numbers(files, output), 0) + 1))
     yield release
-    files.write_json(f"{release.path}/{MANIFEST}", {"tables": release.tables, "report": release.report})
+    manifest = {"tables": release.tables, "report": release.report, "state": release.state}
+    files.write_json(f"{release.path}/{MANIFEST}", manifest)
+    files.write_text(f"{output}/{POINTER}", f"{release.path.rpartition('/')[2]}\n")
 
 
 def publish(
@@ -123,7 +153,7 @@ def publish(
 def releases(spark: SparkSession, output: str) -> Iterator[Release]:
     """The complete releases of an output folder, newest first."""
     files = FileSystem(spark, output)
-    for number in sorted(_release_numbers(files, output), reverse=True):
+    for number in _release_numbers(files, output):
         path = _release_path(output, number)
         if files.exists(f"{path}/{MANIFEST}"):
             yield Release(spark, path, **files.read_json(f"{path}/{MANIFEST}"))
@@ -140,6 +170,23 @@ def _release_path(output: str, number: int) -> str:
     return f"{output.rstrip('/')}/release={number}"
 
 
-def _release_numbers(files: FileSystem, output: str) -> list[int]:
+def _release_numbers(files: FileSystem, output: str) -> Iterator[int]:
+    """Count down from the pointer. Only a reader who gets to a gap, or finds no pointer, has the folder listed."""
+    newest = number = _pointed_at(files, output)
+    while newest and files.exists(_release_path(output, newest + 1)):
+        newest = number = newest + 1
+    while number and files.exists(_release_path(output, number)):
+        yield number
+        number -= 1
     found = (re.fullmatch(r"release=([0-9]+)", name) for name in files.names_in(output))
-    return [int(match[1]) for match in found if match]
+    listed = (int(match[1]) for match in found if match)
+    yield from sorted((other for other in listed if not number < other <= newest), reverse=True)
+
+
+def _pointed_at(files: FileSystem, output: str) -> int:
+    """The number in the pointer, or 0 if it is missing or just being rewritten."""
+    try:
+        match = re.fullmatch(r"release=([0-9]+)\n", files.read_text(f"{output}/{POINTER}"))
+    except Py4JJavaError:
+        return 0
+    return int(match[1]) if match else 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.columns import quoted
 from tillworks.session import run_concurrently
-from tillworks.sources.releases import releases
+from tillworks.sources.releases import Release, releases
 from tillworks.sources.schemas import TABLE_COLUMNS
 
 
@@ -24,6 +24,10 @@ class Warehouse(ABC):
     def read(self, name: str) -> DataFrame:
         """The table as it is stored. A missing table is an error."""
 
+    def revision_of(self, name: str) -> Release | None:
+        """The release that the table is read from, if it comes from one."""
+        return None
+
     def table(self, name: str, like: str | None = None) -> DataFrame:
         """Read a business table and check its columns; ``like`` is its usual name if it has another."""
         df = self.read(name)
@@ -69,10 +73,12 @@ class RevisedWarehouse(Warehouse):
     output: str
 
     def read(self, name: str) -> DataFrame:
-        for release in releases(self.spark, self.output):
-            if name in release.tables:
-                return release[name]
-        return self.original.read(name)
+        release = self.revision_of(name)
+        return release[name] if release else self.original.read(name)
+
+    def revision_of(self, name: str) -> Release | None:
+        own = (release for release in releases(self.spark, self.output) if name in release.tables)
+        return next(own, None) or self.original.revision_of(name)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

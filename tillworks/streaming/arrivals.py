@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillworks.sources.folders import LooseFolder
 from tillworks.sources.schemas import schema_of
@@ -13,7 +14,12 @@ _NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that arrive below a folder, with the declared schema of a business table."""
-    reader = spark.readStream.schema(schema_of(table)).options(**_options(files_per_batch))
+    return watch_parquet(spark, folder, schema_of(table), files_per_batch)
+
+
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
+    """The rows of the Parquet files that arrive below a folder."""
+    reader = spark.readStream.schema(schema).options(**_options(files_per_batch))
     return reader.parquet(folder, recursiveFileLookup=True)
 
 

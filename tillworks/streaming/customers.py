@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import with_keys
-from tillworks.operators.joins import find_hot_keys, lookup_join
 from tillworks.operators.kmeans import Centroids
 from tillworks.plans.rentals.activity import RentalTables, features_from_tallies
 from tillworks.plans.segments.demographics import is_complete, profiles
@@ -27,14 +26,14 @@ def track_customer_features(rentals: DataFrame, warehouse: Warehouse, output: St
     """Keep every rental customer's behaviour ``features`` current.
 
     The state is flat: one entry per customer and film seen, so that a film counts once, and one row of
-    tallies per customer. No entry grows with a customer's activity. Stateful streams run without adaptive
-    execution, so the copies that dominate the stored rentals are expected to go on doing so, and spread.
+    tallies per customer. No entry grows with a customer's activity. Rentals get their film in a
+    stateless query before that, in which Spark splits whichever copy dominates a batch.
     """
     stored = RentalTables.load(warehouse)
     customers = stored.customers.select("customer_id")
     copies = staged(stored.inventory.join(stored.films.select("film_id", "rental_rate"), "film_id", "left"), "copies")
-    popular = find_hot_keys(stored.rentals, ["inventory_id"])
-    rented = lookup_join(with_keys(rentals, ["customer_id"]), copies, ["inventory_id"], hot_keys=popular)
+    with_film = with_keys(rentals, ["customer_id"]).join(copies, "inventory_id", "left")
+    rented = output.relay("rented_films", with_film.select("customer_id", "film_id", "rental_rate"))
     every_rental = rented.selectExpr(
         "customer_id", "1 AS rentals", "rental_rate AS rate_sum", "int(rental_rate IS NOT NULL) AS rated_rentals"
     )
@@ -57,8 +56,10 @@ def assign_segments(scores: DataFrame, warehouse: Warehouse, output: StreamOutpu
     """
     paired = profiles(warehouse.table("mall_customer"), scores, "left")
     reason = F.when(F.isnull("id"), "unknown customer").otherwise("missing feature")
-    output.append("members", centroids.assign(paired.where(is_complete())), ["cluster"])
-    output.append("set_aside", paired.where(~is_complete()).withColumn("reason", reason))
+    verdict = {"cluster": F.when(is_complete(), centroids.nearest()), "reason": F.when(~is_complete(), reason)}
+    tables = {"members": [*paired.columns, "cluster"], "set_aside": [*paired.columns, "reason"]}
+    destination = F.when(is_complete(), "members").otherwise("set_aside")
+    output.route(paired.withColumns(verdict), destination, tables, ["cluster"])
 
 
 def track_students(log: DataFrame, warehouse: Warehouse, output: StreamOutput) -> None:
@@ -68,7 +69,8 @@ def track_students(log: DataFrame, warehouse: Warehouse, output: StreamOutput) -
     seen, neither of which depends on the order of arrival. Invalid updates go to ``rejected``.
     """
     students = warehouse.table("student").select("id", *changes.FIELDS)
-    edited = changes.last_edits(log).select("id", "last_update.*", F.isnotnull("last_delete").alias(REMOVED))
+    edits = changes.last_edits(changes.accepted(log))
+    edited = edits.select("id", "last_update.*", F.isnotnull("last_delete").alias(REMOVED))
     output.update("student", edited.drop("change_id"), "id", students)
     output.append("rejected", changes.rejected(log, ["update"]))
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +31,17 @@ class KeyedTable:
     folder: str
     compact_every: int = 20
 
-    def create(self, keys: Sequence[str], initial: DataFrame | StructType) -> None:
-        """Start the table with some rows, or empty with a schema, unless it exists already."""
+    def create(self, keys: Sequence[str], initial: DataFrame | StructType, closed: bool = False) -> None:
+        """Start the table with some rows, or empty with a schema, unless it exists already.
+
+        A ``closed`` table never gains a key: changes to unknown ones are ignored when it is read.
+        """
         if not self._current_releases():
-            self._release_snapshot(keys, initial)
+            self._release_snapshot({"keys": list(keys), "closed": closed}, initial)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._release_snapshot(self._current_releases()[0].report["keys"], rows)
+        self._release_snapshot(self._current_releases()[0].report, rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add, overwrite or remove the rows with these keys, each of which may occur once."""
@@ -59,14 +63,16 @@ class KeyedTable:
         ordered = (release["changes"].withColumn("_order", F.lit(order)) for order, release in enumerate(later))
         changes = latest_by(reduce(DataFrame.unionByName, ordered), keys, ["_order"])
         kept = changes.where(~F.col(REMOVED)).select(*schema.names)
+        if snapshot.report["closed"]:
+            kept = kept.join(rows, keys, "left_semi")
         return kept.unionByName(rows.join(changes, keys, "left_anti"))
 
-    def _release_snapshot(self, keys: Sequence[str], content: DataFrame | StructType) -> None:
+    def _release_snapshot(self, settings: Mapping[str, Any], content: DataFrame | StructType) -> None:
         with new_release(self.spark, self.folder) as release:
             if isinstance(content, DataFrame):
                 release.write("rows", content)
             schema = content.schema if isinstance(content, DataFrame) else content
-            release.report.update(keys=list(keys), schema=schema.jsonValue())
+            release.report.update(settings, schema=schema.jsonValue())
 
     def _current_releases(self) -> list[Release]:
         """The last snapshot and the changes after it, oldest first."""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillworks.session import small_table
 from tillworks.sources.filesystem import FileSystem
+from tillworks.sources.releases import ROUTED
+from tillworks.streaming.arrivals import watch_parquet
 from tillworks.streaming.keyed import REMOVED, KeyedTable
 
 
@@ -29,12 +32,28 @@ class StreamOutput:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append a stream to a table exactly once, through Spark's file sink."""
-        files = FileSystem(self.spark, self.folder)
-        if not files.exists(self._schema_path(name)):
-            files.write_json(self._schema_path(name), rows.schema.jsonValue())
+        self._declare(name, rows.schema.jsonValue())
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
         self._start(name, writer.option("path", f"{self.folder}/{name}"))
 
+    def route(
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Append each row to the table that ``destination`` names, with one query for all. Once per output."""
+        for name, wanted in columns.items():
+            self._declare(name, {**rows.select(*wanted).schema.jsonValue(), "routed": True})
+        self.append(ROUTED, rows.withColumn("table", destination), ["table", *partition_by])
+
+    def relay(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append a stream to a table, and go on with the stream of what arrives there.
+
+        Only stateless queries run with adaptive execution, so this lets a join be split apart from later state.
+        """
+        self.append(name, rows)
+        if not self.interval:
+            self.wait()
+        return watch_parquet(self.spark, f"{self.folder}/{name}", rows.schema)
+
     def upsert(self, name: str, aggregated: DataFrame, keys: Sequence[str]) -> None:
         """After each batch, upsert the groups that it changed into a keyed table."""
         table = self._keyed_table(name, keys, aggregated.drop(REMOVED).schema)
@@ -42,17 +61,7 @@ class StreamOutput:
 
     def update(self, name: str, aggregated: DataFrame, key: str, stored: DataFrame) -> None:
         """Like ``upsert``, but into a copy of a stored table, to which no key is ever added."""
-        table = self._keyed_table(name, [key], stored)
-
-        def update_known(changed: DataFrame) -> None:
-            # State is committed only when a partition is read to its end, which a join does not promise.
-            changed.persist().count()
-            try:
-                table.upsert(changed.join(stored.select(key), key))
-            finally:
-                changed.unpersist()
-
-        self._for_each_batch(name, aggregated, "update", update_known)
+        self._for_each_batch(name, aggregated, "update", self._keyed_table(name, [key], stored, closed=True).upsert)
 
     def replace(self, name: str, aggregated: DataFrame, report: Callable[[DataFrame], DataFrame]) -> None:
         """After each batch, replace a table by the report on all groups."""
@@ -77,12 +86,22 @@ class StreamOutput:
         files = FileSystem(self.spark, self.folder)
         if not files.exists(self._schema_path(name)):
             return KeyedTable(self.spark, f"{self.folder}/{name}").read()
-        schema = StructType.fromJson(files.read_json(self._schema_path(name)))
+        declared = files.read_json(self._schema_path(name))
+        schema = StructType.fromJson(declared)
+        if declared.get("routed"):
+            return self.read(ROUTED).where(F.col("table") == name).select(*schema.names)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
 
-    def _keyed_table(self, name: str, keys: Sequence[str], initial: DataFrame | StructType) -> KeyedTable:
+    def _declare(self, name: str, description: dict) -> None:
+        files = FileSystem(self.spark, self.folder)
+        if not files.exists(self._schema_path(name)):
+            files.write_json(self._schema_path(name), description)
+
+    def _keyed_table(
+        self, name: str, keys: Sequence[str], initial: DataFrame | StructType, closed: bool = False
+    ) -> KeyedTable:
         table = KeyedTable(self.spark, f"{self.folder}/{name}")
-        table.create(keys, initial)
+        table.create(keys, initial, closed)
         return table
 
     def _for_each_batch(self, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame], None]) -> None:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.operators.grouping import dimension_counts
-from tillworks.operators.regression import LinearModel
+from tillworks.plans.pricing.models import score_with_saved_model
 from tillworks.plans.purchases.reports import DIMENSIONS, invalid_dates, report
 from tillworks.plans.transactions import orders
 from tillworks.sources import records
@@ -29,15 +30,14 @@ def track_purchase_counts(purchases: DataFrame, output: StreamOutput) -> None:
 
 def score_purchases(purchases: DataFrame, output: StreamOutput, model_path: str) -> None:
     """Append every purchase's invoice number and price to ``scored``, beside a saved model's prediction."""
-    model = LinearModel.load(output.spark, model_path)
-    output.append("scored", purchases.select("invoice_no", "price", model.prediction().alias("predicted_price")))
+    output.append("scored", score_with_saved_model(purchases, model_path, ["invoice_no", "price"]))
 
 
 def ingest_csv_files(folder: DropFolder, output: StreamOutput) -> None:
     """Append the valid order lines of each arriving CSV file to ``lines``, and the others to ``rejected``."""
     parsed = orders.csv_records(folder).drop("modified_at")
-    output.append("lines", records.accepted(parsed))
-    output.append("rejected", records.rejected(parsed))
+    tables = {"lines": records.accepted(parsed).columns, "rejected": records.rejected(parsed).columns}
+    output.route(parsed, F.when(F.isnull("reason"), "lines").otherwise("rejected"), tables)
 
 
 def track_top_products(lines: DataFrame, output: StreamOutput, count: int = 3) -> None:
