@@ -226,7 +226,7 @@ def test_every_stored_file_gets_its_verdict(spark, data_dir, stored_files):
     assert_rows(quality.where("accepted > 0").select("file_path", "accepted"), loaded.items())
     for ending in ("json", "xml", "xlsx"):
         intact = documents(stored_files, ending)
-        expected = [(path, len(rows), True) for path, rows in intact.items() if rows]
+        expected = [(path, len(rows), True) for path, rows in intact.items()]
         expected += [(path, 0, False) for path in stored_files.keys() - intact if path.endswith(f".{ending}")]
         files = quality.where(quality.file_path.endswith(f".{ending}"))
         assert_rows(files.selectExpr("file_path", "accepted + rejected", "readable"), expected)
@@ -238,3 +238,79 @@ def test_the_stored_drop_folder_loads_alike_once_unpacked(spark, data_dir, store
     loose = jobs.load_order_files(deliver(stored_files), output)
     for table in ("lines", "rejected"):
         assert_rows(loose[table], packed[table])
+
+
+def test_no_file_or_record_is_lost_or_stops_the_job(deliver, output):
+    wide = ",".join(['"1"'] * 100_000)
+    files = {
+        "wide.csv": f"header\n{wide}\n1,2,3,4,0\n".encode(),
+        "_late.csv": as_delimited([("2", "2", "3", "4", "0")]),
+        "empty.json": b"",
+        "tabs.txt": b"header\n\t\t\t\t\n",
+        "return.csv": b'header\n3,"a\rb",3,4,0\n',
+    }
+    release = jobs.extract_text(deliver(files), output)
+    expected = [("wide.csv", "1", "2"), ("_late.csv", "2", "2"), ("tabs.txt", None, None), ("return.csv", "3", "a\rb")]
+    assert_rows(release["records"].select("file_path", "order_id", "product_id"), expected)
+    assert_rows(release["rejected"].select("file_path", "record"), [("wide.csv", wide)])
+    assert_rows(release["unreadable"].select("file_path"), [("empty.json",)])
+
+
+def test_a_broken_json_line_costs_no_other(deliver, output):
+    broken = ['{"OrderID": 2', '{"OrderID": 3} x', '[{"OrderID": 4}]', "5", '{"OrderID": NaN}']
+    lines = ['{"Discount": 0.10, "OrderID": 1, "Note": {}}', " \t", *broken, '{"ProductID": " \\u00e9", "Quantity": null}']
+    release = jobs.extract_json_lines(deliver({"a.jsonl": "\r\n".join(lines).encode("utf-8-sig")}), output)
+    assert_rows(release["records"], [("a.jsonl", "1", None, None, None, "0.10"), ("a.jsonl", None, " é", None, None, None)])
+    assert_rows(release["rejected"].select("file_path", "record"), [("a.jsonl", line) for line in broken])
+
+
+def test_each_workbook_column_gets_its_own_type(deliver, output):
+    text, number = '<c t="inlineStr"><is><t>{}</t></is></c>'.format, "<c><v>{}</v></c>".format
+    rows = [
+        [text(" id"), text("rate"), text("")],
+        [number("3.0"), text("3.0"), number("1.50")],
+        [text(" +4 "), number("1E3"), text(" two"), number(2**63)],
+    ]
+    sheet = deliveries.workbook("".join(f"<row>{''.join(row)}</row>" for row in rows))
+    release = jobs.load_workbook_cells(deliver({"a.xlsx": sheet, "cut.xlsx": sheet[:99]}), output)
+    expected = [
+        (2, 0, " id", "bigint", 3, None, None),
+        (3, 0, " id", "bigint", 4, None, None),
+        (2, 1, "rate", "double", None, 3.0, None),
+        (3, 1, "rate", "double", None, 1000.0, None),
+        (2, 2, None, "string", None, None, "1.50"),
+        (3, 2, None, "string", None, None, " two"),
+        (3, 3, None, "double", None, 2.0**63, None),
+    ]
+    assert_rows(release["cells"].drop("file_path"), expected)
+    assert_rows(release["unreadable"].select("file_path"), [("cut.xlsx",)])
+
+
+def test_rejected_records_name_their_first_bad_field(spark, data_dir, stored_files):
+    expected = []
+    for ending in records.READERS:
+        for path, rows in documents(stored_files, ending).items():
+            for _, fields in rows:
+                judged = zip(deliveries.LABELS, fields, typed_plainly(fields), strict=True)
+                expected += [(path, ending, label, text.strip(" ")) for label, text, value in judged if value is False][:1]
+    found = queries.rejected_transaction_records(spark, data_dir)
+    assert_rows(found.where("reason = 'bad_number'").select("file_path", "format", "field", "value"), expected)
+    others = found.where("reason != 'bad_number'").selectExpr("reason", "field", "value = record")
+    assert_rows(others.distinct(), [("too_many_fields", None, True)])
+
+
+def test_a_csv_export_is_typed_by_all_of_its_files(spark, tmp_path, output):
+    folder, header = tmp_path / "export", "id,unit.price,table,unused\n"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(f'{header} 1 ,2," a ""b""\r\nc",""\n,,,\n'.encode())
+    (folder / "b.csv").write_bytes(f"{header}1,1e1,7,\nx,x,x,x,x\n".encode())
+    release = jobs.load_csv_export(spark, str(folder), output)
+    assert_rows(release["rows"], [(1, 2.0, ' a "b"\r\nc', None), (None,) * 4, (1, 10.0, "7", None)])
+    assert release["rejected"].count() == 1
+    expected = [
+        ("id", 0, "bigint", 3, 2, 1, 2.0),
+        ("unit.price", 1, "double", 3, 2, 2, 12.0),
+        ("table", 2, "string", 3, 2, 2, 10.0),
+        ("unused", 3, "double", 3, 0, 0, 0.0),
+    ]
+    assert_rows(release["profile"], expected)

@@ -34,12 +34,16 @@ BATCH_JOBS = (
     pricing.learn_purchase_codes,
     pricing.correlate_purchases,
     pricing.train_price_models,
+    pricing.train_purchase_model,
     pricing.score_table,
     transactions.extract_text,
     transactions.extract_xml_elements,
     transactions.load_workbooks,
     transactions.load_order_files,
-    transactions.load_export,
+    transactions.list_rejected_records,
+    transactions.load_workbook_cells,
+    transactions.load_csv_export,
+    transactions.extract_json_lines,
     transactions.find_top_products,
     transactions.find_orders_within_range,
     transactions.merge_order_files,
@@ -47,6 +51,7 @@ BATCH_JOBS = (
     rentals.list_film_renters,
     rentals.list_category_renters,
     segments.segment_demographics,
+    segments.choose_segment_count,
     segments.export_segments,
     segments.refine_segments,
     segments.segment_renters,

@@ -7,5 +7,6 @@ clusterings share their passes, and every random choice comes from a hash of the
 
 from tillworks.operators.kmeans.fitting import fit_kmeans, refine_centroids
 from tillworks.operators.kmeans.model import Centroids, Clustering
+from tillworks.operators.kmeans.silhouettes import mean_silhouettes, with_silhouette
 
-__all__ = ["Centroids", "Clustering", "fit_kmeans", "refine_centroids"]
+__all__ = ["Centroids", "Clustering", "fit_kmeans", "mean_silhouettes", "refine_centroids", "with_silhouette"]

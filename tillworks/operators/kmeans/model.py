@@ -25,7 +25,7 @@ class Centroids:
         if not len(self.places):
             return F.lit(None).cast("int")
         candidates = ", ".join(
-            f"named_struct('distance', {self._squared_distance(place)}, 'cluster', {cluster})"
+            f"named_struct('distance', {self.squared_distance(place)}, 'cluster', {cluster})"
             for cluster, place in enumerate(self.places)
         )
         return F.expr(f"array_min(array({candidates})).cluster")
@@ -34,7 +34,8 @@ class Centroids:
         """Add each row's cluster. This needs no shuffle and works on streams too."""
         return df.withColumn(name, self.nearest())
 
-    def _squared_distance(self, place: Sequence[float]) -> str:
+    def squared_distance(self, place: Sequence[float]) -> str:
+        """SQL for a row's squared distance to a place."""
         coordinates = zip(self.features, place, strict=True)
         return " + ".join(f"pow({quoted(name)} - {float(at)!r}D, 2)" for name, at in coordinates)
 

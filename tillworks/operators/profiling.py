@@ -62,6 +62,34 @@ def column_info(df: DataFrame) -> DataFrame:
     return counted.select(F.inline("columns"), "total_rows")
 
 
+def column_totals(df: DataFrame) -> DataFrame:
+    """Per column of numbers or text: its type, its rows, values and exactly counted distinct values, and a ``total``.
+
+    The total sums the numbers, or the lengths of the texts. One scan serves all columns.
+    """
+    kinds = sorted({kind for _, kind in df.dtypes})
+    slots = [f"value_{number}" for number in range(len(kinds))]
+
+    def cell(position: int, name: str, kind: str) -> Column:
+        value = F.col(quoted(name))
+        held = ((value if kind == other else F.lit(None).cast(other)).alias(slot) for other, slot in zip(kinds, slots))
+        amount = (F.length(value) if kind == "string" else value).cast("double")
+        return F.struct(F.lit(position).alias("position"), *held, amount.alias("amount"))
+
+    columns = [(position, name, kind) for position, (name, kind) in enumerate(df.dtypes)]
+    cells = df.select(F.inline(F.array(*(cell(*column) for column in columns))))
+    values = cells.groupBy("position", *slots).agg(F.count("*").alias("copies"), F.sum("amount").alias("amount"))
+    figures = values.groupBy("position").agg(
+        F.sum("copies").alias("n_rows"),
+        F.sum(F.when(F.isnotnull("amount"), F.col("copies"))).alias("n_values"),
+        F.count("amount").alias("n_distinct"),
+        F.sum("amount").alias("total"),
+    )
+    named = small_table(df.sparkSession, columns, "position int, column_name string, data_type string")
+    joined = named.join(F.broadcast(figures), "position", "left").fillna(0)
+    return joined.select("column_name", "position", "data_type", *figures.columns[1:])
+
+
 def describe(
     df: DataFrame, columns: Sequence[str] | None = None, percents: Sequence[int] = QUARTILES
 ) -> DataFrame:

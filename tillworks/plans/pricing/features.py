@@ -18,6 +18,7 @@ from tillworks.plans.purchases.reports import DIMENSIONS
 # The category values that the models know, in the order of their codes.
 LABELS = {"gender": ["Female", "Male"], "payment_method": ["Cash", "Credit Card", "Debit Card"]}
 
+PERIODS = ("month", "year")
 SHOPPER_FEATURES = ("gender", "age")
 ALL_FEATURES = ("gender", "age", "payment_method")
 
@@ -30,11 +31,14 @@ def is_usable(inputs: Iterable[str] = ()) -> Column:
     return usable
 
 
-def with_periods(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Derive ``month`` and ``year`` where they are among the inputs but not stored; null for an invalid date."""
-    periods = year_and_month("invoice_date").items()
-    wanted = {name: value for name, value in periods if name in inputs and name not in rows.columns}
-    return rows.withColumns({name: F.when(is_date("invoice_date"), value) for name, value in wanted.items()})
+def with_periods(rows: DataFrame, inputs: Sequence[str] = PERIODS) -> DataFrame:
+    """Derive ``month`` and ``year`` where they are among the inputs but not stored.
+
+    They are the date's second and third piece if that is one to four digits, otherwise null. The date is not checked.
+    """
+    pieces = date_pieces("invoice_date")
+    wanted = {name: pieces[name] for name in PERIODS if name in inputs and name not in rows.columns}
+    return rows.withColumns({name: F.when(text.rlike(r"^[0-9]{1,4}\z"), text).cast("int") for name, text in wanted.items()})
 
 
 def needing_codes(rows: DataFrame, inputs: Sequence[str]) -> list[str]:

@@ -7,10 +7,12 @@ from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillworks.operators.correlation import correlations
 from tillworks.operators.encoding import encode, learn_codes
-from tillworks.operators.regression import LinearModel
+from tillworks.operators.regression import LinearModel, error_metrics, fit_linear_models
+from tillworks.operators.splitting import train_test_split
 from tillworks.plans.pricing.features import (
     ALL_FEATURES,
     SHOPPER_FEATURES,
@@ -82,6 +84,42 @@ def train_price_models(
     return release
 
 
+def train_purchase_model(
+    warehouse: Warehouse,
+    output: str,
+    model_path: str,
+    features: Sequence[str],
+    target: str,
+    test_share: float = 0.2,
+    seed: int = 0,
+    table: str = "purchasehistory",
+) -> Release:
+    """Fit any purchase column on any others, and save the model with the category codes learnt from the data.
+
+    Publishes the ``scored`` purchases in encoded form, each with its ``split`` and what the reloaded model has
+    ``predicted``; the ``errors`` on the test rows; and the ``unusable`` purchases, which lack a feature or the target.
+    """
+    spark, inputs = warehouse.spark, [*features, target]
+    if not features or len(set(inputs)) < len(inputs):
+        raise ValueError("give at least one feature, and no column twice among the features and the target")
+    purchases = warehouse.table(table, like="purchasehistory")
+    texts = [name for name, kind in purchases.dtypes if kind == "string" and name in (*DIMENSIONS, *inputs)]
+    codes, dated = learn_codes(purchases, texts), with_periods(purchases)
+    lacking = F.array_contains(F.array(*map(F.isnull, inputs)), True)
+    split = train_test_split(dated.where(~lacking).select(*purchases.columns), test_share, seed)
+
+    training = encode(with_periods(split.where("split = 'train'")), codes, [name for name in texts if name in inputs])
+    (model,) = fit_linear_models(training, [features], target)
+    model.save(spark, model_path, {"codes": codes})
+
+    scored = score_with_saved_model(split, model_path, split.columns).withColumnRenamed(f"predicted_{target}", "predicted")
+    errors = (value.alias(name) for name, value in error_metrics(target, "predicted").items())
+    with new_release(spark, output) as release:
+        release.write_all({"scored": encode(with_periods(scored), codes, texts), "unusable": dated.where(lacking)})
+        release.write("errors", release["scored"].where("split = 'test'").agg(F.count("*").alias("n_test"), *errors))
+    return release
+
+
 def score_table(
     warehouse: Warehouse,
     output: str,

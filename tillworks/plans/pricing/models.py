@@ -12,7 +12,7 @@ from tillworks.operators.browsing import stack
 from tillworks.operators.encoding import code_among, encode
 from tillworks.operators.grouping import with_keys
 from tillworks.operators.regression import LinearModel, error_metrics, fit_linear_models
-from tillworks.plans.pricing.features import ALL_FEATURES, LABELS, is_usable, needing_codes, with_periods
+from tillworks.plans.pricing.features import ALL_FEATURES, LABELS, is_usable, with_periods
 from tillworks.session import small_table
 from tillworks.sources.releases import latest_release
 
@@ -46,7 +46,7 @@ def score_with_saved_model(rows: DataFrame, model_path: str, keep: Sequence[str]
     model, saved = LinearModel.load(spark, model_path), latest_release(spark, model_path)
     inputs = with_periods(rows.withColumn("_kept", F.struct(*keep)), model.features)
     if "codes" in saved.tables:
-        learnt = needing_codes(inputs, model.features)
+        learnt = [term.column for term in model.terms if not term.labels and (term.column, "string") in inputs.dtypes]
         unknown = {name: F.raise_error(F.lit(f"unknown {name}")) if strict else F.lit(0) for name in learnt}
         inputs = encode(inputs, saved["codes"], learnt)
         inputs = inputs.withColumns({name: F.coalesce(name, fallback) for name, fallback in unknown.items()})

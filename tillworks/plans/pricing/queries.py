@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import splitting
-from tillworks.operators.browsing import decimals_as_doubles
+from tillworks.operators.browsing import decimals_as_doubles, stack
 from tillworks.operators.encoding import learn_codes
 from tillworks.plans.pricing import features, jobs, models
 from tillworks.plans.pricing.features import ALL_FEATURES, SHOPPER_FEATURES
 from tillworks.plans.purchases.reports import DIMENSIONS
+from tillworks.session import run_concurrently
 from tillworks.sources.scratch import scratch_path
 from tillworks.sources.warehouse import ParquetWarehouse, load_table
 
 TEST_SHARE, SEED = 0.2, 0
 FIRST_TEST_YEAR = 2024
 
+ENCODED_COLUMNS = ("gender", "age", "category", "quantity", "price", "payment_method", "shopping_mall", "month", "year")
+FEATURES_BY_TARGET = {
+    "price": ("category", "shopping_mall", "month"),
+    "quantity": tuple(name for name in ENCODED_COLUMNS if name != "quantity"),
+}
+
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and keep the integer code of every gender, category, payment method and mall."""
@@ -54,6 +63,19 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_price_models(warehouse, output, model_path, test_share=TEST_SHARE, seed=SEED)["models"]
 
 
+def train_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and reload a price and a quantity model on learnt codes; each one's value for its purchases."""
+    warehouse = ParquetWarehouse(spark, data_dir)
+
+    def scored(target: str) -> DataFrame:
+        paths = scratch_path(spark, "training"), scratch_path(spark, "model")
+        release = jobs.train_purchase_model(warehouse, *paths, FEATURES_BY_TARGET[target], target, TEST_SHARE, SEED)
+        return release["scored"].select("invoice_no", *ENCODED_COLUMNS, "split", "predicted")
+
+    tables = run_concurrently(spark, [partial(scored, target) for target in FEATURES_BY_TARGET])
+    return decimals_as_doubles(stack(dict(zip(FEATURES_BY_TARGET, tables, strict=True)), "target"))
+
+
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both price models' errors on purchases made after those that they were trained on."""
     split = features.split_by_year(_purchases(spark, data_dir), FIRST_TEST_YEAR)

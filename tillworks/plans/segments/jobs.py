@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.text import matches_search
 from tillworks.operators.distributions import histogram
-from tillworks.operators.kmeans import Centroids, fit_kmeans, refine_centroids
+from tillworks.operators.kmeans import Centroids, fit_kmeans, mean_silhouettes, refine_centroids, with_silhouette
 from tillworks.operators.profiling import describe
 from tillworks.plans.rentals.activity import BEHAVIOUR_FEATURES, RentalTables, customer_features
 from tillworks.plans.segments import behaviour, demographics
 from tillworks.plans.segments.demographics import FEATURES, SEGMENT_COUNTS, is_complete
-from tillworks.session import run_concurrently
+from tillworks.session import run_concurrently, small_table
 from tillworks.sources.releases import Release, latest_release, new_release, publish
 from tillworks.sources.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
@@ -53,6 +53,34 @@ def segment_demographics(warehouse: Warehouse, output: str, seed: int = 42) -> R
     return release
 
 
+def choose_segment_count(
+    warehouse: Warehouse, output: str, features: Sequence[str] = FEATURES, min_k: int = 2, max_k: int = 10, seed: int = 42
+) -> Release:
+    """Segment the assessed mall customers for every k in a range, and keep the k with the best mean silhouette.
+
+    Publishes the inertia and mean silhouette of all ``candidates``, and the winner's ``centroids`` and ``members``,
+    each member with its own silhouette. Ties go to the lowest k, which the report names.
+    """
+    if not 2 <= min_k <= max_k:
+        raise ValueError(f"k must run upwards from at least 2, not from {min_k} to {max_k}")
+    spark, counts = warehouse.spark, range(min_k, max_k + 1)
+    points = checkpointed(demographics.distinct_scores(*_mall_tables(warehouse)).where(is_complete()))
+    fits = dict(zip(counts, fit_kmeans(points, [(features, k) for k in counts], seed), strict=True))
+    scores = dict(zip(counts, mean_silhouettes(points, list(fits.values())), strict=True))
+    # Rounding keeps the order of summation from deciding between equal clusterings.
+    best = max(counts, key=lambda k: round(scores[k], 12))
+    candidates = [(k, fits[k].inertia, scores[k]) for k in counts]
+    tables = {
+        "members": with_silhouette(points.selectExpr("*", f"{best} AS k"), fits[best]),
+        "centroids": fits[best].as_table(spark),
+        "candidates": small_table(spark, candidates, "k int, inertia double, mean_silhouette double"),
+    }
+    with new_release(spark, output) as release:
+        release.write_all(tables)
+        release.report["k"] = best
+    return release
+
+
 def export_segments(
     warehouse: Warehouse, output: str, k: int = SEGMENT_COUNTS["full"], file_format: str = "parquet", seed: int = 42
 ) -> Release:

@@ -64,6 +64,11 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.elbow_table(spark, demographics.fit_elbow(customer_scores_distinct(spark, data_dir)))
 
 
+def choose_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fully assessed mall customer's segment and silhouette, for the k from 2 to 10 that separates them best."""
+    return jobs.choose_segment_count(ParquetWarehouse(spark, data_dir), scratch_path(spark, "choice"))["members"]
+
+
 def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where five given centroids on income and spending score settle, with each one's size and inertia."""
     warehouse, output = ParquetWarehouse(spark, data_dir), scratch_path(spark, "refined")

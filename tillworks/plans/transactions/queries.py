@@ -71,6 +71,16 @@ def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(release["lines"])
 
 
+def rejected_transaction_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all five file formats that loading sets aside, each with the field and value at fault."""
+    return jobs.list_rejected_records(_deliveries(spark, data_dir), scratch_path(spark, "rejected"))["rejected"]
+
+
+def load_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filled cell of all intact workbooks, under its own heading and in the type that its column needs."""
+    return jobs.load_workbook_cells(_deliveries(spark, data_dir), scratch_path(spark, "cells"))["cells"]
+
+
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of loading all formats: every file's accepted and rejected records, even if it has none."""
     folder = _deliveries(spark, data_dir)

@@ -1,34 +1,36 @@
-"""Loading tables that another system has exported, with the columns and types that the files themselves show."""
+"""Loading CSV exports of any layout, with the names in their header and the types that their values show."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillworks.functions.columns import quoted
+from tillworks.functions.inference import column_type
 
-# Holds the text of a line that does not fit the table, and is null in all other rows.
+# Holds the text of a record that has more or fewer fields than the header, and is null in all other rows.
 MALFORMED = "_malformed"
 
-# Both formats have a record per line, so Spark splits a file of any size among tasks.
-EXPORT_FORMATS = {
-    "csv": ("csv", {"header": "true", "inferSchema": "true", "enforceSchema": "false", "escape": '"'}),
-    "jsonl": ("json", {}),
-}
 
+def read_csv_export(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
+    """Read a CSV file, or a folder of files with the same header. Only empty fields are null.
 
-def read_export(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:
-    """Read a file, or a folder of like files, as CSV with a header or as JSON Lines.
-
-    Each column gets the narrowest type that holds all its values, which takes one more pass over the data.
-    CSV files whose headers differ are an error, not a table with its columns mixed up.
+    Each column becomes ``bigint``, ``double`` or ``string``, judged on every well-formed record in one more pass.
+    Files whose headers differ are an error, not a table with its columns mixed up. Turn ``multiline`` off if no
+    field holds a line break; a large file is then split among tasks.
     """
-    if file_format not in EXPORT_FORMATS:
-        raise ValueError(f"file_format must be one of {sorted(EXPORT_FORMATS)}, not {file_format!r}")
-    source, options = EXPORT_FORMATS[file_format]
-    reader = spark.read.format(source).options(columnNameOfCorruptRecord=MALFORMED, **options)
-    schema = StructType([column for column in reader.load(location).schema if column.name != MALFORMED])
-    rows = reader.schema(schema.add(MALFORMED, "string")).load(location)
-    # The generator keeps fields from being pruned; the parser would then not notice what is wrong with them.
-    return rows.select(F.inline(F.array(F.struct(*map(quoted, rows.columns)))))
+    reader = spark.read.options(
+        header=True, enforceSchema=False, escape='"', multiLine=multiline, columnNameOfCorruptRecord=MALFORMED
+    )
+    header = reader.csv(location).schema
+    values = {name: F.nullif(F.col(quoted(name)), F.lit("")) for name in header.names}
+    parsed = reader.schema(header.add(MALFORMED, "string")).csv(location)
+    # The generator keeps fields from being pruned; the parser would then not notice that some are missing.
+    rows = parsed.select(F.inline(F.array(F.struct(*map(quoted, parsed.columns)))))
+
+    kinds = rows.where(F.isnull(MALFORMED)).agg(*map(column_type, values.values())).first()
+    typed = (
+        (value if kind == "string" else F.trim(value).try_cast(kind)).alias(name)
+        for (name, value), kind in zip(values.items(), kinds, strict=True)
+    )
+    return rows.select(*typed, MALFORMED)

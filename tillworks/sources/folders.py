@@ -34,8 +34,8 @@ class DropFolder(ABC):
         """One row per file with one of the endings, with its bytes as ``content``."""
 
     @abstractmethod
-    def lines(self, ending: str) -> DataFrame:
-        """One row per ``line`` after each file's first. Lines end in LF or CRLF; those of only spaces are left out."""
+    def lines(self, ending: str, header: bool = True) -> DataFrame:
+        """One row per ``line`` after any ``header``. Lines end in LF or CRLF; those of only spaces are left out."""
 
 
 @dataclass(frozen=True)
@@ -59,12 +59,12 @@ class LooseFolder(DropFolder):
         files = self._load("binaryFile", schema, endings, {}).select("file_path", "modified_at", "content")
         return files if overlooked is None else files.union(overlooked)
 
-    def lines(self, ending: str) -> DataFrame:
+    def lines(self, ending: str, header: bool = True) -> DataFrame:
         split = self._load("text", "value string", [ending], {"lineSep": "\n"})
         split = split.withColumn("value", F.make_valid_utf8("value"))
-        lines = _tidied(split.mapInArrow(_without_headers, split.schema), "value")
+        lines = _tidied(split.mapInArrow(_without_headers, split.schema) if header else split, "value")
         overlooked = self._overlooked([ending])
-        return lines if overlooked is None else lines.union(_lines_in(overlooked))
+        return lines if overlooked is None else lines.union(_lines_in(overlooked, header))
 
     def _overlooked(self, endings: Sequence[str], ignore_case: bool = False) -> DataFrame | None:
         if not self.thorough:
@@ -110,8 +110,8 @@ class PackedFolder(DropFolder):
         wanted = path.startswith(self.prefix) & path.rlike(rf"{_ending_pattern(endings, ignore_case)}\z")
         return self.table.where(wanted).select("file_path", "modified_at", "content")
 
-    def lines(self, ending: str) -> DataFrame:
-        return _lines_in(self.files([ending]))
+    def lines(self, ending: str, header: bool = True) -> DataFrame:
+        return _lines_in(self.files([ending]), header)
 
 
 def open_folder(spark: SparkSession, location: str) -> DropFolder:
@@ -126,9 +126,9 @@ def _ending_pattern(endings: Sequence[str], ignore_case: bool) -> str:
     return rf"{'(?i)' if ignore_case else ''}\.({'|'.join(map(re.escape, endings))})"
 
 
-def _lines_in(files: DataFrame) -> DataFrame:
+def _lines_in(files: DataFrame, header: bool) -> DataFrame:
     lines = F.posexplode(F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n")).alias("number", "line")
-    return _tidied(files.select("file_path", "modified_at", lines).where("number > 0"), "line")
+    return _tidied(files.select("file_path", "modified_at", lines).where(F.col("number") >= int(header)), "line")
 
 
 def _tidied(lines: DataFrame, name: str) -> DataFrame:

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DecimalType, IntegerType, IntegralType, StringType, StructField, StructType
 
+from tillworks.functions.inference import column_type, narrowest_type
 from tillworks.functions.numbers import parse_exact
 from tillworks.sources import decoders
 from tillworks.sources.folders import DropFolder
@@ -95,6 +96,15 @@ def read_json(folder: DropFolder, layout: Layout) -> DataFrame:
     return _decode(folder, "json", partial(decoders.json_records, layout.labels), layout.text_fields)
 
 
+def read_json_lines(folder: DropFolder, layout: Layout, ending: str = "jsonl") -> DataFrame:
+    """Raw records from files with one JSON object per line. Blank lines are skipped, and any other is rejected alone."""
+    schema = StructType([StructField("file_path", StringType()), *layout.text_fields, StructField("record", StringType())])
+    lines = folder.lines(ending, header=False).where(F.col("line").rlike(r"\S")).select("file_path", "line")
+    decoded = lines.mapInArrow(partial(decoders.json_lines, layout.labels, to_arrow_schema(schema)), schema)
+    reason = F.when(F.isnotnull("record"), "not one JSON object")
+    return decoded.withColumns({"reason": reason, "error": F.lit(None).cast("string")})
+
+
 def read_xml(folder: DropFolder, layout: Layout) -> DataFrame:
     """Raw records, with their ``position`` from 0, from the children of each XML document's root."""
     decoder = partial(decoders.xml_records, layout.root_tag, layout.record_tag, layout.labels)
@@ -115,6 +125,24 @@ def read_workbooks(folder: DropFolder, layout: Layout) -> DataFrame:
     return _decode(folder, "xlsx", partial(decoders.sheet_rows, len(layout.fields)), layout.text_fields)
 
 
+def read_workbook_cells(folder: DropFolder) -> DataFrame:
+    """One record per filled cell below the header of each workbook's first sheet, whatever its columns.
+
+    Each column of each file has its own ``data_type``, which tells whether the value stands in ``bigint_value``,
+    ``double_value`` or ``string_value``. ``position`` counts the columns from 0.
+    """
+    fields = StructType.fromDDL("sheet_row int, column_name string, text string, stored string").fields
+    cells = _decode(folder, "xlsx", decoders.sheet_cells, fields)
+    # A numeric cell is whole by its value, a text cell only by its spelling.
+    numeral = F.when(F.isnull("stored"), F.trim("text")).otherwise(F.regexp_replace("text", r"\.0+\z", ""))
+    # The file format bounds a column to about a million cells.
+    kind = F.max(narrowest_type(numeral)).over(Window.partitionBy("file_path", "position"))
+    values = {"bigint": numeral, "double": numeral, "string": F.coalesce("stored", "text")}
+    typed = (F.when(F.col("data_type") == name, value.try_cast(name)).alias(f"{name}_value") for name, value in values.items())
+    place = ["file_path", "sheet_row", "position", "column_name"]
+    return cells.withColumn("data_type", kind).select(*place, "data_type", *typed, *_VERDICT)
+
+
 # The reader for each file ending.
 READERS = {
     "csv": read_delimited,
@@ -156,6 +184,30 @@ def with_types(raw: DataFrame, layout: Layout, reject_misfits: bool = True) -> D
     return checked.withColumns({field.column: F.col(name) for name, field in typed.items()}).drop(*typed)
 
 
+def faults(raw: DataFrame, layout: Layout) -> DataFrame:
+    """The unreadable files, and the raw records that ``with_types`` would reject, with what is wrong in each.
+
+    The ``reason`` is ``too_many_fields``, with the whole line as ``value``, or ``bad_number``, with the first
+    ``field`` that does not fit its type and its trimmed text as ``value``.
+    """
+
+    def fault(reason: str, label: str | None, value: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(label).cast("string").alias("field"), value.alias("value"))
+
+    misfits = (
+        F.when(
+            (F.trim(field.column) != "") & parse_exact(field.column, field.data_type).isNull(),
+            fault("bad_number", field.label, F.trim(field.column)),
+        )
+        for field in layout.fields
+        if not isinstance(field.data_type, StringType)
+    )
+    first = F.coalesce(F.when(F.isnotnull("reason"), fault("too_many_fields", None, F.col("record"))), *misfits)
+    record = F.coalesce("record", F.to_json(F.struct(*layout.columns))).alias("record")
+    faulty = raw.withColumn("fault", first).where("fault IS NOT NULL OR error IS NOT NULL")
+    return faulty.select("file_path", "format", "fault.*", record, "error")
+
+
 def reject(records: DataFrame, layout: Layout, reason: Column) -> DataFrame:
     """Also reject the records for which ``reason`` is not null."""
     as_text = F.when(F.isnotnull("reason"), F.to_json(F.struct(*layout.columns)))
@@ -213,19 +265,11 @@ def infer_types(records: DataFrame, layout: Layout) -> DataFrame:
     That is ``bigint``, ``double`` or ``string``; a field without values is ``double``.
     """
     labelled = records.select("file_path", *(F.trim(field.column).alias(field.label) for field in layout.fields))
-    value = F.col("value")
-    whole = value.rlike(r"^[+-]?[0-9]++\z") & value.try_cast("bigint").isNotNull()
-    numeral = value.rlike(r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
-    filled = F.count_if(value != "")
-    inferred = (
-        F.when((filled > 0) & (F.count_if(whole) == filled), "bigint")
-        .when(F.count_if(numeral) == filled, "double")
-        .otherwise("string")
-    )
+    value = F.nullif("value", F.lit(""))
     return (
         labelled.unpivot("file_path", None, "column_name", "value")
         .groupBy("file_path", "column_name")
-        .agg(inferred.alias("inferred_type"), filled.alias("n_values"))
+        .agg(column_type(value).alias("inferred_type"), F.count(value).alias("n_values"))
     )
 
 
