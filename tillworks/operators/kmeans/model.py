@@ -61,10 +61,13 @@ class Clustering:
         return Clustering(centroids, self.means[order], self.sizes[order], self.inertias[order])
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        """One row per ``cluster`` with the centroid that labelled its members, its ``size`` and its ``inertia``."""
+        """One row per ``cluster`` with its mean, ``size`` and ``inertia``.
+
+        Fits run until no point moves, so the means reproduce the labels unless the iteration limit was reached.
+        """
         rows = [
             (cluster, *place, int(self.sizes[cluster]), float(self.inertias[cluster]))
-            for cluster, place in enumerate(self.centroids.places)
+            for cluster, place in enumerate(self.means.tolist())
         ]
         features = ", ".join(f"{quoted(name)} double" for name in self.centroids.features)
         return small_table(spark, rows, f"cluster int, {features}, size bigint, inertia double")

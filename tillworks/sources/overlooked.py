@@ -63,6 +63,8 @@ def read_overlooked(spark: SparkSession, search: Search) -> DataFrame:
 
 def watch_overlooked(spark: SparkSession, search: Search) -> DataFrame:
     """The same as a stream, in which each file appears once."""
+    # Without this, a Python source limits a run that should catch up to one batch, even if that is only a repeated one.
+    spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
     spark.dataSource.register(_ArrivingPaths)
     paths = spark.readStream.load(format=_ArrivingPaths.name(), **asdict(search))
     return paths.mapInArrow(partial(_read_files, search), _FILES)
