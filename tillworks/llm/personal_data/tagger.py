@@ -17,6 +17,9 @@ from tillworks.llm.personal_data.rules import Span
 # This many windows pass through the network together, so that a step's arrays stay in the processor's cache.
 WINDOWS_AT_ONCE = 1024
 
+# By character code, whether it is an ASCII letter or digit.
+_IN_WORD = np.array([bytes([code]).isalnum() for code in range(BEYOND + 1)])
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -32,7 +35,8 @@ class Tagger:
 
         Each window is first decoded alone. Neighbours may then disagree about their overlap, so every chain of
         windows that tagged anything is decoded again as one sequence, in which each position has the scores of the
-        window that answers for it. A span may therefore cross any number of windows.
+        window that answers for it. A span may therefore cross any number of windows. In that second decoding no span
+        may begin inside a word or number, since masking it would leave the first characters readable.
         """
         counts = np.array([-(-len(text) // self.core) for text in texts], np.int64)
         bases = offsets_of(counts * self.core + self.margin)
@@ -60,7 +64,9 @@ class Tagger:
             scores = self.network.emissions(windows)
             scores[:, crf.OUTSIDE] -= crf.IMPOSSIBLE * (windows == BEYOND)
             for window in np.flatnonzero(crf.best_tags(scores, self.network.transitions).any(axis=0)):
-                yield numbers[window], scores[self.margin : self.margin + self.core, :, window].copy()
+                own, in_word = scores[:, :, window], _IN_WORD[windows[:, window]]
+                own[1:, 1::2] += crf.IMPOSSIBLE * (in_word[1:] & in_word[:-1])[:, None]
+                yield numbers[window], own[self.margin : self.margin + self.core].copy()
 
     def _spans_of(self, tags: np.ndarray, offset: int) -> Iterator[Span]:
         stops = np.append(np.flatnonzero((tags == crf.OUTSIDE) | (tags % 2 == 1)), len(tags))
