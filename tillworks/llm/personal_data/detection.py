@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import map_texts
 from tillworks.llm.personal_data.network import BEYOND, Network, character_codes, train
-from tillworks.llm.personal_data.rules import KINDS, Span, is_plausible, lookalike, respelled, rule_spans
+from tillworks.llm.personal_data.rules import KINDS, Span, is_plausible, lookalike, respelled, rule_spans, with_other_digits
 from tillworks.llm.personal_data.tagger import Tagger
 
 # The network trains on sequences of this many characters, cut from snippets that reach as far to either side.
 SEQUENCE_LENGTH = 64
 SEQUENCES = 16_384
 
+# Punctuation that may follow a datum in running text.
+_CLOSERS = ".,;:!?)"
+
 _SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()}))
 
@@ -44,7 +47,8 @@ def train_tagger(
 
     At most ``snippets_per_kind`` short snippets are collected for each of the ``kinds``, and as many from anywhere.
     They are chosen by hash, so the tagger does not depend on the order of the rows. Training also shows some spans in
-    other spellings, and numbers that only look like them. Without any span, the tagger finds nothing.
+    other spellings, with other digits and before punctuation, and numbers that only look like them. Without any span,
+    the tagger finds nothing.
     """
     snippets = _snippets(labelled, kinds, snippets_per_kind, seed)
     generator, random = np.random.default_rng(seed), Random(seed)
@@ -132,7 +136,8 @@ def _sequence(snippet: Row, kinds: Sequence[str], random: Random) -> np.ndarray:
             kind, value = None, lookalike(random)
         elif choice < 0.55 and start > done and end < len(snippet.text):
             value = respelled(kind, value, random)
-        pieces += [(None, snippet.text[done:start]), (kind, value)]
+        closer = random.choice(_CLOSERS) * random.choice([0, 0, 0, 1, 2])
+        pieces += [(None, snippet.text[done:start]), (kind, with_other_digits(value, random)), (None, closer)]
         done = end
     pieces.append((None, snippet.text[done:]))
 

@@ -91,6 +91,11 @@ def respelled(kind: str, value: str, random: Random) -> str:
     return value
 
 
+def with_other_digits(value: str, random: Random) -> str:
+    """The value with each digit drawn anew, so that a few examples teach their shape and not their numbers."""
+    return re.sub("[0-9]", lambda _: random.choice(string.digits), value)
+
+
 def lookalike(random: Random) -> str:
     """A made-up number, date, version, key or stutter that is no personal datum."""
     text = "".join(random.choice(_ALPHABETS.get(mark, mark)) for mark in random.choice(_LOOKALIKES))
