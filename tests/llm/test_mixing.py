@@ -1,6 +1,7 @@
 """Domain posteriors, fitted rates and drawn mixtures."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ from tests.support import assert_rows, executed_plan
 from tillworks.llm import queries
 from tillworks.llm.mixing import DomainClassifier, Mixture
 from tillworks.llm.presets import LANGUAGE_TARGETS
+from tillworks.llm.tables import settled
 from tillworks.session import small_table
 
 SYLLABLES = {"code": "if do fi", "law": "lex jus re", "news": "ma ta po"}
@@ -47,6 +49,14 @@ def test_a_text_of_two_domains_belongs_to_both(spark, classifier):
     assert "Python" not in executed_plan(found)
 
 
+def test_a_long_stored_text_is_not_hashed_once_per_word(spark, classifier):
+    # At that cost, this text would take many minutes.
+    stored = settled(documents(spark, [(1, "ifdo fi " * 300_000)]), "long-text")
+    began = time.monotonic()
+    assert classifier.memberships(stored).first().n_tokens == 600_000
+    assert time.monotonic() - began < 120
+
+
 def test_expected_totals_meet_the_targets_and_the_draw_follows_the_plan(spark, classifier, rows):
     docs = documents(spark, rows)
     mixture = Mixture.fit(docs, classifier, TARGETS, budget=30_000)

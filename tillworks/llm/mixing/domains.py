@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.tables import row_key, settled, whole_text
+from tillworks.llm.tables import after, row_key, settled, whole_text
 
 # Words are hashed into this many buckets, which bounds the model that is broadcast.
 BUCKETS = 1 << 16
@@ -55,7 +55,7 @@ class DomainClassifier:
         Tokens are the runs between white space. A text without any, or without a known one, gets the priors.
         """
         words = docs.select(row_key().alias("key"), _words().alias("words"))
-        words = words.select("key", F.size("words").alias("n_tokens"), F.explode_outer("words").alias("word"))
+        words = words.select("key", F.size("words").alias("n_tokens"), F.explode_outer(after("key", "words")).alias("word"))
         weighed = words.withColumn("bucket", _bucket()).join(F.broadcast(self.weights), "bucket", "left")
         sums = [F.sum(F.col("logs")[number]).alias(f"log_{number}") for number in range(len(self.domains))]
         summed = weighed.groupBy("key", "n_tokens").agg(F.count("*").alias("seen"), *sums)

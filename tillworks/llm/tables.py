@@ -25,6 +25,15 @@ def row_key() -> Column:
     return F.concat(digest_of(whole_text()), F.concat_ws("", F.col("doc_id").cast("string")).cast("binary"))
 
 
+def after(key: str, items: str) -> Column:
+    """The array ``items``, to be exploded beside a costly ``key``; null where the key is.
+
+    Generated code computes a column where it is first used. Unless the exploded expression uses the key, that is
+    inside the loop over the items, and a text would be hashed once for each of its words.
+    """
+    return F.when(F.col(key).isNotNull(), F.col(items))
+
+
 def settled(df: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared folder and release the shuffle files that led to them.
 
