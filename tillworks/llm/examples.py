@@ -1,21 +1,35 @@
-"""Drawing a bounded training sample from a table of labels."""
+"""Drawing bounded training samples by hash, so that they depend neither on row order nor on partitioning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.tables import whole_text
 
 
+def shortlist(df: DataFrame, luck: Column, limit: int, per: str | None = None) -> DataFrame:
+    """Narrow the rows down to about twice the ``limit`` least values of ``luck``, a 64-bit hash.
+
+    Ranking them directly would send ``limit`` rows of every partition to one task. Hashes are uniform, so their number
+    tells where to cut instead. With ``per``, each of that column's few non-null values is cut by itself.
+    """
+    group, wanted = F.col(per) if per else F.lit(""), 2 * limit + 64
+    for name, size in df.groupBy(group).agg(F.approx_count_distinct(luck)).collect():
+        if size > wanted:
+            df = df.where((group != name) | (luck < (wanted << 64) // size - (1 << 63)))
+    return df
+
+
 def sample_labels(labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows of ``doc_id`` and ``label``, chosen by a hash of the id.
 
     Rows with a null are ignored, repeated rows count once, and a document whose labels disagree is left out.
     """
-    known = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    luck = F.xxhash64("doc_id")
+    known = shortlist(labels.dropna(subset=["doc_id", "label"]), luck, limit).groupBy("doc_id")
     agreed = known.agg(F.min("label").alias("label"), F.max("label").alias("highest")).where("label = highest")
-    return agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return agreed.select("doc_id", "label").orderBy(luck, "doc_id").limit(limit)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

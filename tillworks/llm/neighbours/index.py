@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import offsets_of, runs_of
+from tillworks.llm.examples import shortlist
 from tillworks.llm.neighbours.trees import Shard, VantageTree
 from tillworks.llm.tables import settled
 
@@ -49,7 +50,8 @@ class VectorIndex:
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = rows.where(F.size("embedding") == dimensions)
         cells = math.ceil(2 * count / shard_rows)
-        sample = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(min(sample_rows, 64 * cells)).toArrow()
+        luck, limit = F.xxhash64("vec_id"), min(sample_rows, 64 * cells)
+        sample = shortlist(rows, luck, limit).orderBy(luck, "embedding").limit(limit).toArrow()
         router = VantageTree.build(_matrix(sample["embedding"].combine_chunks(), dimensions), cells)[0]
 
         @F.arrow_udf("long")

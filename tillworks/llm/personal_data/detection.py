@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import map_texts
+from tillworks.llm.examples import shortlist
 from tillworks.llm.personal_data.network import BEYOND, Network, character_codes, train
 from tillworks.llm.personal_data.rules import KINDS, Span, is_plausible, lookalike, respelled, rule_spans, with_other_digits
 from tillworks.llm.personal_data.tagger import Tagger
+from tillworks.llm.tables import settled
 
 # The network trains on sequences of this many characters, cut from snippets that reach as far to either side.
 SEQUENCE_LENGTH = 64
@@ -48,7 +50,7 @@ def train_tagger(
     At most ``snippets_per_kind`` short snippets are collected for each of the ``kinds``, and as many from anywhere.
     They are chosen by hash, so the tagger does not depend on the order of the rows. Training also shows some spans in
     other spellings, with other digits and before punctuation, and numbers that only look like them. Without any span,
-    the tagger finds nothing.
+    the tagger finds nothing. The snippets pass through the shared folder unmasked, so guard it like the corpus.
     """
     snippets = _snippets(labelled, kinds, snippets_per_kind, seed)
     generator, random = np.random.default_rng(seed), Random(seed)
@@ -121,6 +123,7 @@ def _snippets(labelled: DataFrame, kinds: Sequence[str], limit: int, seed: int)
             "spans": F.filter("spans", lambda span: (span.end > offset) & (span.start < offset + length)),
         }
     )
+    cut = shortlist(settled(cut, "snippets"), F.col("luck"), limit, per="kind")
     # Copies count once, so that a text which is repeated endlessly does not fill the sample.
     ranked = cut.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy("luck", "spans")))
     return sorted(ranked.where(F.col("rank") <= limit).collect(), key=lambda row: (row.kind, row.rank))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.examples import sample_labels
+from tillworks.llm.examples import sample_labels, shortlist
 from tillworks.llm.logistic import Logistic, sigmoid
 from tillworks.llm.quality.views import decoded_views, encoded_views
 from tillworks.llm.tables import settled
@@ -79,9 +79,10 @@ class QualityModel:
         classifiers = _calibrated_classifiers(lessons, kept_back)
         unlabelled, quota = rows.where(F.col("label").isNull()), min(per_exchange, len(seed.labels))
         for exchange in range(exchanges if quota else 0):
+            luck = F.xxhash64("doc_id", "measures", F.lit(exchange))
             for view, teacher in enumerate(classifiers):
                 sure = _confident(unlabelled, view, teacher, confidence)
-                offered = sure.orderBy(F.xxhash64("doc_id", "measures", F.lit(exchange))).limit(quota)
+                offered = shortlist(sure, luck, quota).orderBy(luck).limit(quota)
                 lessons[1 - view].append(Sample.of(offered.toArrow()))
             classifiers = _calibrated_classifiers(lessons, kept_back)
 
