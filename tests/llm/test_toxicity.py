@@ -1,6 +1,8 @@
 """Block-max search against a dense product, and toxicity scores against held-out labels."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from tests.llm.corpora import ODD_ROWS, documents, labels, prose
 from tests.support import assert_rows
 from tillworks.llm import queries
-from tillworks.llm.toxicity import ToxicityModel
+from tillworks.llm.toxicity import ToxicityModel, block_max
 from tillworks.llm.toxicity.block_max import BlockMaxIndex, SparseRows
 
 # These insults are made up for the test.
@@ -19,7 +21,15 @@ def sparse(matrix):
     return SparseRows(len(matrix), *np.nonzero(matrix), matrix[matrix > 0])
 
 
-def test_block_max_search_is_exact_and_gives_ties_to_the_earlier_vector():
+def term_counts(text, once=False):
+    occurrences = Counter(re.findall(r"\w+", (text or "").lower()))
+    words = [word for word, count in occurrences.items() for _ in range(1 if once else 1 + int(np.log(count)))]
+    return Counter([*words, *(f"{word[:size]}-" for word in words for size in (3, 4, 5) if len(word) > size)])
+
+
+@pytest.mark.parametrize("first_postings", [1, 64, block_max.FIRST_POSTINGS])
+def test_block_max_search_is_exact_and_gives_ties_to_the_earlier_vector(monkeypatch, first_postings):
+    monkeypatch.setattr(block_max, "FIRST_POSTINGS", first_postings)
     generator = np.random.default_rng(1)
     vectors, asked = (generator.integers(1, 5, (rows, 40)) * (generator.random((rows, 40)) < 1 / np.arange(2, 42)) / 4 for rows in (2_000, 300))
     products = asked @ vectors.T
@@ -38,17 +48,37 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
     model = ToxicityModel.fit(docs, labels(spark, known), k=5)
     verdicts = docs.select("doc_id", model.verdict("text")).collect()
     assert {doc_id for doc_id, verdict in verdicts if verdict.score >= 0.5} == set(range(0, 301, 4))
-    assert len(verdicts) == len(rows) and sorted(model.terms.to_pylist()) == sorted(INSULTS)
+    examples = [at for at, (doc_id, _) in enumerate(rows) if doc_id in model.examples.value.ids.tolist() and rows[at] != (9006, "one id")]
+    vocabulary, counted = model.examples.value.vocabulary, [term_counts(text) for _, text in rows]
+    terms = sorted({term for at in examples for term in counted[at]})
+    assert len(verdicts) == len(rows) and len(examples) == 202 and vocabulary.terms.to_pylist() == terms
+    telling = set(term_counts(" ".join(INSULTS)))
+    assert vocabulary.weights.min() > 0 and {terms[at] for at in np.argsort(-vocabulary.weights)[: len(telling)]} == telling
 
-    counts = np.array([[(text or "").lower().count(term) for term in INSULTS] for _, text in rows])
-    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * (1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))))
+    counts = np.array([[found[term] for term in terms] for found in counted])
+    assert vocabulary.idf == pytest.approx(1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))))
+    for totals, members in ((vocabulary.toxic, range(0, 200, 4)), (vocabulary.toxic + vocabulary.clean, examples)):
+        expected = Counter(term for at in members for term in term_counts(rows[at][1], once=True).elements())
+        assert totals.tolist() == [expected[term] for term in terms]
+    vectors = counts * vocabulary.weights
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    for doc_id in range(0, 301, 4):
-        cosines, evidence = vectors[:200] @ vectors[doc_id], dict(verdicts)[doc_id].evidence
+    for doc_id, cosines in enumerate(vectors[:301] @ vectors[:200].T):
+        evidence = dict(verdicts)[doc_id].evidence
         assert [example.similarity for example in evidence] == pytest.approx(sorted(cosines, reverse=True)[:5])
         assert [example.similarity for example in evidence] == pytest.approx([cosines[example.doc_id] for example in evidence])
 
 
+def test_unseen_forms_of_an_insult_are_found_in_a_language_with_few_examples(spark):
+    chance, endings = random.Random(3), (first + second for first in "bdfgklmn" for second in "aeiouy")
+    common = [f"{prose(chance, 60)} {' '.join(chance.sample(INSULTS, 2)) * (at % 4 == 0)}" for at in range(200)]
+    # This language and its insult, no form of which occurs twice, are made up for the test.
+    rare = [" ".join([prose(chance, 60, "zu ül ät pf ge"), *(f"wurzl{next(endings)}" for _ in range(6 * (at % 8 == 0)))]) for at in range(48)]
+    known = [(at, int(at % (4 if at < 200 else 8) == 0)) for at in range(232)]
+    docs = documents(spark, enumerate(common + rare))
+    score = ToxicityModel.fit(docs, labels(spark, known)).verdict("text")["score"]
+    assert_rows(docs.where("doc_id >= 232").where(score >= 0.5).select("doc_id"), [(232,), (240,)])
+
+
 @pytest.mark.parametrize(("rows", "known"), [([], []), (ODD_ROWS, []), (ODD_ROWS, [(9004, 0), (9007, 0)])])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows, known):
     docs = documents(spark, rows)
@@ -62,3 +92,10 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, large_data_dir):
     assert scored.predicted[scored.toxic == 1].mean() > 0.9
     assert scored.predicted[scored.toxic == 0].mean() < 0.02
     assert scored.score.mean() == pytest.approx(scored.toxic.mean(), abs=0.02)
+
+
+def test_toxic_documents_of_every_language_are_found_in_a_small_corpus(spark, data_dir):
+    truth = spark.read.parquet(f"{data_dir}/labels.parquet").join(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    toxic = queries.toxicity_scores(spark, data_dir).join(truth.where("toxic = 1"), "doc_id").toPandas()
+    assert set(toxic.lang[toxic.predicted == 1]) == {"de", "en", "es", "fr"}
+    assert toxic.predicted.groupby(toxic.lang == "en").mean().min() > 0.75

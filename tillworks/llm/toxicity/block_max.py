@@ -1,30 +1,33 @@
 """Exact top-k search among sparse vectors with a block-max inverted index.
 
 The indexed vectors are cut into blocks, and each term's postings know their greatest weight in every block (Ding and
-Suel, 2011). These maxima bound what a block can score. A query opens blocks from the best bound down and stops once
-none can reach its k-th best score (Mallia, Suel and Tonellotto, 2024).
+Suel, 2011). A query reads its terms in growing groups, the heavy and rare ones first (Turtle and Flood, 1995). The
+maxima bound what the next group can add to a vector's score, and the Cauchy-Schwarz inequality what all later terms can.
+Only blocks with a vector that may still reach the k-th best score are opened, and the last few are scored in full.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tillworks.llm.batches import expand_ranges, slices_by_weight
+from tillworks.llm.batches import expand_ranges, offsets_of, runs_of
 
 BLOCK_SIZE = 32
 
-# The number of blocks that a query opens between two looks at its k-th best score.
-BLOCKS_PER_STEP = 8
-
-# Queries are searched in groups that touch about this many entries at a time.
-ENTRIES_AT_ONCE = 1 << 20
+# A query reads about this many postings before its first look at the k-th best score, and GROWTH times as many by the next.
+FIRST_POSTINGS = 16_384
+GROWTH = 2
 
 # Scores are rounded so that equal vectors tie, whatever the order of summation.
 DIGITS = 12
 
+# Squared lengths are raised by this share, so that rounding cannot make a bound too low.
+SLACK = 1e-12
+
 
 class SparseRows(NamedTuple):
     """The positive entries of ``count`` vectors, ordered by row and then by term."""
@@ -37,10 +40,15 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings sorted by term and vector. A cell is the postings of one term in one block."""
+    """The entries by vector, and again as postings by term. A cell is the postings of one term in one block."""
 
-    blocks: int
-    cell_keys: np.ndarray
+    vector_starts: np.ndarray
+    vector_sizes: np.ndarray
+    squared_lengths: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    first_cells: np.ndarray
+    cell_blocks: np.ndarray
     cell_starts: np.ndarray
     cell_maxima: np.ndarray
     posted_vectors: np.ndarray
@@ -49,10 +57,16 @@ class BlockMaxIndex:
     @classmethod
     def build(cls, vectors: SparseRows) -> BlockMaxIndex:
         """Index the vectors. The bounds are tightest if similar vectors are adjacent."""
-        blocks, order = vectors.count // BLOCK_SIZE + 1, np.lexsort((vectors.rows, vectors.terms))
-        rows, weights = vectors.rows[order], vectors.weights[order]
-        keys, starts = np.unique(vectors.terms[order] * blocks + rows // BLOCK_SIZE, return_index=True)
-        return cls(blocks, keys, np.append(starts, len(rows)), np.maximum.reduceat(weights, starts), rows, weights)
+        offsets, term_starts = offsets_of(np.bincount(vectors.rows, minlength=vectors.count)), offsets_of(np.bincount(vectors.terms))
+        squares = np.array([np.square(vectors.weights[start:stop], dtype=float).sum() for start, stop in pairwise(offsets)])
+        rows, weights = _by_term(vectors)
+        blocks = rows // BLOCK_SIZE
+        opens_cell = np.zeros(len(rows) + 1, bool)
+        opens_cell[1:-1] = blocks[1:] != blocks[:-1]
+        opens_cell[term_starts] = True
+        starts = np.flatnonzero(opens_cell)
+        cells = np.searchsorted(starts, term_starts), blocks[starts[:-1]], starts, np.maximum.reduceat(weights, starts[:-1])
+        return cls(offsets, np.diff(offsets), squares * (1 + SLACK), vectors.terms, vectors.weights, *cells, rows, weights)
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``k`` vectors with the greatest dot products and those products, ties to the earlier vector.
@@ -60,42 +74,62 @@ class BlockMaxIndex:
         Where fewer than ``k`` vectors share a term with the query, the rest of its row has the score 0.
         """
         vectors, scores = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
-        asking, rows, sizes = np.unique(queries.rows, return_inverse=True, return_counts=True)
-        for part in slices_by_weight(sizes * max(self.blocks, BLOCKS_PER_STEP * BLOCK_SIZE), ENTRIES_AT_ONCE):
-            entries = slice(*np.searchsorted(rows, [part.start, part.stop]))
-            group = SparseRows(len(asking[part]), rows[entries] - part.start, queries.terms[entries], queries.weights[entries])
-            vectors[asking[part]], scores[asking[part]] = self._search(group, k)
+        dense, filled = np.zeros(len(self.first_cells) - 1), np.flatnonzero(self.vector_sizes)
+        for run in runs_of(queries.rows):
+            indexed = queries.terms[run] < len(dense)
+            row, terms, weights = queries.rows[run.start], queries.terms[run][indexed], queries.weights[run][indexed]
+            found = self._contenders(filled, terms, weights, k)
+            sizes = self.vector_sizes[found]
+            held_terms, held = _joined(self.vector_starts[found], self.vector_starts[found + 1], self.terms, self.weights)
+            dense[terms] = weights
+            exact = np.add.reduceat(dense.take(held_terms) * held, np.cumsum(sizes) - sizes).round(DIGITS)
+            dense[terms] = 0
+            best = np.argsort(-exact, kind="stable")[:k]
+            vectors[row, : len(best)], scores[row, : len(best)] = found[best], exact[best]
         return vectors, scores
 
-    def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        first, last = (np.searchsorted(self.cell_keys, terms * self.blocks) for terms in (queries.terms, queries.terms + 1))
-        entries, cells = expand_ranges(first, last - first)
-        askers, blocks, weights = queries.rows[entries], self.cell_keys[cells] % self.blocks, queries.weights[entries]
-        bounds = _summed(askers, blocks, weights * self.cell_maxima[cells], (queries.count, self.blocks))
-        agenda = np.argsort(-bounds, axis=1)
-        turns = np.argsort(agenda, axis=1)[askers, blocks]
-
-        vectors, scores = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
-        for turn in range(0, self.blocks, BLOCKS_PER_STEP):
-            best_left = bounds[np.arange(queries.count), agenda[:, turn]]
-            searching = (best_left > 0) & (best_left + 10.0**-DIGITS >= scores[:, -1])
-            if not searching.any():
-                break
-            opened = agenda[searching, turn : turn + BLOCKS_PER_STEP]
-            found = (opened[:, :, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)).reshape(len(opened), -1)
-            due = np.flatnonzero((turns >= turn) & (turns < turn + BLOCKS_PER_STEP) & searching[askers])
-            starts = self.cell_starts[cells[due]]
-            owners, postings = expand_ranges(starts, self.cell_starts[cells[due] + 1] - starts)
-            due = due[owners]
-            columns = (turns[due] - turn) * BLOCK_SIZE + self.posted_vectors[postings] % BLOCK_SIZE
-            products = weights[due] * self.posted_weights[postings]
-            exact = _summed(np.cumsum(searching)[askers[due]] - 1, columns, products, found.shape).round(DIGITS)
-
-            found, exact = np.hstack([vectors[searching], found]), np.hstack([scores[searching], exact])
-            best = np.lexsort((found, -exact))[:, :k]
-            vectors[searching], scores[searching] = np.take_along_axis(found, best, 1), np.take_along_axis(exact, best, 1)
-        return vectors, scores
-
-
-def _summed(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    return np.bincount(rows * shape[1] + columns, values, shape[0] * shape[1]).reshape(shape)
+    def _contenders(self, alive: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Those of the vectors ``alive`` that no bound rules out, as soon as scoring them costs less than reading on."""
+        first, last = self.first_cells[terms], self.first_cells[terms + 1]
+        postings = self.cell_starts[last] - self.cell_starts[first]
+        order = np.argsort(postings / weights**2)
+        first, last, weights, read = first[order], last[order], weights[order], np.cumsum(postings[order])
+        unread = np.append(np.cumsum(weights[::-1] ** 2)[::-1], 0)
+
+        scores, unmatched = np.zeros(len(self.vector_sizes)), self.squared_lengths.copy()
+        done, budget, to_beat = 0, FIRST_POSTINGS, 0.0
+        while done < len(terms) and len(alive) > k and (not done or self.vector_sizes[alive].sum() > budget):
+            group = slice(done, max(np.searchsorted(read, budget), done + 1))
+            starts, stops, asked, done = first[group], last[group], weights[group], group.stop
+            if to_beat:
+                owners, cells = expand_ranges(starts, stops - starts)
+                blocks, homes = self.cell_blocks[cells].astype(np.intp), alive // BLOCK_SIZE
+                gains = np.bincount(blocks, asked[owners] * self.cell_maxima[cells], len(scores) // BLOCK_SIZE + 1)
+                alive = alive[scores[alive] + gains[homes] + np.sqrt(unread[done] * np.abs(unmatched[alive])) > to_beat]
+                opened = np.flatnonzero(np.bincount(alive // BLOCK_SIZE, minlength=len(gains))[blocks])
+                starts, stops = self.cell_starts[cells[opened]], self.cell_starts[cells[opened] + 1]
+                asked, entries = asked[owners[opened]], expand_ranges(starts, stops - starts)[1]
+                holders, held = self.posted_vectors[entries].astype(np.intp), self.posted_weights[entries].astype(float)
+            else:
+                starts, stops = self.cell_starts[starts], self.cell_starts[stops]
+                holders, held = _joined(starts, stops, self.posted_vectors, self.posted_weights)
+            np.add.at(scores, holders, np.repeat(asked, stops - starts) * held)
+            np.subtract.at(unmatched, holders, held**2)
+
+            reached = scores.take(alive)
+            leading = reached[reached > to_beat]
+            if len(leading) >= k:
+                to_beat = max(np.partition(leading, -k)[-k] - 2 * 10.0**-DIGITS, 0)
+            alive, budget = alive[reached + np.sqrt(unread[done] * np.abs(unmatched.take(alive))) > to_beat], budget * GROWTH
+        return alive
+
+
+def _joined(starts: np.ndarray, stops: np.ndarray, numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same ranges of both arrays, end to end. For long ranges, this is much faster than listing their members."""
+    parts = [slice(0), *map(slice, starts.tolist(), stops.tolist())]
+    return np.concatenate([numbers[part] for part in parts], dtype=np.intp), np.concatenate([weights[part] for part in parts], dtype=float)
+
+
+def _by_term(vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(vectors.terms, kind="stable")
+    return vectors.rows[order], vectors.weights[order]

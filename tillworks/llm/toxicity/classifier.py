@@ -1,24 +1,27 @@
 """Nearest-neighbour toxicity scores over TF-IDF vectors.
 
-Abuse is a few words in a long text, so over all words the nearest examples are merely those of the same language and
-topic. The vectors therefore span only the terms whose presence tells the labels apart (Yang and Pedersen, 1997).
+Abuse is a few words in a long text, so by plain TF-IDF the nearest examples are merely those of the same language and
+topic. Every term of the examples is kept, but weighted by how well it tells the labels apart. The terms are words and
+their stems, through which the rare forms of an insult share their evidence in a language that has few examples.
 """
 
 from __future__ import annotations
 
-import math
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import map_texts, offsets_of, text_slices
 from tillworks.llm.examples import labelled_texts
-from tillworks.llm.logistic import Logistic
+from tillworks.llm.logistic import Logistic, sigmoid
 from tillworks.llm.tables import settled
 from tillworks.llm.toxicity.block_max import BlockMaxIndex, SparseRows
 from tillworks.llm.words import Words, count_pairs
@@ -26,49 +29,103 @@ from tillworks.llm.words import Words, count_pairs
 # A vote weighs its similarity over its cosine distance plus this, so that an identical example does not weigh infinitely.
 VOTE_SOFTENING = 0.5
 
+# The stems of a word are its beginnings of these lengths, where it goes on after them.
+STEM_LENGTHS = (3, 4, 5)
+
+# Every term is taken to have occurred this much more often, under each label in proportion to that label's size.
+SMOOTHING = 1.0
+
 _VERDICT = "struct<score: double, evidence: array<struct<doc_id: long, similarity: double, label: int>>>"
 
 
+class _Compressed:
+    """Pickles its fields compressed, because the disk of every executor keeps a copy of what is broadcast."""
+
+    def __getstate__(self) -> tuple[bytes, int]:
+        plain = pickle.dumps({field.name: getattr(self, field.name) for field in fields(self)}, pickle.HIGHEST_PROTOCOL)
+        return pa.compress(plain, "zstd", asbytes=True), len(plain)
+
+    def __setstate__(self, state: tuple[bytes, int]) -> None:
+        vars(self).update(pickle.loads(pa.decompress(*state, "zstd", asbytes=True)))
+
+
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The chosen terms with their inverse document frequencies, and the examples as they are numbered in the index."""
+class Vocabulary(_Compressed):
+    """All terms of the examples, with their counts under each label and their inverse document frequencies."""
 
     terms: pa.Array
+    toxic: np.ndarray
+    clean: np.ndarray
     idf: np.ndarray
-    index: BlockMaxIndex
-    example_ids: np.ndarray
-    example_labels: np.ndarray
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """What one occurrence of each term weighs."""
+        return self._relevance(self.toxic, self.clean) * self.idf
+
+    def weights_without(self, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """What each of ``terms`` would weigh had it occurred that much less under that label; 0 if then never."""
+        toxic, clean = self.toxic[terms] - counts * labels, self.clean[terms] - counts * (1 - labels)
+        return self._relevance(toxic, clean) * self.idf[terms] * (toxic + clean > 0)
+
+    def _relevance(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """The log of one plus the smoothed odds ratio, times the probability that the term depends on the label.
+
+        That probability follows from the Bayesian information criterion and prior odds of one to the number of terms.
+        It is never 0, but keeps the many chance associations in a long text from drowning one insult.
+        """
+        share, seen = (self.toxic.sum() + 1) / (self.toxic.sum() + self.clean.sum() + 2), np.maximum(toxic + clean, 1)
+        ratio = (toxic / share + SMOOTHING) / (clean / (1 - share) + SMOOTHING)
+        gain = sum(part * np.log(np.maximum(part, 1) / (seen * expected)) for part, expected in ((toxic, share), (clean, 1 - share)))
+        return np.log1p(ratio) * sigmoid(gain - np.log(np.sqrt(seen) * len(self.terms)))
+
+
+@dataclass(frozen=True)
+class Examples(_Compressed):
+    """The labelled examples as they are numbered in the index, each with the gaps between its terms' numbers."""
+
+    vocabulary: Vocabulary
+    ids: np.ndarray
+    labels: np.ndarray
+    term_gaps: pa.Array
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """Built once in each process that searches it, because it is several times as large as the lists."""
+        parts = (self._entries(start, 256) for start in range(0, len(self.ids) + 1, 256))
+        return BlockMaxIndex.build(SparseRows(len(self.ids), *map(np.concatenate, zip(*parts, strict=True))))
+
+    def _entries(self, start: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lists = self.term_gaps.slice(start, count)
+        owners, sums = pc.list_parent_indices(lists).to_numpy(), offsets_of(lists.flatten().to_numpy())
+        before = sums[np.searchsorted(owners, np.arange(len(lists)))]
+        rows, terms, counts = count_pairs(owners, sums[1:] - before[owners])
+        vectors, _ = _unit_vectors(len(lists), rows, terms, counts * self.vocabulary.weights[terms])
+        rows = (start + vectors.rows).astype(np.min_scalar_type(len(self.ids)))
+        return rows, vectors.terms.astype(np.int32), vectors.weights.astype(np.float32)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The examples, the number of them that vote on a text, and the calibration of their votes."""
+
+    examples: Broadcast[Examples]
     k: int
     calibration: Logistic
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        k: int = 15,
-        max_examples: int = 20_000,
-        max_terms: int = 2_000,
-        min_ratio: float = 10.0,
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, k: int = 15, max_examples: int = 20_000) -> ToxicityModel:
         """Learn from ``labels``, a table of ``doc_id`` and a ``label`` of 0 or 1.
 
-        At most ``max_examples`` labelled texts are indexed, over at most ``max_terms`` terms, which bounds the model.
-        A term must be significantly, and at least ``min_ratio`` times, as common under one label as under the other.
-        Document frequencies are counted over all of ``docs``. Votes are calibrated with each example left out of its
-        own neighbours. Without examples, every score is 0.
+        At most ``max_examples`` labelled texts are indexed, over all their terms. Document frequencies are counted over
+        all of ``docs``. Votes are calibrated with each example left out of its own term weights and neighbours.
+        Without examples, every score is 0.
         """
-        examples = settled(labelled_texts(docs, labels.where(F.col("label").isin(0, 1)), max_examples), "examples")
-        terms = _telling_terms(examples, max_terms, min_ratio)
-        idf = _inverse_document_frequencies(docs, terms)
-        ids, example_labels, vectors = _example_vectors(examples, terms, idf)
-        index = BlockMaxIndex.build(vectors)
-
-        neighbours, similarities = index.nearest(vectors, k + 1)
-        others = np.argsort(neighbours == np.arange(len(ids))[:, None], axis=1, kind="stable")[:, :k]
-        neighbours, similarities = np.take_along_axis(neighbours, others, 1), np.take_along_axis(similarities, others, 1)
-        calibration = Logistic.calibrate(_votes(example_labels[neighbours], similarities), example_labels)
-        return cls(terms, idf, index, ids, example_labels, k, calibration if len(ids) else Logistic(np.zeros(2), -np.inf))
+        labelled = settled(labelled_texts(docs, labels.where(F.col("label").isin(0, 1)), max_examples), "examples")
+        terms, toxic, clean = _counts_by_label(labelled)
+        vocabulary = Vocabulary(terms, toxic, clean, _inverse_document_frequencies(docs, terms))
+        examples = docs.sparkSession.sparkContext.broadcast(_listed_examples(labelled, vocabulary))
+        return cls(examples, k, _calibration(labelled, examples, k))
 
     def verdict(self, text: Column | str) -> Column:
         """A struct of ``score``, the probability of label 1, and ``evidence``, the nearest examples in order.
@@ -79,62 +136,81 @@ class ToxicityModel:
         return map_texts(self._verdicts, text, _VERDICT)
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
-        vectors = _unit_vectors(len(texts), *_term_counts(texts, self.terms), self.idf)
-        neighbours, similarities = self.index.nearest(vectors, self.k)
+        examples = self.examples.value
+        rows, terms, counts = _term_counts(texts, examples.vocabulary.terms)
+        vectors, lengths = _unit_vectors(len(texts), rows, terms, counts * examples.vocabulary.weights[terms])
+        neighbours, similarities = examples.index.nearest(vectors, self.k)
         found, labels = similarities > 0, np.zeros(neighbours.shape, np.int32)
-        labels[found] = self.example_labels[neighbours[found]]
-        columns = [self.example_ids[neighbours[found]], similarities[found], labels[found]]
+        labels[found] = examples.labels[neighbours[found]]
+        columns = [examples.ids[neighbours[found]], np.minimum(similarities[found], 1), labels[found]]
         evidence = pa.StructArray.from_arrays(columns, ["doc_id", "similarity", "label"])
-        scores = self.calibration.probabilities(_votes(labels, similarities))
+        scores = self.calibration.probabilities(_votes(labels, similarities, lengths))
         listed = pa.ListArray.from_arrays(offsets_of(found.sum(axis=1)), evidence)
         return pa.StructArray.from_arrays([scores, listed], ["score", "evidence"])
 
 
-def _votes(labels: np.ndarray, similarities: np.ndarray) -> np.ndarray:
-    """The shares of the vote for label 1 and for label 0. A fixed abstention keeps a few distant voters from deciding."""
+def _votes(labels: np.ndarray, similarities: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The shares of the vote for label 1 and for label 0. A fixed abstention keeps a few distant voters from deciding.
+
+    A cosine cannot tell one doubtful word from many insults, so the shares are also given scaled by the vector's length.
+    """
     weights = similarities / (1 - similarities + VOTE_SOFTENING)
     cast = np.column_stack([(weights * labels).sum(axis=1), (weights * (1 - labels)).sum(axis=1)])
-    return cast / (cast.sum(axis=1, keepdims=True) + 1)
+    shares = cast / (cast.sum(axis=1, keepdims=True) + 1)
+    return np.hstack([shares, shares * np.log1p(lengths)[:, None]])
 
 
-def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = Words.without_punctuation(texts)
-    numbers = pc.index_in(words.vocabulary, terms).fill_null(-1).to_numpy()[words.codes]
-    return count_pairs(words.owners[numbers >= 0], numbers[numbers >= 0])
+def _terms_of(texts: pa.Array, once: bool) -> Words:
+    """Each text's words and their stems, which end in a hyphen.
 
+    A word that occurs n times counts 1 + ln n times, rounded down. Evidence about the labels counts it ``once``, or
+    every word of a repeated line would seem to depend on that text's label.
+    """
+    # Whether Arrow splits off a space at the very end of an array depends on the memory behind it, so none is left there.
+    words = Words.without_punctuation(pc.replace_substring_regex(texts, r"[^\pL\pM\pN]+$", ""))
+    rows, codes, counts = count_pairs(words.owners, words.codes)
+    if not once:
+        rows, codes = np.repeat([rows, codes], 1 + np.log(counts).astype(np.int64), axis=1)
+    whole = words.vocabulary.cast(pa.string())
+    sizes = pc.utf8_length(whole)
+    stems = (pc.if_else(pc.greater(sizes, size), pc.utf8_replace_slice(whole, size, 1 << 31, "-"), None) for size in STEM_LENGTHS)
+    coded = pa.concat_arrays([whole, *stems]).dictionary_encode()
+    terms = coded.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(whole))[:, codes]
+    return Words(len(texts), np.broadcast_to(rows, terms.shape)[terms >= 0], terms[terms >= 0], coded.dictionary)
 
-def _unit_vectors(count: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> SparseRows:
-    weights = (1 + np.log(counts)) * idf[terms]
-    return SparseRows(count, rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
+def _term_counts(texts: pa.Array, terms: pa.Array, once: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = _terms_of(texts, once)
+    # A slice has far fewer terms than the examples, so the hash table is made of its own.
+    codes = pc.index_in(terms, found.vocabulary).fill_null(-1).to_numpy()
+    numbers = np.full(len(found.vocabulary), -1)
+    numbers[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    numbers = numbers[found.codes]
+    return count_pairs(found.owners[numbers >= 0], numbers[numbers >= 0])
 
-def _telling_terms(examples: DataFrame, limit: int, min_ratio: float) -> pa.Array:
-    """The terms with the highest G statistic against the label, of those that stand out among all terms tested."""
 
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in (0, 1):
-                for words in map(Words.without_punctuation, text_slices(batch["text"].filter(pc.equal(batch["label"], label)))):
-                    holders = np.bincount(count_pairs(words.owners, words.codes)[1])
-                    yield pa.record_batch({"term": words.vocabulary, "toxic": holders * label, "clean": holders * (1 - label)})
+def _unit_vectors(count: int, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """The vectors scaled to length 1, and the lengths that they had."""
+    lengths, present = np.sqrt(np.bincount(rows, weights**2, count)), weights > 0
+    return SparseRows(count, rows[present], terms[present], weights[present] / lengths[rows[present]]), lengths
 
-    sizes = dict(examples.groupBy("label").count().collect())
-    if len(sizes) < 2:
-        return pa.array([], pa.string())
-    partial = examples.mapInArrow(count_holders, "term string, toxic long, clean long")
-    counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = settled(counts.where("toxic + clean > 2"), "term-counts")
 
-    toxic, clean = F.col("toxic"), F.col("clean")
-    statistic = 2 * (_likelihood(toxic, sizes[1]) + _likelihood(clean, sizes[0]) - _likelihood(toxic + clean, sum(sizes.values())))
-    shares = toxic / sizes[1], clean / sizes[0]
-    significant = statistic >= 2 * math.log(max(counts.count(), 2))
-    chosen = counts.where(significant & (F.greatest(*shares) >= min_ratio * F.least(*shares)))
-    return chosen.orderBy(statistic.desc(), "term").limit(limit).toArrow()["term"].combine_chunks()
+def _counts_by_label(labelled: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Every term in order, with its counts in toxic and in clean examples; none unless both labels occur."""
 
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label in (0, 1):
+                for texts in text_slices(batch["text"].filter(pc.equal(batch["label"], label))):
+                    found = _terms_of(texts, once=True)
+                    counts = np.bincount(found.codes)
+                    yield pa.record_batch({"term": found.vocabulary, "toxic": counts * label, "clean": counts * (1 - label)})
 
-def _likelihood(holders: Column, documents: int) -> Column:
-    return sum(F.when(part > 0, part * F.log(part / documents)).otherwise(0) for part in (holders, documents - holders))
+    if labelled.select("label").distinct().count() < 2:
+        return pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    by_slice = labelled.mapInArrow(count_terms, "term string, toxic long, clean long")
+    counts = by_slice.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow().sort_by("term")
+    return counts["term"].combine_chunks(), counts["toxic"].to_numpy(), counts["clean"].to_numpy()
 
 
 def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
@@ -147,24 +223,52 @@ def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarra
                 totals += np.append(np.bincount(_term_counts(texts, terms)[1], minlength=len(terms)), len(texts))
         yield pa.record_batch({"term": np.flatnonzero(totals), "holders": totals[totals > 0]})
 
-    totals = np.zeros(len(terms) + 1)
-    for term, holders in docs.select("text").mapInArrow(count_holders, "term long, holders long").groupBy("term").sum("holders").collect():
-        totals[term] = holders
+    summed = docs.select("text").mapInArrow(count_holders, "term long, holders long").groupBy("term").sum("holders")
+    totals = np.bincount(*(column.to_numpy() for column in summed.toArrow().columns), len(terms) + 1)
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 
-def _example_vectors(examples: DataFrame, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, SparseRows]:
-    """The ids, labels and vectors of the examples, sorted by their terms so that blocks hold similar ones."""
+def _list_terms(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    """Each text's heaviest term, and the gaps from term to term, which compress well. A gap of 0 repeats a term."""
+    rows, terms, counts = _term_counts(texts, vocabulary.terms)
+    starts = np.searchsorted(rows, np.arange(len(texts) + 1))
+    firsts, heaviest, gaps = starts[:-1][np.diff(starts) > 0], np.full(len(texts), -1), np.zeros(counts.sum(), np.int32)
+    heaviest[rows[firsts]] = terms[np.lexsort((-counts * vocabulary.weights[terms], rows))[firsts]]
+    places = offsets_of(counts)
+    gaps[places[:-1]] = np.diff(terms, prepend=0)
+    gaps[places[firsts]] = terms[firsts]
+    return pa.StructArray.from_arrays([heaviest, pa.ListArray.from_arrays(places[starts], gaps)], ["heaviest", "gaps"])
 
-    def list_terms(texts: pa.Array) -> pa.Array:
-        rows, *entries = _term_counts(texts, terms)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(entries, ["term", "count"]))
 
-    listed = map_texts(list_terms, "text", "array<struct<term: long, count: long>>")
-    table = examples.select("doc_id", "label", listed.alias("terms")).withColumn("rarest", F.array_max("terms.term")).toArrow()
-    table = table.sort_by([("rarest", "ascending"), ("doc_id", "ascending")])
-    lists = table["terms"].combine_chunks()
-    rows, numbers, counts = (array.to_numpy() for array in (pc.list_parent_indices(lists), *lists.flatten().flatten()))
+def _listed_examples(labelled: DataFrame, vocabulary: Vocabulary) -> Examples:
+    """The examples, sorted by their heaviest terms so that blocks hold similar ones."""
+    listed = map_texts(partial(_list_terms, vocabulary), "text", "struct<heaviest: long, gaps: array<int>>")
+    table = labelled.select("doc_id", "label", listed.alias("terms")).select("doc_id", "label", "terms.*").toArrow()
+    table = table.sort_by([("heaviest", "ascending"), ("doc_id", "ascending")])
     ids, labels = (table[name].to_numpy().astype(np.int64) for name in ("doc_id", "label"))
-    return ids, labels, _unit_vectors(len(table), rows, numbers, counts, idf)
+    return Examples(vocabulary, ids, labels, table["gaps"].combine_chunks())
+
+
+def _calibration(labelled: DataFrame, shared: Broadcast[Examples], k: int) -> Logistic:
+    """Fitted to the votes that each example gets when its own label is unknown."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            examples = shared.value
+            for texts in text_slices(batch["text"]):
+                part, batch = batch[: len(texts)], batch[len(texts) :]
+                rows, terms, counts = _term_counts(texts, examples.vocabulary.terms)
+                own = _term_counts(texts, examples.vocabulary.terms, once=True)[2]
+                weights = examples.vocabulary.weights_without(terms, own, part["label"].to_numpy()[rows])
+                vectors, lengths = _unit_vectors(len(texts), rows, terms, counts * weights)
+                neighbours, similarities = examples.index.nearest(vectors, k + 1)
+                others = np.argsort(examples.ids[neighbours] == part["doc_id"].to_numpy()[:, None], axis=1, kind="stable")[:, :k]
+                neighbours, similarities = np.take_along_axis(neighbours, others, 1), np.take_along_axis(similarities, others, 1)
+                votes = _votes(examples.labels[neighbours], similarities, lengths)
+                yield part.select(["doc_id", "label"]).append_column("votes", pa.array(list(votes)))
+
+    typed = labelled.select(F.col("doc_id").cast("long"), F.col("label").cast("long"), "text")
+    table = typed.mapInArrow(vote, "doc_id long, label long, votes array<double>").toArrow().sort_by("doc_id")
+    if not len(table):
+        return Logistic(np.zeros(1), -np.inf)
+    return Logistic.calibrate(np.array(table["votes"].to_pylist()), table["label"].to_numpy())
