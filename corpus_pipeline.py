@@ -31,11 +31,11 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the languages until their tokens have the target shares. No document is repeated.
+    """Thin out the languages until their tokens have the target shares, and no further. No document is repeated.
 
     A document without a declared language is placed by its text; if none declares one, all stay.
     """
-    return presets.language_mixture(docs, max_rate=1).draw()
+    return presets.language_mixture(docs, max_rate=1, headroom=1).draw()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

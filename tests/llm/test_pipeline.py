@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING, ODD_ROWS, reworded
+from tests.llm.corpora import CLASHING, ODD_ROWS, prose, reworded
 from tests.support import assert_rows
 from tillworks.llm.personal_data.rules import rule_spans
 from tillworks.llm.presets import LANGUAGE_TARGETS, default_codec
@@ -66,6 +66,16 @@ def test_the_mixture_nears_the_targets_without_repeats(stages):
     assert {lang: count / sum(words.values()) for lang, count in words.items()} == pytest.approx(LANGUAGE_TARGETS, abs=0.06)
 
 
+@pytest.mark.parametrize("english", [80, 240])
+def test_mixing_drops_only_the_surplus(spark, data_dir, english):
+    chance, syllables = random.Random(1), {"en": "th wh", "de": "zu pf", "es": "ll rr", "fr": "oi eu"}
+    langs = ["en"] * english + ["de", "es", "fr"] * 40
+    rows = [(at, prose(chance, 50, syllables[lang]), lang) for at, lang in enumerate(langs)]
+    mixed = corpus_pipeline.mix_languages(spark, small_table(spark, rows, "doc_id long, text string, lang string"), data_dir)
+    kept = dict(mixed.groupBy("lang").count().collect())
+    assert kept == {"en": pytest.approx(80, abs=(english - 80) / 8), "de": 40, "es": 40, "fr": 40}
+
+
 def test_the_token_ids_spell_the_mixed_documents(stages):
     decoded = stages["byte_pair_encoding"].select("doc_id", default_codec().decode("token_ids").cast("string"))
     assert_rows(decoded, stages["mixing"].selectExpr("doc_id", "coalesce(text, '')"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.mixing.domains import DomainClassifier
 from tillworks.llm.tables import row_key, settled
 
-# Without a budget, the scarcest domain is asked for at most this share of what it could give.
+# Without a budget, the scarcest domain is by default asked for at most this share of what it could give.
 HEADROOM = 0.9
 
 STEPS_PER_CHECKPOINT = 8
@@ -48,12 +48,14 @@ class Mixture:
         max_rate: float = 4.0,
         tolerance: float = 1e-3,
         max_steps: int = 200,
+        headroom: float = HEADROOM,
     ) -> Mixture:
         """Share out ``budget`` tokens among the classifier's domains in proportion to their ``targets``, 0 by default.
 
         The default budget is the size of the corpus, or less if a domain is too scarce for that. Fitting stops once
         every total is within the relative ``tolerance``, or the totals no longer move because the targets cannot be
         met; ``expected_tokens`` then shows the closest mixture. If no domain has a target, all rates stay 1.
+        With a ``headroom`` of 1, the default budget is the largest that the scarcest domain allows.
         """
         if min(targets.values(), default=0) < 0 or max_rate <= 0 or (budget or 0) < 0:
             raise ValueError("targets and budget must not be negative, and the highest rate must be positive")
@@ -63,7 +65,7 @@ class Mixture:
         if any(weights):
             shares = [weight / sum(weights) for weight in weights]
             if budget is None:
-                limits = (HEADROOM * max_rate * tokens / share for tokens, share in zip(supply, shares, strict=True) if share)
+                limits = (headroom * max_rate * tokens / share for tokens, share in zip(supply, shares, strict=True) if share)
                 budget = min(sum(supply), *limits)
             wanted = [share * budget for share in shares]
             members, expected = _descend(members, supply, wanted, max_rate, tolerance, max_steps)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.byte_pairs import BytePairCodec
 from tillworks.llm.examples import labelled_texts
 from tillworks.llm.mixing import DomainClassifier, Mixture
+from tillworks.llm.mixing.mixture import HEADROOM
 from tillworks.llm.personal_data import Tagger, rule_labelled, train_tagger
 from tillworks.llm.toxicity import ToxicityModel
 from tillworks.sources.warehouse import ParquetWarehouse
@@ -47,11 +48,11 @@ def personal_data_tagger(docs: DataFrame) -> Tagger:
     return train_tagger(rule_labelled(docs.select("text")))
 
 
-def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
+def language_mixture(docs: DataFrame, max_rate: float, headroom: float = HEADROOM) -> Mixture:
     """Rates that bring ``docs`` to ``LANGUAGE_TARGETS``. Only the training sample's declared ``lang`` is relied on."""
     examples = labelled_texts(docs, docs.select("doc_id", F.col("lang").alias("label")), LANGUAGE_EXAMPLES)
     classifier = DomainClassifier.fit(examples.withColumnRenamed("label", "domain"), LANGUAGE_TARGETS)
-    return Mixture.fit(docs, classifier, LANGUAGE_TARGETS, max_rate=max_rate)
+    return Mixture.fit(docs, classifier, LANGUAGE_TARGETS, max_rate=max_rate, headroom=headroom)
 
 
 def default_codec(folder: str | None = None) -> BytePairCodec:
