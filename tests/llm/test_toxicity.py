@@ -1,16 +1,19 @@
 """Block-max search against a dense product, and toxicity scores against held-out labels."""
 
+import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, labels, prose
 from tests.support import assert_rows
 from tillworks.llm import queries
-from tillworks.llm.toxicity import ToxicityModel, block_max
+from tillworks.llm.toxicity import ToxicityModel, block_max, classifier
 from tillworks.llm.toxicity.block_max import BlockMaxIndex, SparseRows
 
 # These insults are made up for the test.
@@ -39,6 +42,40 @@ def test_block_max_search_is_exact_and_gives_ties_to_the_earlier_vector(monkeypa
     assert np.array_equal(found[scores > 0], best[scores > 0])
 
 
+@pytest.mark.parametrize("first_postings", [1, 64, block_max.FIRST_POSTINGS])
+def test_a_search_of_counts_is_exact_for_weights_of_any_magnitude(monkeypatch, first_postings):
+    monkeypatch.setattr(block_max, "FIRST_POSTINGS", first_postings)
+    generator = np.random.default_rng(4)
+    counts = generator.integers(1, 400, (2_001, 40), np.uint16) * (generator.random((2_001, 40)) < 1 / np.arange(2, 42))
+    term_weights = 10 ** generator.uniform(-5, 2, 40)
+    lengths = np.linalg.norm(counts * term_weights, axis=1)
+    vectors = counts * term_weights / np.where(lengths, lengths, 1)[:, None]
+    rows = block_max.CountedRows(np.append(0, (counts > 0).sum(axis=1).cumsum()), np.nonzero(counts)[1].copy(), counts[counts > 0], lengths)
+    found, scores = BlockMaxIndex.of_counts(rows, term_weights).nearest(sparse(vectors[:300]), 7)
+    products = vectors[:300] @ vectors.astype(np.float32).T
+    assert scores == pytest.approx(-np.sort(-products, axis=1)[:, :7], abs=1e-12)
+    assert scores[scores > 0] == pytest.approx(np.take_along_axis(products, found, 1)[scores > 0], abs=1e-12)
+
+
+def test_a_worker_needs_few_bytes_per_entry_to_receive_and_index_the_examples(spark):
+    chance, words = random.Random(5), [f"{number:03x}" for number in range(2_000)]
+    docs = documents(spark, [(at, " ".join(chance.sample(words, 500))) for at in range(2_000)])
+    sent = pickle.dumps(ToxicityModel.fit(docs, labels(spark, [(at, at % 2) for at in range(2_000)])).examples.value)
+    tracemalloc.start()
+    try:
+        entries, peak = pickle.loads(sent).index.vector_sizes.sum(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert entries == 1_000_000 and peak < 12 * entries
+
+
+def test_words_that_begin_alike_are_told_apart():
+    terms = sorted(["abc-", "abcdefg", "abcdefgh", "abcdefghi", "abcdefghij", "zzzzzzzzz", "äöüß-", "äöüßen"], key=str.encode)
+    words = [*terms, "a", "abc", "abcdefghx", "zzzzzzzz", "äöüß", "日本語"]
+    numbers = classifier._Lexicon(pa.array(terms)).numbers(pa.array(words))
+    assert numbers.tolist() == [terms.index(word) if word in terms else -1 for word in words]
+
+
 def test_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
     chance = random.Random(2)
     texts = [f"{prose(chance, 60)} {'!'.join(chance.choices(INSULTS, k=at % 7 + 1)).upper() * (at % 4 == 0)}" for at in range(300)]

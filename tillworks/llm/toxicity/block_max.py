@@ -1,14 +1,18 @@
 """Exact top-k search among sparse vectors with a block-max inverted index.
 
-The indexed vectors are cut into blocks, and each term's postings know their greatest weight in every block (Ding and
+The indexed vectors are cut into blocks, and each term's postings know their greatest count in every block (Ding and
 Suel, 2011). A query reads its terms in growing groups, the heavy and rare ones first (Turtle and Flood, 1995). The
 maxima bound what the next group can add to a vector's score, and the Cauchy-Schwarz inequality what all later terms can.
-Only blocks with a vector that may still reach the k-th best score are opened, and the last few are scored in full.
+Only vectors that may still reach the k-th best score have their postings weighed, and the last few are scored in full.
+
+Every process that searches holds the whole index, so it stores no weights. An entry keeps its count, usually in one
+byte, and weighs that count times its term's weight over its vector's length, rounded to a 32-bit float.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,12 +26,18 @@ BLOCK_SIZE = 32
 FIRST_POSTINGS = 16_384
 GROWTH = 2
 
+# Scores are dealt into this many lanes per wanted result, so that two of the best seldom share one.
+LANES_PER_RESULT = 32
+
 # Scores are rounded so that equal vectors tie, whatever the order of summation.
 DIGITS = 12
 
 # Squared lengths are raised by this share, so that rounding cannot make a bound too low.
 SLACK = 1e-12
 
+# A score that is summed from counts differs by less than this share from the one summed from rounded weights.
+ROUNDING = 1e-7
+
 
 class SparseRows(NamedTuple):
     """The positive entries of ``count`` vectors, ordered by row and then by term."""
@@ -38,35 +48,75 @@ class SparseRows(NamedTuple):
     weights: np.ndarray
 
 
-@dataclass(frozen=True)
-class BlockMaxIndex:
-    """The entries by vector, and again as postings by term. A cell is the postings of one term in one block."""
+class CountedRows(NamedTuple):
+    """Vectors as lists of ascending terms with their counts, end to end, and the lengths by which each is divided."""
 
-    vector_starts: np.ndarray
-    vector_sizes: np.ndarray
-    squared_lengths: np.ndarray
+    starts: np.ndarray
     terms: np.ndarray
-    weights: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+
+class Postings(NamedTuple):
+    """Entries ordered by term and then by vector. A cell is the postings of one term in one block."""
+
+    starts: np.ndarray
+    vectors: np.ndarray
+    counts: np.ndarray
     first_cells: np.ndarray
     cell_blocks: np.ndarray
-    cell_starts: np.ndarray
     cell_maxima: np.ndarray
-    posted_vectors: np.ndarray
-    posted_weights: np.ndarray
+
+    @classmethod
+    def of(cls, rows: CountedRows, term_count: int) -> Postings:
+        """Count and then place the entries block by block. Sorting them at once takes more memory than the result."""
+        blocks = [slice(*ends) for ends in pairwise([*rows.starts[:-1:BLOCK_SIZE], rows.starts[-1]])]
+        entries, cells = np.zeros((2, term_count), np.int64)
+        for block in blocks:
+            np.add.at(entries, rows.terms[block], 1)
+            cells[rows.terms[block]] += 1
+        starts, first_cells, number = offsets_of(entries), offsets_of(cells), np.min_scalar_type(len(rows.lengths))
+        vectors, counts = (np.empty(starts[-1], kind) for kind in (number, rows.counts.dtype))
+        homes, maxima = (np.empty(first_cells[-1], kind) for kind in (number, rows.counts.dtype))
+
+        entries[:], cells[:] = starts[:-1], first_cells[:-1]
+        for home, block in enumerate(blocks):
+            order, widths = rows.terms[block].argsort(kind="stable"), np.diff(rows.starts[home * BLOCK_SIZE :][: BLOCK_SIZE + 1])
+            listed, counted = rows.terms[block][order], rows.counts[block][order]
+            firsts = np.flatnonzero(np.diff(listed, prepend=-1))
+            terms, holders = listed[firsts].astype(np.intp), np.diff(firsts, append=len(listed))
+            places, own = expand_ranges(entries[terms], holders)[1], cells[terms]
+            vectors[places], counts[places] = home * BLOCK_SIZE + np.arange(len(widths)).repeat(widths)[order], counted
+            homes[own], maxima[own] = home, np.maximum.reduceat(counted, firsts)
+            entries[terms] += holders
+            cells[terms] += 1
+        return cls(starts, vectors, counts, first_cells, homes, maxima)
+
+
+@dataclass(frozen=True)
+class BlockMaxIndex:
+    """The entries by vector, and again as postings by term."""
+
+    rows: CountedRows
+    postings: Postings
+    term_weights: np.ndarray
+    vector_sizes: np.ndarray
+    squared_lengths: np.ndarray
 
     @classmethod
     def build(cls, vectors: SparseRows) -> BlockMaxIndex:
-        """Index the vectors. The bounds are tightest if similar vectors are adjacent."""
-        offsets, term_starts = offsets_of(np.bincount(vectors.rows, minlength=vectors.count)), offsets_of(np.bincount(vectors.terms))
-        squares = np.array([np.square(vectors.weights[start:stop], dtype=float).sum() for start, stop in pairwise(offsets)])
-        rows, weights = _by_term(vectors)
-        blocks = rows // BLOCK_SIZE
-        opens_cell = np.zeros(len(rows) + 1, bool)
-        opens_cell[1:-1] = blocks[1:] != blocks[:-1]
-        opens_cell[term_starts] = True
-        starts = np.flatnonzero(opens_cell)
-        cells = np.searchsorted(starts, term_starts), blocks[starts[:-1]], starts, np.maximum.reduceat(weights, starts[:-1])
-        return cls(offsets, np.diff(offsets), squares * (1 + SLACK), vectors.terms, vectors.weights, *cells, rows, weights)
+        """Index vectors with any weights, which then take the place of the counts."""
+        starts = offsets_of(np.bincount(vectors.rows, minlength=vectors.count))
+        rows = CountedRows(starts, vectors.terms.copy(), vectors.weights.copy(), np.ones(vectors.count))
+        return cls.of_counts(rows, np.ones(vectors.terms.max(initial=-1) + 1))
+
+    @classmethod
+    def of_counts(cls, rows: CountedRows, term_weights: np.ndarray) -> BlockMaxIndex:
+        """Index the rows, which are not copied. The bounds are tightest if similar vectors are adjacent."""
+        parts = (slice(*ends) for ends in pairwise(rows.starts))
+        weights = (_weights(rows.counts[part], term_weights[rows.terms[part]], length) for part, length in zip(parts, rows.lengths, strict=True))
+        squares = np.array([np.square(vector).sum() for vector in weights])
+        return cls(rows, Postings.of(rows, len(term_weights)), term_weights, np.diff(rows.starts), squares * (1 + SLACK))
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``k`` vectors with the greatest dot products and those products, ties to the earlier vector.
@@ -74,62 +124,119 @@ class BlockMaxIndex:
         Where fewer than ``k`` vectors share a term with the query, the rest of its row has the score 0.
         """
         vectors, scores = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
-        dense, filled = np.zeros(len(self.first_cells) - 1), np.flatnonzero(self.vector_sizes)
+        dense, asked = np.zeros(len(self.term_weights)), np.zeros(len(self.term_weights), bool)
         for run in runs_of(queries.rows):
             indexed = queries.terms[run] < len(dense)
             row, terms, weights = queries.rows[run.start], queries.terms[run][indexed], queries.weights[run][indexed]
-            found = self._contenders(filled, terms, weights, k)
-            sizes = self.vector_sizes[found]
-            held_terms, held = _joined(self.vector_starts[found], self.vector_starts[found + 1], self.terms, self.weights)
-            dense[terms] = weights
-            exact = np.add.reduceat(dense.take(held_terms) * held, np.cumsum(sizes) - sizes).round(DIGITS)
-            dense[terms] = 0
-            best = np.argsort(-exact, kind="stable")[:k]
-            vectors[row, : len(best)], scores[row, : len(best)] = found[best], exact[best]
+            if len(terms):
+                found = self._contenders(terms, weights, k)
+                dense[terms], asked[terms] = weights, True
+                exact = self._products(found, dense, asked)
+                asked[terms] = False
+                best = (-exact).argsort(kind="stable")[:k]
+                vectors[row, : len(best)], scores[row, : len(best)] = found[best], exact[best]
         return vectors, scores
 
-    def _contenders(self, alive: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-        """Those of the vectors ``alive`` that no bound rules out, as soon as scoring them costs less than reading on."""
-        first, last = self.first_cells[terms], self.first_cells[terms + 1]
-        postings = self.cell_starts[last] - self.cell_starts[first]
-        order = np.argsort(postings / weights**2)
-        first, last, weights, read = first[order], last[order], weights[order], np.cumsum(postings[order])
-        unread = np.append(np.cumsum(weights[::-1] ** 2)[::-1], 0)
-
-        scores, unmatched = np.zeros(len(self.vector_sizes)), self.squared_lengths.copy()
-        done, budget, to_beat = 0, FIRST_POSTINGS, 0.0
-        while done < len(terms) and len(alive) > k and (not done or self.vector_sizes[alive].sum() > budget):
-            group = slice(done, max(np.searchsorted(read, budget), done + 1))
-            starts, stops, asked, done = first[group], last[group], weights[group], group.stop
-            if to_beat:
-                owners, cells = expand_ranges(starts, stops - starts)
-                blocks, homes = self.cell_blocks[cells].astype(np.intp), alive // BLOCK_SIZE
-                gains = np.bincount(blocks, asked[owners] * self.cell_maxima[cells], len(scores) // BLOCK_SIZE + 1)
-                alive = alive[scores[alive] + gains[homes] + np.sqrt(unread[done] * np.abs(unmatched[alive])) > to_beat]
-                opened = np.flatnonzero(np.bincount(alive // BLOCK_SIZE, minlength=len(gains))[blocks])
-                starts, stops = self.cell_starts[cells[opened]], self.cell_starts[cells[opened] + 1]
-                asked, entries = asked[owners[opened]], expand_ranges(starts, stops - starts)[1]
-                holders, held = self.posted_vectors[entries].astype(np.intp), self.posted_weights[entries].astype(float)
+    def _products(self, found: np.ndarray, dense: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """The full scores of the vectors ``found``, for a query with the weights ``dense`` at the terms ``asked``."""
+        rows, sizes = self.rows, self.vector_sizes[found]
+        terms, counts = _joined(rows.starts[found], rows.starts[found + 1], rows.terms, rows.counts)
+        shared, stops, products = _at(asked, terms).nonzero()[0], sizes.cumsum(), np.zeros(len(terms))
+        terms, lengths = _at(terms, shared).astype(np.intp), rows.lengths[found].repeat(_per_list(shared, stops))
+        products[shared] = _at(dense, terms) * _weights(_at(counts, shared), _at(self.term_weights, terms), lengths)
+        return np.add.reduceat(products, stops - sizes).round(DIGITS)
+
+    def _contenders(self, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """The vectors that no bound rules out, as soon as scoring them costs less than reading on."""
+        posted = self.postings
+        starts = posted.starts[terms]
+        sizes = posted.starts[terms + 1] - starts
+        order = (sizes / weights**2).argsort()
+        terms, weights, starts, sizes = terms[order], weights[order], starts[order], sizes[order]
+        read, places = sizes.cumsum(), np.empty(len(self.vector_sizes), np.intp)
+
+        done, budget = 0, FIRST_POSTINGS
+        while True:
+            group = slice(done, max(read.searchsorted(budget), done + 1))
+            asked, factors, done = weights[group], self.term_weights[terms[group]], group.stop
+            unread = weights[done:].dot(weights[done:])
+            holders, counts = _joined(starts[group], starts[group] + sizes[group], posted.vectors, posted.counts)
+            holders = holders.astype(np.intp)
+            if not group.start:
+                alive, to_beat = self._shortlist(holders, (asked * factors).repeat(sizes[group]) * counts, unread, k)
+                scores, unmatched = np.zeros(len(alive)), _at(self.squared_lengths, alive)
             else:
-                starts, stops = self.cell_starts[starts], self.cell_starts[stops]
-                holders, held = _joined(starts, stops, self.posted_vectors, self.posted_weights)
-            np.add.at(scores, holders, np.repeat(asked, stops - starts) * held)
-            np.subtract.at(unmatched, holders, held**2)
-
-            reached = scores.take(alive)
-            leading = reached[reached > to_beat]
-            if len(leading) >= k:
-                to_beat = max(np.partition(leading, -k)[-k] - 2 * 10.0**-DIGITS, 0)
-            alive, budget = alive[reached + np.sqrt(unread[done] * np.abs(unmatched.take(alive))) > to_beat], budget * GROWTH
-        return alive
-
-
-def _joined(starts: np.ndarray, stops: np.ndarray, numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same ranges of both arrays, end to end. For long ranges, this is much faster than listing their members."""
-    parts = [slice(0), *map(slice, starts.tolist(), stops.tolist())]
-    return np.concatenate([numbers[part] for part in parts], dtype=np.intp), np.concatenate([weights[part] for part in parts], dtype=float)
-
-
-def _by_term(vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(vectors.terms, kind="stable")
-    return vectors.rows[order], vectors.weights[order]
+                gains = self._greatest_gains(terms[group], asked * factors, alive)
+                kept = (scores + gains + np.sqrt(unread * np.abs(unmatched)) > to_beat).nonzero()[0]
+                alive, scores, unmatched = _at(alive, kept), _at(scores, kept), _at(unmatched, kept)
+
+            marks = np.zeros(len(places), bool)
+            marks[alive], places[alive] = True, np.arange(len(alive))
+            entries = _at(marks, holders).nonzero()[0]
+            holders, per_term = _at(holders, entries), _per_list(entries, sizes[group].cumsum())
+            held = _weights(_at(counts, entries), factors.repeat(per_term), _at(self.rows.lengths, holders))
+            holders = _at(places, holders)
+            np.add.at(scores, holders, asked.repeat(per_term) * held)
+            np.subtract.at(unmatched, holders, held * held)
+
+            to_beat, budget = max(to_beat, _threshold(scores[scores > to_beat], k)), budget * GROWTH
+            kept = (scores + np.sqrt(unread * np.abs(unmatched)) > to_beat).nonzero()[0]
+            alive, scores, unmatched = _at(alive, kept), _at(scores, kept), _at(unmatched, kept)
+            if done == len(terms) or len(alive) <= k or _at(self.vector_sizes, alive).sum() <= budget:
+                return alive
+
+    def _shortlist(self, holders: np.ndarray, amounts: np.ndarray, unread: float, k: int) -> tuple[np.ndarray, float]:
+        """The vectors that a rough sum of the first postings leaves in the running, and the score that they must beat."""
+        rough = np.zeros(len(self.vector_sizes))
+        np.add.at(rough, holders, amounts)
+        rough *= self._inverse_lengths
+        to_beat = _threshold(rough, k) * (1 - 2 * ROUNDING)
+        needed = to_beat - np.sqrt(unread * self._greatest_square)
+        return (rough > needed if needed >= 0 else self.vector_sizes > 0).nonzero()[0], to_beat
+
+    def _greatest_gains(self, terms: np.ndarray, per_count: np.ndarray, alive: np.ndarray) -> np.ndarray:
+        """The most that the terms can add to the score of each of ``alive``, by the maxima of its block."""
+        posted, block_count = self.postings, len(self.vector_sizes) // BLOCK_SIZE + 1
+        first, last = posted.first_cells[terms], posted.first_cells[terms + 1]
+        blocks, maxima = _joined(first, last, posted.cell_blocks, posted.cell_maxima)
+        gains = np.bincount(blocks, (per_count * (1 + ROUNDING)).repeat(last - first) * maxima, block_count)
+        return _at(gains, alive // BLOCK_SIZE) * _at(self._inverse_lengths, alive)
+
+    @cached_property
+    def _inverse_lengths(self) -> np.ndarray:
+        return 1 / np.where(self.vector_sizes, self.rows.lengths, np.inf)
+
+    @cached_property
+    def _greatest_square(self) -> float:
+        return self.squared_lengths.max(initial=0)
+
+
+def _weights(counts: np.ndarray, term_weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return (counts * term_weights / lengths).astype(np.float32).astype(float)
+
+
+def _threshold(scores: np.ndarray, k: int) -> float:
+    """A score that ``k`` others exceed even after rounding, or 0. Of many, only the best of each lane are ranked."""
+    lanes = LANES_PER_RESULT * k
+    if len(scores) > 2 * lanes:
+        whole = len(scores) // lanes * lanes
+        scores = np.concatenate([scores[:whole].reshape(-1, lanes).max(axis=0), scores[whole:]])
+    return max(np.partition(scores, -k)[-k] - 2 * 10.0**-DIGITS, 0.0) if len(scores) >= k else 0.0
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to exist, which is twice as fast."""
+    return values.take(places, mode="wrap")
+
+
+def _per_list(places: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """How many of the ascending ``places`` lie in each of the consecutive lists that end at ``stops``."""
+    counts = places.searchsorted(stops)
+    counts[1:] = counts[1:] - counts[:-1]
+    return counts
+
+
+def _joined(starts: np.ndarray, stops: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    """The same ranges of each array, end to end. For long ranges, this is much faster than listing their members."""
+    parts = list(map(slice, starts.tolist(), stops.tolist()))
+    return [np.frombuffer(b"".join([view[part] for part in parts]), view.format) for view in map(memoryview, arrays)]
