@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import math
+import uuid
 from collections.abc import Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -57,6 +58,21 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def task_metrics(spark, action):
+    """The metrics of every task that the action runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = (core.statusStore().taskList(stage, 0, 10_000) for stage in {stage for job in jobs for stage in job.stageIds})
+    return [tasks.apply(at).taskMetrics().get() for tasks in stages for at in range(tasks.size())]
+
+
 def assert_rows(actual, expected):
     """Both hold the same rows in any order, floats compared to nine digits."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)

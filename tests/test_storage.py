@@ -1,12 +1,14 @@
 """Releases, scratch space and warehouses."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, business_table, settings
-from tillworks.session import small_table
+from tests.support import assert_rows, business_table, settings, task_metrics
+from tillworks.session import run_concurrently, small_table
 from tillworks.sources import scratch
 from tillworks.sources.releases import FILE_FORMATS, latest_release, new_release, publish
 from tillworks.sources.warehouse import CatalogWarehouse
@@ -44,6 +46,18 @@ def test_every_format_gives_back_what_was_written(spark, output, file_format):
     assert (release["empty"].dtypes, release["empty"].count()) == (table.dtypes, 0)
 
 
+def test_routing_holds_no_rows_in_memory_and_leaves_the_session_as_it_was(spark, output):
+    def route(rows):
+        with new_release(spark, f"{output}/{rows}") as release:
+            release.route(spark.range(rows, numPartitions=1), F.expr("if(id % 2 = 0, 'even', 'odd')"), {"even": ["id"], "odd": ["id"]})
+
+    sizes = (10, 1_000, 200_000)
+    tasks = task_metrics(spark, lambda: run_concurrently(spark, [partial(route, rows) for rows in sizes]))
+    assert [task.peakExecutionMemory() for task in tasks] == [0, 0, 0]
+    assert [2 * latest_release(spark, f"{output}/{rows}")["odd"].where("id % 2 = 1").count() for rows in sizes] == [*sizes]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("part-*"))
