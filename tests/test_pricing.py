@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, MemoryWarehouse, assert_rows, business_table, executed_plan, settings
+from tests.support import AS_IF_LARGE, MemoryWarehouse, assert_rows, business_table, executed_plan, settings, task_metrics
 from tillworks.operators import encoding, splitting
 from tillworks.operators.regression import LinearModel, fit_linear_models
 from tillworks.operators.scaling import measure_moments
@@ -80,6 +80,15 @@ def test_copies_of_one_row_are_split_fairly_and_by_many_tasks(spark):
     assert copies.select(F.input_file_name()).distinct().count() > 2
 
 
+def test_the_memory_of_a_splitting_task_does_not_grow_with_the_table(spark):
+    def peak(rows_per_core):
+        table = spark.range(rows_per_core * spark.sparkContext.defaultParallelism, numPartitions=1)
+        tasks = task_metrics(spark, lambda: splitting.train_test_split(table))
+        return max(task.peakExecutionMemory() for task in tasks)
+
+    assert peak(500_000) < 1.2 * peak(250_000)
+
+
 def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
     table = spark.range(196, numPartitions=4).selectExpr("id % 4 + 1 AS x", "1 AS constant")
     moments = measure_moments(table, ["x", "constant"])

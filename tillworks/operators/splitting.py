@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import quoted
+from tillworks.operators.joins import find_hot_keys
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import staged
 
+# A task that counts copies holds all its distinct rows, so it is dealt about this many at most.
+ROWS_PER_TASK = 250_000
+
 # Copies of one row are expanded in chunks of this size, which are spread over the cluster.
 COPIES_PER_CHUNK = 10_000
 
@@ -37,13 +42,11 @@ def train_test_split(df: DataFrame, test_share: float = 0.2, seed: int = 0) -> D
 def _with_draws(df: DataFrame, seed: int) -> DataFrame:
     """The same rows, each with a non-negative 63-bit draw of its own."""
     columns = [quoted(name) for name in df.columns]
-    distinct = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    later_chunks = (
-        distinct.where(F.col("_copies") > COPIES_PER_CHUNK)
-        .withColumn("_skipped", F.expr(f"explode(sequence({COPIES_PER_CHUNK}L, _copies - 1, {COPIES_PER_CHUNK}L))"))
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_skipped")
-    )
-    chunks = distinct.withColumn("_skipped", F.lit(0)).unionByName(later_chunks)
+    # Rows are counted only after being dealt out, except for the few whose copies would swamp the task that gets them.
+    hot = F.xxhash64(*columns).isin(list(find_hot_keys(df, columns)))
+    tasks = max(math.ceil(df.count() / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    hot_chunks = _chunks_of_copies(df.where(hot)).repartition(shuffle_partitions(df.sparkSession), "_skipped")
+    chunks = _chunks_of_copies(df.where(~hot).repartition(tasks, *columns)).unionByName(hot_chunks)
     copy = f"explode(sequence(_skipped + 1, least(_skipped + {COPIES_PER_CHUNK}, _copies))) AS _copy"
     # The hash skips nulls, so it has to be told where they are.
     hashed = ", ".join([f"{seed:d}L", *columns, *(f"isnull({name})" for name in columns), "_copy"])
@@ -52,6 +55,12 @@ def _with_draws(df: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _chunks_of_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row once per chunk of its ``_copies``, with the number of them ``_skipped`` before that chunk."""
+    distinct = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
+    return distinct.withColumn("_skipped", F.expr(f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK}L))"))
+
+
 def _cutoff(drawn: DataFrame, share: Fraction) -> int:
     """A number that exactly ``share`` of the draws, rounded up, do not exceed: a radix selection."""
     low, free_bits, wanted = 0, 63, None
