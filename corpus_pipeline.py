@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training set.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. Its result is
-written to the shared folder, so that a lost executor never costs more than part of one stage.
+written to the shared folder, so that a lost executor never costs more than part of one stage. The stages that run
+Python leave the session with small Arrow batches, since their results are computed only after they return.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import presets
+from tillworks.llm.batches import use_small_batches
 from tillworks.llm.near_duplicates import keep_one_per_class
 from tillworks.llm.personal_data import mask_personal_data
 from tillworks.llm.tables import settled
@@ -17,16 +19,19 @@ from tillworks.llm.tables import settled
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. The others stay as they are, repeated rows included."""
+    use_small_batches(spark)
     return docs.where(presets.toxicity_model(docs, sf_dir).verdict("text")["score"] < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near duplicates, that with the least id. Texts without words form one class."""
+    use_small_batches(spark)
     return keep_one_per_class(docs)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its personal data masked and ``n_chars`` counted anew. A null text stays null."""
+    use_small_batches(spark)
     return mask_personal_data(docs, presets.personal_data_tagger(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -40,6 +45,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's ``doc_id``, ``lang`` and ``source`` its ``token_ids`` and ``n_tokens``; none for a null text."""
+    use_small_batches(spark)
     encoded = docs.select("doc_id", "lang", "source", presets.default_codec().encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import expand_ranges, map_texts, offsets_of, text_slices
+from tillworks.llm.batches import expand_ranges, map_texts, offsets_of, release_memory, text_slices
 from tillworks.llm.examples import labelled_texts
 from tillworks.llm.logistic import Logistic, sigmoid
 from tillworks.llm.tables import settled
@@ -129,7 +129,11 @@ class Examples(_Compressed):
     @cached_property
     def index(self) -> BlockMaxIndex:
         """Built once in each process that searches it, so that only the rows have to be sent."""
-        return BlockMaxIndex.of_counts(self.rows, self.vocabulary.weights)
+        weights = self.vocabulary.weights
+        release_memory()
+        index = BlockMaxIndex.of_counts(self.rows, weights)
+        release_memory()
+        return index
 
     def __getstate__(self) -> _Packed:
         # The gaps between the terms' numbers compress far better than the numbers.
