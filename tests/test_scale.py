@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings
+from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings, task_metrics
 from tillworks.operators.joins import find_hot_keys, lookup_join
 from tillworks.operators.maintenance import replace_groups, update_rows
 from tillworks.operators.ranking import with_position, with_running_total
@@ -14,6 +15,7 @@ from tillworks.plans.purchases import queries as purchases
 from tillworks.plans.rentals.activity import RentalTables, customer_features
 from tillworks.plans.segments.demographics import distinct_scores, profiles
 from tillworks.plans.students import queries as students
+from tillworks.plans.transactions import jobs as transactions
 from tillworks.plans.transactions.orders import latest_deliveries, lines_of_orders_within_range
 
 ROWS = 30_000
@@ -125,3 +127,28 @@ def test_scans_are_pruned_and_filtered(spark, small_data_dir, query, scanned, pu
     plan = executed_plan(query(spark, small_data_dir))
     assert f"ReadSchema: {scanned}" in plan
     assert pushed in plan
+
+
+def test_a_larger_export_is_loaded_by_more_tasks_of_the_same_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transactions, "EXPORT_BYTES_PER_TASK", 40_000, raising=False)
+    few_tasks = {
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    caller, active = spark.newSession(), SparkSession.active()._jsparkSession
+    for key, value in few_tasks.items():
+        caller.conf.set(key, value)
+    before = caller.conf.getAll
+
+    def most_read(files):
+        folder, loaded = f"{tmp_path}/{files}", []
+        spark.range(1000 * files, numPartitions=files).selectExpr("md5(string(id)) AS code").write.csv(folder, header=True)
+        tasks = task_metrics(spark, lambda: loaded.append(transactions.load_csv_export(caller, folder, f"{folder}-loaded")))
+        assert loaded[0].spark is caller
+        assert_rows(loaded[0]["profile"], [("code", 0, "string", *[1000 * files] * 3, 32_000.0 * files)])
+        read = [(task.inputMetrics().bytesRead(), task.shuffleReadMetrics().recordsRead()) for task in tasks]
+        return list(map(max, zip(*read, strict=True)))
+
+    assert all(large < 1.5 * small for small, large in zip(most_read(3), most_read(12), strict=True))
+    assert caller.conf.getAll == before and SparkSession.active()._jsparkSession.equals(active)

@@ -7,9 +7,10 @@ from functools import partial
 import pytest
 from pyspark import cloudpickle
 
+from tests.support import settings
 from tillworks.operators import correlation
 from tillworks.operators.kmeans import kernels
-from tillworks.session import run_concurrently
+from tillworks.session import run_concurrently, with_bounded_splits
 from tillworks.sources import decoders
 
 LOAD_WITHOUT_THE_PACKAGE = "import pickle, sys; sys.modules['tillworks'] = None; pickle.load(sys.stdin.buffer)"
@@ -35,3 +36,10 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
 def test_a_failing_action_fails_the_caller(spark):
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+@pytest.mark.parametrize(("own", "bounded"), [("1GB", 2048), ("134217728b", 2048), ("1k", 1024), ("100", 100)])
+def test_bounding_splits_keeps_a_smaller_size_and_all_other_settings(spark, own, bounded):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": own, "spark.sql.caseSensitive": "true"}):
+        expected = spark.conf.getAll | {"spark.sql.files.maxPartitionBytes": str(bounded)}
+        assert with_bounded_splits(spark, 2048).conf.getAll == expected

@@ -85,7 +85,9 @@ def column_totals(df: DataFrame) -> DataFrame:
         F.count("amount").alias("n_distinct"),
         F.sum("amount").alias("total"),
     )
-    named = small_table(df.sparkSession, columns, "position int, column_name string, data_type string")
+    # Creating a table from local rows would make the session of ``df`` the thread's active one.
+    listed = F.inline(F.array(*(F.struct(*map(F.lit, column)) for column in columns)))
+    named = df.sparkSession.range(1, numPartitions=1).select(listed.alias("position", "column_name", "data_type"))
     joined = named.join(F.broadcast(figures), "position", "left").fillna(0)
     return joined.select("column_name", "position", "data_type", *figures.columns[1:])
 
