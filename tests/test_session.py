@@ -43,3 +43,12 @@ def test_bounding_splits_keeps_a_smaller_size_and_all_other_settings(spark, own,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": own, "spark.sql.caseSensitive": "true"}):
         expected = spark.conf.getAll | {"spark.sql.files.maxPartitionBytes": str(bounded)}
         assert with_bounded_splits(spark, 2048).conf.getAll == expected
+
+
+def test_bounding_splits_keeps_the_shared_folder_of_a_reused_session(spark, tmp_path):
+    before = spark.conf.get("spark.checkpoint.dir")
+    try:
+        reused = spark.builder.config("spark.checkpoint.dir", str(tmp_path)).getOrCreate()
+        assert with_bounded_splits(reused, 2048).conf.get("spark.checkpoint.dir") == str(tmp_path)
+    finally:
+        spark.builder.config("spark.checkpoint.dir", before).getOrCreate()
