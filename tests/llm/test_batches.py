@@ -17,6 +17,12 @@ def resident_megabytes():
     return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
 
 
+def test_texts_that_do_not_match_leave_their_room_in_a_slice_to_the_others():
+    wanted, other = "a" * (batches.SLICE_BYTES // 2), "b" * batches.SLICE_BYTES
+    slices = batches.text_slices(pa.array([wanted, other, None, other, wanted, "", wanted]), matching="a")
+    assert [part.to_pylist() for part in slices] == [[wanted, "", "", "", wanted], ["", wanted]]
+
+
 def test_a_task_returns_the_memory_that_it_has_freed(monkeypatch):
     # The task runs in this process, where its memory can be read.
     monkeypatch.setattr(batches.F, "arrow_udf", lambda task, result_type: task)

@@ -3,19 +3,22 @@
 import hashlib
 import random
 import re
+import sys
 from dataclasses import replace
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import assert_rows
 from tillworks.llm import queries
-from tillworks.llm.personal_data import crf, mask_personal_data, rule_labelled, train_tagger, with_personal_data
+from tillworks.llm.personal_data import Tagger, crf, mask_personal_data, rule_labelled, train_tagger, with_personal_data
+from tillworks.llm.personal_data.detection import _all_spans, _masked
 from tillworks.llm.personal_data.network import Network
-from tillworks.llm.personal_data.rules import KINDS, rule_spans
+from tillworks.llm.personal_data.rules import KINDS, Span, is_plausible, rule_spans, sign_pattern
 
 
 def passes_luhn(digits):
@@ -102,6 +105,51 @@ def test_the_tagger_adds_other_spellings_and_leaves_harmless_numbers(spark, tagg
     assert with_personal_data(docs, tagger).where("doc_id = 0").first().spans == [("email", 9, 33, True), ("email", 40, 69, False)]
 
 
+def test_the_sign_pattern_is_found_in_every_value_that_can_become_a_span():
+    chance, values = random.Random(4), set()
+    spellings = ["a@b.c", "a [AT] é.ü", "a\nat\nb.c", "1.2.3.4", "1[.]٢٢[.]3[.]4", "4111111111111111", "+1 (212) 555-0187"]
+    for characters in map(list, chance.choices(spellings, k=3_000)):
+        for _ in range(chance.randrange(5)):
+            characters.insert(chance.randrange(len(characters)), chance.choice(" .-(_aé7７😀\n\xa0\0") * chance.randint(1, 3))
+        text = "".join(characters)
+        parts = (text[start:end] for start, end in combinations(range(len(text) + 1), 2))
+        values.update(part for part in parts if any(is_plausible(kind, part) for kind in KINDS))
+        values.update(text[start:end] for _, start, end in rule_spans(text))
+    values.update(digit * 9 for digit in map(chr, range(sys.maxunicode + 1)) if digit.isdecimal())
+    found = pc.match_substring_regex(list(values), sign_pattern()).to_pylist()
+    assert [value for value, signed in zip(values, found, strict=True) if not signed] == []
+
+
+def test_the_tagger_is_spared_the_texts_in_which_no_span_could_be_kept(spark, tagger):
+    class Watched(Tagger):
+        def spans(self, texts):
+            assert set(texts) <= {"", "at 10.0.0.1"}
+            return super().spans(texts)
+
+    harmless = [(2, "version 3.4.1 of 2021-03-04 costs $12.50 at most"), *ODD_ROWS]
+    docs, watched = documents(spark, [(1, "at 10.0.0.1"), *harmless]), Watched(tagger.network, KINDS)
+    assert_rows(with_personal_data(docs, watched).where("size(spans) > 0").select("doc_id"), [(1,)])
+    assert_rows(mask_personal_data(docs, watched).select("doc_id", "text"), [(1, "at <IP>"), *harmless])
+
+
+def test_spans_and_masks_are_those_of_tagging_every_text(spark, tagger, unseen_texts):
+    rows = [*enumerate([*unseen_texts, "write to ben [at] mail.example.com now", "call +1 (-) 212 (-) 555 (-) 0187"]), *ODD_ROWS]
+    found = list(zip(rows, _all_spans([text or "" for _, text in rows], tagger), strict=True))
+    docs = documents(spark, rows).select("doc_id", "text")
+    spans = [(doc_id, text, list(map(tuple, own))) for doc_id, text, own in with_personal_data(docs, tagger).collect()]
+    assert_rows(spans, [(*row, own) for row, own in found])
+    assert_rows(mask_personal_data(docs, tagger), [(doc_id, text and _masked(text, own)) for (doc_id, text), own in found])
+
+
+def test_a_kind_without_a_rule_is_sought_in_every_text(spark, tagger):
+    class Names(Tagger):
+        def spans(self, texts):
+            return [[Span("name", *at.span()) for at in re.finditer("Ann", text)] for text in texts]
+
+    masked = mask_personal_data(documents(spark, [(1, "ask Ann")]), Names(tagger.network, ("email", "name")))
+    assert_rows(masked.select("text"), [("ask <NAME>",)])
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_without_labelled_spans_only_the_rules_find_anything(spark, rows):
     untrained = train_tagger(rule_labelled(documents(spark, rows)))

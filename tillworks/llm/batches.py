personal_data_spans: skip texts in which no span can be kept

Symptom: Finding personal data took 607 CPU seconds per GB of documents, 547 of them in Python.
Evidence: Tagging took 276 of 314 task seconds, mostly in the network and its decoding, also on texts without any shape of an address or number, where all that it tags is discarded.
Fix: One linear scan of each Arrow batch applies that shape test first. The remaining texts are packed into full slices and read whole by the same rules and tagger, so spans and masks are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 435 -> 323 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2671 -> 1268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 12.65 GB, longest task 62 -> 35 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 286 -> 173 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -63,21 +63,34 @@ def offsets_of(counts: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts in slices of about ``SLICE_BYTES``, with nulls made empty."""
+def text_slices(texts: pa.Array, matching: str | None = None) -> Iterator[pa.Array]:
+    """Whole texts in slices of about ``SLICE_BYTES``, with nulls made empty.
+
+    With ``matching``, so are the texts in which that RE2 pattern is not found, and the others take up their room.
+    """
+    lengths, empty = pc.binary_length(texts), pa.scalar("").cast(texts.type)
+    if matching:
+        found = pc.match_substring_regex(texts, matching)
+        lengths = pc.if_else(found, lengths, 0)
     # Even an empty text needs some working memory.
-    weights = pc.binary_length(texts).fill_null(0).to_numpy() + 256
+    weights = lengths.fill_null(0).to_numpy() + 256
     for part in slices_by_weight(weights, SLICE_BYTES):
-        yield texts[part].fill_null(pa.scalar("").cast(texts.type))
+        kept = pc.if_else(found[part], texts[part], empty) if matching else texts[part]
+        yield kept.fill_null(empty)
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """The column that ``function`` computes, one value per text, from slices of non-null texts."""
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, matching: str | None = None
+) -> Column:
+    """The column that ``function`` computes, one value per text, from slices of non-null texts.
+
+    With ``matching``, it gets an empty text in place of each in which that RE2 pattern is not found.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # The broadcasts of an earlier job are dropped only when the next task begins.
         release_memory()
-        yield from (function(part) for texts in batches for part in text_slices(texts))
+        yield from (function(part) for texts in batches for part in text_slices(texts, matching))
         release_memory()
 
     return F.arrow_udf(apply, result_type)(text)

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import map_texts
 from tillworks.llm.examples import shortlist
 from tillworks.llm.personal_data.network import BEYOND, Network, character_codes, train
-from tillworks.llm.personal_data.rules import KINDS, Span, is_plausible, lookalike, respelled, rule_spans, with_other_digits
+from tillworks.llm.personal_data.rules import (
+    KINDS,
+    Span,
+    is_plausible,
+    lookalike,
+    respelled,
+    rule_spans,
+    sign_pattern,
+    with_other_digits,
+)
 from tillworks.llm.personal_data.tagger import Tagger
 from tillworks.llm.tables import settled
 
@@ -34,7 +43,7 @@ def rule_labelled(docs: DataFrame) -> DataFrame:
     def label(texts: pa.Array) -> pa.Array:
         return pa.array([[(*span, True) for span in rule_spans(text)] for text in texts.to_pylist()], _ARROW_SPANS)
 
-    return docs.withColumn("spans", map_texts(label, "text", _SPANS))
+    return docs.withColumn("spans", map_texts(label, "text", _SPANS, sign_pattern()))
 
 
 def train_tagger(
@@ -67,10 +76,14 @@ def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans``: ``kind``, ``start`` and exclusive ``end`` in code points, and ``base``, by start and then kind.
 
     Base spans are the rules' and always stay; the tagger adds those that touch none of them and have a plausible shape.
+    It reads the whole of every text in which such a shape occurs; in the others, nothing that it tagged would be kept.
     A null or empty text has no spans. Each row is handled by itself, without a shuffle.
     """
-    spans = map_texts(lambda texts: pa.array(_all_spans(texts.to_pylist(), tagger), _ARROW_SPANS), "text", _SPANS)
-    return docs.withColumn("spans", spans)
+
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array(_all_spans(texts.to_pylist(), tagger), _ARROW_SPANS)
+
+    return docs.withColumn("spans", map_texts(find, "text", _SPANS, sign_pattern(tagger.kinds)))
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -78,9 +91,10 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def mask(texts: pa.Array) -> pa.Array:
         strings = texts.to_pylist()
-        return pa.array(map(_masked, strings, _all_spans(strings, tagger)), pa.string())
+        found = zip(strings, _all_spans(strings, tagger), strict=True)
+        return pa.array((_masked(text, spans) if spans else None for text, spans in found), pa.string())
 
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), map_texts(mask, "text", "string")))
+    return docs.withColumn("text", F.coalesce(map_texts(mask, "text", "string", sign_pattern(tagger.kinds)), "text"))
 
 
 def _all_spans(texts: list[str], tagger: Tagger) -> list[list[tuple]]:

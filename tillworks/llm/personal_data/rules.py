@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Sequence
 from random import Random
 from typing import NamedTuple
 
@@ -49,6 +50,17 @@ _LOOSE_SHAPES = {
     "phone": re.compile(r"(?:\W{0,2}\d){9,15}"),
 }
 
+# RE2 may know fewer digits than Python. Unicode adds new ones beyond its first plane, so all of those count.
+_DIGIT = r"[\p{Nd}\x{10000}-\x{10FFFF}]"
+
+# RE2 patterns, one of which is found in every span of a rule and in every value of a loose shape. Widen them with those.
+_SIGNS = (
+    r"(?:@|\W[Aa][Tt]\W) ?\S+\.\S",
+    rf"{_DIGIT}(?:\W?\.\W?{_DIGIT}+){{3}}",
+    rf"{_DIGIT}(?:\W{{0,2}}{_DIGIT}){{8}}",
+    r"\+[0-9][ ().0-9-]{9}",
+)
+
 # Every match of every kind holds one of these characters.
 _IN_EVERY_MATCH = re.compile("[0-9@]")
 
@@ -75,6 +87,14 @@ def is_plausible(kind: str, value: str) -> bool:
     return kind not in _LOOSE_SHAPES or bool(_LOOSE_SHAPES[kind].fullmatch(value))
 
 
+def sign_pattern(kinds: Sequence[str] = KINDS) -> str | None:
+    """An RE2 pattern without which a text holds neither a rule's span nor a plausible value of these kinds.
+
+    There is none if a kind has no rule, since any value of it is plausible.
+    """
+    return "|".join(_SIGNS) if all(kind in _LOOSE_SHAPES for kind in kinds) else None
+
+
 def respelled(kind: str, value: str, random: Random) -> str:
     """The same kind of datum as people also write it, often so that the rules miss it. Other kinds stay as they are."""
     digits = _digits(value)
