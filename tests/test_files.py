@@ -11,12 +11,13 @@ import pytest
 
 from tests import deliveries
 from tests.deliveries import as_delimited, read_plainly, typed_plainly
-from tests.support import MemoryWarehouse, assert_rows, business_table, settings
+from tests.support import MemoryWarehouse, assert_rows, business_table, settings, task_metrics
 from tillworks.plans.transactions import jobs, queries
 from tillworks.plans.transactions.orders import ORDER_LINE, csv_records
 from tillworks.session import small_table
-from tillworks.sources import records
+from tillworks.sources import exports, records
 from tillworks.sources.folders import PackedFolder, open_folder
+from tillworks.sources.releases import releases
 
 
 @pytest.fixture(params=["loose", "packed"])
@@ -314,3 +315,41 @@ def test_a_csv_export_is_typed_by_all_of_its_files(spark, tmp_path, output):
         ("unused", 3, "double", 3, 0, 0, 0.0),
     ]
     assert_rows(release["profile"], expected)
+
+
+def test_a_csv_export_is_parsed_once_and_its_table_read_once(spark, tmp_path, output):
+    folder, count, loaded = str(tmp_path / "export"), 100_000, []
+    spark.range(count, numPartitions=4).selectExpr("id", "id / 4 AS price", "'x' AS note").write.csv(folder, header=True)
+    tasks = task_metrics(spark, lambda: loaded.append(jobs.load_csv_export(spark, folder, output)))
+    assert sum(task.inputMetrics().recordsRead() for task in tasks) < 2.2 * count
+    assert_rows(loaded[0]["profile"].select("data_type", "n_values"), [("bigint", count), ("double", count), ("string", count)])
+
+
+def test_the_last_record_of_a_csv_export_can_change_its_types(spark, tmp_path, output):
+    path, count = tmp_path / "export.csv", 25_000
+    path.write_text("code,amount,large,sparse,id\n" + "007,1,1,,1\n" * count + f"C7,1.5,{2**63},3,2\nx,x,x,x,x,x\n")
+    release = jobs.load_csv_export(spark, str(path), output)
+    rows = release["rows"]
+    assert [kind for _, kind in rows.dtypes] == ["string", "double", "double", "bigint", "bigint"]
+    assert_rows(rows.groupBy(*rows.columns).count(), [("007", 1.0, 1.0, None, 1, count), ("C7", 1.5, 2.0**63, 3, 2, 1)])
+    assert release["rejected"].count() == 1
+    assert [published.path for published in releases(spark, output)] == [release.path]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    ("lines", "kinds", "rows"),
+    [
+        ("", ["double", "double"], []),
+        (',\n"",\n', ["double", "double"], [(None, None)] * 2),
+        ("x, \nx, \n", ["string", "string"], [("x", " ")] * 2),
+        ("x\n1,y\n1,\n", ["bigint", "string"], [(1, "y"), (1, None)]),
+    ],
+)
+def test_odd_csv_exports_are_typed_alike_in_one_pass_and_in_two(spark, tmp_path, output, lines, kinds, rows, multiline):
+    path = tmp_path / "export.csv"
+    path.write_text(f"a.b,c `d\n{lines}")
+    read = exports.read_csv_export(spark, str(path), multiline).where(f"{exports.MALFORMED} IS NULL")
+    for table in (jobs.load_csv_export(spark, str(path), output, multiline)["rows"], read.drop(exports.MALFORMED)):
+        assert table.dtypes == list(zip(["a.b", "c `d"], kinds, strict=True))
+        assert_rows(table, rows)

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import quoted
-from tillworks.functions.inference import column_type
+from tillworks.functions.inference import column_type, narrowest_type
 
 # Holds the text of a record that has more or fewer fields than the header, and is null in all other rows.
 MALFORMED = "_malformed"
 
+# The first records, with about this many fields in all, suggest the types to try first. No result depends on it.
+LEADING_FIELDS = 50_000
+
+
+class OtherTypesNeeded(ValueError):
+    """The records as a whole need these ``kinds``, and not the types that they were given."""
+
+    def __init__(self, kinds: list[str]) -> None:
+        super().__init__(f"the records need the types {', '.join(kinds)}")
+        self.kinds = kinds
 
-def read_csv_export(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
+
+def read_csv_export(spark: SparkSession, location: str, multiline: bool = True, typed: bool = True) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header. Only empty fields are null.
 
     Each column becomes ``bigint``, ``double`` or ``string``, judged on every well-formed record in one more pass.
+    With ``typed`` off they stay text, so that ``checked_types`` can judge them in the pass that writes them.
     Files whose headers differ are an error, not a table with its columns mixed up. Turn ``multiline`` off if no
     field holds a line break; a large file is then split among tasks.
     """
@@ -23,14 +38,49 @@ def read_csv_export(spark: SparkSession, location: str, multiline: bool = True)
         header=True, enforceSchema=False, escape='"', multiLine=multiline, columnNameOfCorruptRecord=MALFORMED
     )
     header = reader.csv(location).schema
-    values = {name: F.nullif(F.col(quoted(name)), F.lit("")) for name in header.names}
+    values = [F.nullif(F.col(quoted(name)), F.lit("")).alias(name) for name in header.names]
     parsed = reader.schema(header.add(MALFORMED, "string")).csv(location)
     # The generator keeps fields from being pruned; the parser would then not notice that some are missing.
-    rows = parsed.select(F.inline(F.array(F.struct(*map(quoted, parsed.columns)))))
+    text = parsed.select(F.inline(F.array(F.struct(*map(quoted, parsed.columns))))).select(*values, MALFORMED)
+    if not typed:
+        return text
+    return with_types(text, text.agg(*(column_type(_well_formed(name)) for name in text.columns[:-1])).first())
+
+
+def leading_types(text: DataFrame) -> list[str]:
+    """Each column's ``column_type`` over the first records of an untyped export."""
+    names = text.columns[:-1]
+    records = text.select(*(narrowest_type(_well_formed(name)) for name in names)).take(LEADING_FIELDS // len(names))
+    return [max(filter(None, (record[place] for record in records)), default="double") for place in range(len(names))]
+
 
-    kinds = rows.where(F.isnull(MALFORMED)).agg(*map(column_type, values.values())).first()
+@contextmanager
+def checked_types(text: DataFrame, kinds: list[str]) -> Iterator[DataFrame]:
+    """An untyped export cast to the ``kinds`` that some of its records need. The block must write all of it, once.
+
+    Every well-formed record is judged on its way. If they need other types, the block ends in ``OtherTypesNeeded``,
+    and what it wrote must not be used.
+    """
+    names, seen = text.columns[:-1], Observation()
+    # No further value can change the type of a column that is known to hold text.
+    judged = (
+        (F.lit(kind) if kind == "string" else column_type(_well_formed(name))).alias(name)
+        for name, kind in zip(names, kinds, strict=True)
+    )
+    yield with_types(text.observe(seen, *judged), kinds)
+    found = seen.get
+    if (needed := [found[name] for name in names]) != kinds:
+        raise OtherTypesNeeded(needed)
+
+
+def with_types(text: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """An untyped export cast to the ``kinds`` that all of its records are known to fit."""
     typed = (
-        (value if kind == "string" else F.trim(value).try_cast(kind)).alias(name)
-        for (name, value), kind in zip(values.items(), kinds, strict=True)
+        (F.col(quoted(name)) if kind == "string" else F.trim(quoted(name)).try_cast(kind)).alias(name)
+        for name, kind in zip(text.columns[:-1], kinds, strict=True)
     )
-    return rows.select(*typed, MALFORMED)
+    return text.select(*typed, MALFORMED)
+
+
+def _well_formed(name: str) -> Column:
+    return F.when(F.isnull(MALFORMED), F.col(quoted(name)))
