@@ -4,10 +4,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import MemoryWarehouse, assert_rows, business_table, connect_duckdb
+from tests.support import MemoryWarehouse, assert_rows, business_table, connect_duckdb, settings
+from tillworks.operators.kmeans import Centroids
 from tillworks.plans.accounts import jobs as account_jobs
 from tillworks.plans.rentals import activity, jobs, queries, sql
 from tillworks.plans.rentals.activity import RentalTables
+from tillworks.plans.segments.behaviour import category_mix
 from tillworks.session import small_table
 
 # All names, addresses and tokens are made up for the test.
@@ -37,6 +39,20 @@ def test_features_average_over_rentals_and_are_zero_without_any(warehouse):
     assert_rows(activity.customer_features(RentalTables.load(warehouse)), expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
+def test_the_category_mix_of_null_unknown_and_repeated_ids(spark, warehouse, broadcast_limit):
+    customers, rentals, inventory = warehouse.tables("rental_customer", "rental", "inventory")
+    listed = [(10, None, ["Action", "action", None]), (12, None, []), (None, None, ["Lost"]), *[(11, None, ["Drama"])] * 2]
+    films = small_table(spark, listed, "film_id bigint, rental_rate decimal(4,2), categories array<string>")
+    customers, centroids = customers.union(customers.where("customer_id = 2")), Centroids(["total_rentals"], [(4,), (5,)])
+    spark.catalog.clearCache()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        mix = category_mix(RentalTables(customers, rentals, inventory, films), centroids)
+        assert_rows(mix, [(0, "action", 2, 1, 50.0), (0, "drama", 2, 1, 50.0), (1, "action", 2, 2, 100.0)])
+        assert_rows(category_mix(RentalTables(customers, rentals.limit(0), inventory, films), centroids), [])
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_only_known_renting_customers_are_ranked(warehouse, output):
     assert_rows(jobs.rank_renters(warehouse, output)["customers"], [(2, None, 5, 1), (1, "bea Ash", 3, 2)])
 

@@ -7,13 +7,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings, task_metrics
-from tillworks.operators.joins import find_hot_keys, lookup_join
+from tillworks.operators.joins import find_hot_keys, fits_broadcast, lookup_join
 from tillworks.operators.maintenance import replace_groups, update_rows
 from tillworks.operators.ranking import with_position, with_running_total
 from tillworks.plans.accounts.matching import match_accounts
 from tillworks.plans.purchases import queries as purchases
 from tillworks.plans.rentals.activity import RentalTables, customer_features
+from tillworks.plans.segments.behaviour import category_mix
 from tillworks.plans.segments.demographics import distinct_scores, profiles
+from tillworks.plans.segments.queries import BEHAVIOUR_SEGMENTS
 from tillworks.plans.students import queries as students
 from tillworks.plans.transactions import jobs as transactions
 from tillworks.plans.transactions.orders import latest_deliveries, lines_of_orders_within_range
@@ -106,6 +108,28 @@ def test_adaptive_execution_can_split_a_much_rented_copy(spark, skewed):
         assert re.search(r"Join\(skew=true\) \[inventory_id", executed_plan(customer_features(tables)))
 
 
+def test_only_a_table_within_the_sessions_limit_fits_a_broadcast(spark):
+    assert not fits_broadcast(spark.range(10))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert fits_broadcast(spark.range(10)) and not fits_broadcast(spark.range(ROWS))
+
+
+def test_the_category_mix_shuffles_no_row_per_category_and_spreads_a_busy_account(spark, skewed):
+    keys, mix = spark.range(ROWS), []
+    tables = RentalTables(
+        customers=spark.range(1000).selectExpr("id AS customer_id", "'' AS first_name", "'' AS last_name", "'' AS email"),
+        rentals=skewed.selectExpr("id AS inventory_id", "key % 1000 AS customer_id"),
+        inventory=keys.selectExpr("id AS inventory_id", "pmod(xxhash64(id), 200) AS film_id"),
+        films=spark.range(200).selectExpr("id AS film_id", "0.99 AS rental_rate", "array('a', 'b', string(id)) AS categories"),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        tasks = task_metrics(spark, lambda: mix.extend(category_mix(tables, BEHAVIOUR_SEGMENTS).collect()))
+    assert sum(row.rentals for row in mix) == 3 * ROWS
+    # Rentals and copies move once, and the counts per film, two thirds as many, twice.
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 3.5 * ROWS
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < ROWS / 3
+
+
 @pytest.mark.parametrize("pairing", [distinct_scores, profiles])
 def test_adaptive_execution_can_split_a_much_assessed_customer(spark, skewed, pairing):
     customers = spark.range(ROWS).selectExpr("id", "id + 1 AS customer_id", "'' name", "'' gender", "id % 70 AS age")

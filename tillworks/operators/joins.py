segment_category_mix: share one shuffle by customer

Symptom: The report wrote and read 84 MB of shuffle for 34 MB of input.
Evidence: After the count per customer and film, rows moved three more times: 9 MB for the features, 21 MB for the counts per category and 11.5 MB to join those to their segments.
Fix: Partition the counts by customer once, keep them on disk and do all three steps in place. Counting still comes first, so a busy account brings one row per film; the step is skipped if Spark cannot broadcast the films.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 345 -> 327 s, shuffle 0.88 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 981 -> 964 s, shuffle 5.46 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 2.36 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 301 -> 328 s, shuffle 0.70 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -51,6 +51,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {key: count / rows for key, count in counts.items() if count > max(rows / partitions, MIN_HOT_ROWS)}
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark knows the table to be small enough to broadcast, so that joining it shuffles neither side."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import safe_ratio
 from tillworks.operators.grouping import with_keys, with_percent
+from tillworks.operators.joins import fits_broadcast
 from tillworks.operators.kmeans import Centroids, Clustering, fit_kmeans
 from tillworks.operators.ranking import top_rows_per_group
 from tillworks.plans.rentals import activity
@@ -52,13 +54,26 @@ def most_active(members: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def category_mix(tables: RentalTables, centroids: Centroids) -> DataFrame:
-    """Each segment's ``rentals`` and ``customers`` per film category, and the ``percent`` of its rentals."""
-    by_film = checkpointed(activity.rentals_by_film(tables))
-    members = centroids.assign(activity.customer_features(tables, by_film)).select("customer_id", "cluster")
-    mix = (
-        activity.rentals_by_category(by_film, tables.films)
-        .join(members, "customer_id")
-        .groupBy("cluster", "category")
-        .agg(F.sum("times_rented").alias("rentals"), F.count("*").alias("customers"))
-    )
-    return with_percent(checkpointed(mix), "rentals", "cluster")
+    """Each segment's ``rentals`` and ``customers`` per film category, and the ``percent`` of its rentals.
+
+    One shuffle by customer serves the features, the counts per category and their join, as long as Spark broadcasts
+    the films. It follows the count per film, so that even the busiest account brings its task only a row per film.
+    """
+    by_film = activity.rentals_by_film(tables)
+    if fits_broadcast(tables.films.select("film_id", "rental_rate", "categories")):
+        by_film = by_film.repartition("customer_id")
+    # A checkpoint would hide the partitioning from the planner. Lost blocks are computed again.
+    by_film.persist(StorageLevel.DISK_ONLY)
+    try:
+        members = centroids.assign(activity.customer_features(tables, by_film)).select("customer_id", "cluster")
+        # Beside its counts, a task then holds just two numbers for each customer of its partition, and sorts nothing.
+        members = checkpointed(members).hint("shuffle_hash")
+        mix = (
+            activity.rentals_by_category(by_film, tables.films)
+            .join(members, "customer_id")
+            .groupBy("cluster", "category")
+            .agg(F.sum("times_rented").alias("rentals"), F.count("*").alias("customers"))
+        )
+        return with_percent(checkpointed(mix), "rentals", "cluster")
+    finally:
+        by_film.unpersist()
